@@ -134,3 +134,44 @@ def import_restore_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     import_lines_into_cells(spark, data_dir, read_table(spark, data_dir, "import_lines"))
     scanned = cellops.scan(cellops.read_cells(spark, IMPORT_CELLS))
     return scanned.select(utf8_text(restore_bytes(F.col("value"), 3)).alias("line"))
+
+
+# ---- reference SQL (DuckDB, tables registered as views under their names) ----
+
+# Newest version per cell among puts to declared families.
+USER_CELLS_SQL = r"""
+SELECT row_key, family, qualifier, ts, value FROM (
+  SELECT *, row_number() OVER (PARTITION BY row_key, family, qualifier
+                               ORDER BY ts DESC, batch_id DESC, value DESC) AS rn
+  FROM cell_puts
+  WHERE family IN (SELECT family FROM cell_families WHERE table_name = 'user_cells'))
+WHERE rn = 1
+"""
+
+CELLS_DELETE_ROW_SQL = "SELECT * FROM (" + USER_CELLS_SQL + ") WHERE row_key <> 'row00'::BLOB"
+
+CELLS_DELETE_ROWS_SQL = (
+    "SELECT * FROM (" + USER_CELLS_SQL + ") c WHERE NOT EXISTS (SELECT 1 FROM row_deletes d WHERE d.row_key = c.row_key)"
+)
+
+CELLS_GET_SQL = (
+    "SELECT * FROM (" + USER_CELLS_SQL + ") c WHERE EXISTS (SELECT 1 FROM row_deletes d WHERE d.row_key = c.row_key)"
+)
+
+CELLS_SCAN_SQL = (
+    "SELECT row_number() OVER (ORDER BY row_key, encode(family), qualifier)::BIGINT AS pos, * FROM ("
+    + USER_CELLS_SQL + ")"
+)
+
+CELLS_SCAN_RANGE_SQL = (
+    "SELECT row_number() OVER (ORDER BY row_key, encode(family), qualifier)::BIGINT AS pos, * FROM ("
+    + USER_CELLS_SQL + ") WHERE row_key >= 'row01'::BLOB AND row_key < 'row02'::BLOB"
+)
+
+CELLS_CREATE_SQL = "SELECT table_name, family FROM cell_families WHERE table_name = 'user_cells'"
+
+CELLS_DROP_SQL = "SELECT true AS dropped"
+
+IMPORT_RESTORE_SQL = r"""
+SELECT DISTINCT line FROM import_lines WHERE NOT (line <> '' AND rtrim(line, chr(9)) = '')
+"""

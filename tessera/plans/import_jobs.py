@@ -132,3 +132,60 @@ def import_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(
         [(int(metrics["lines_read"]), int(metrics["bad_lines"]))], "lines_read long, bad_lines long"
     )
+
+
+# ---- reference SQL (DuckDB, tables registered as views under their names) ----
+
+# Fields split at each TAB with trailing empty fields dropped.
+_FIELDS_SQL = r"""
+SELECT *, CASE WHEN line = '' THEN ['']
+               WHEN rtrim(line, chr(9)) = '' THEN []::VARCHAR[]
+               ELSE string_split(rtrim(line, chr(9)), chr(9)) END AS f
+FROM import_lines
+"""
+
+SPLIT_FIELDS_SQL = (
+    "SELECT file_path, line_offset, len(f)::INTEGER AS field_count, f[1] AS f0, f[2] AS f1, f[3] AS f2, f[4] AS f3, "
+    "f[5] AS f4 FROM (" + _FIELDS_SQL + ")"
+)
+
+FINGERPRINT_SQL = "SELECT file_path, line_offset, upper(md5(line)) AS md5 FROM import_lines"
+
+# Field 0: text before the first TAB.
+_ACCOUNT_SQL = "SELECT file_path, line_offset, split_part(line, chr(9), 1) AS account FROM import_lines"
+
+REVERSE_KEYS_SQL = (
+    "SELECT file_path, line_offset, account, "
+    "array_to_string(list_reverse(regexp_extract_all(account, '(?s).')), '') AS reversed FROM (" + _ACCOUNT_SQL + ")"
+)
+
+# Strict read of yyyy-MM-dd HH:mm:ss: the shape is checked before parsing.
+_EVENT_TIME_SQL = r"""
+SELECT file_path, line_offset, event_time,
+       CASE WHEN regexp_full_match(event_time, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+            THEN try_strptime(event_time, '%Y-%m-%d %H:%M:%S') END AS parsed
+FROM (SELECT file_path, line_offset,
+             CASE WHEN contains(line, chr(9)) THEN split_part(line, chr(9), 2) END AS event_time
+      FROM import_lines)
+"""
+
+TIME_TO_MILLIS_SQL = (
+    "SELECT file_path, line_offset, event_time, coalesce(CAST(epoch_ms(parsed) AS VARCHAR), event_time) AS millis "
+    "FROM (" + _EVENT_TIME_SQL + ")"
+)
+
+TIME_REFORMAT_SQL = (
+    "SELECT file_path, line_offset, event_time, coalesce(strftime(parsed, '%Y%m%d%H%M%S'), event_time) AS reformatted "
+    "FROM (" + _EVENT_TIME_SQL + ")"
+)
+
+MILLIS_TO_TIME_SQL = "SELECT ts, strftime(epoch_ms(ts), '%Y%m%d%H%M%S') AS formatted FROM cell_puts"
+
+IMPORT_BAD_LINES_SQL = (
+    "SELECT file_path, line_offset, line, 'missing_field' AS reason FROM (" + _FIELDS_SQL + ") WHERE len(f) < 3"
+)
+
+IMPORT_COUNTERS_SQL = (
+    "SELECT count(*)::BIGINT AS lines_read, count(*) FILTER (WHERE len(f) = 0)::BIGINT AS bad_lines FROM ("
+    + _FIELDS_SQL + ")"
+)

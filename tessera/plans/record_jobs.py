@@ -153,3 +153,55 @@ def sum_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 def format_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """``Key: <key>, Value: <value>`` for every ``kv_pairs`` row."""
     return catalog.format_kv(_kv_pairs(spark, data_dir))
+
+
+# ---- reference SQL (DuckDB, tables registered as views under their names) ----
+
+# Person lines: name = field 0, age = field 1 trimmed of characters up to U+0020.
+PEOPLE_SQL = r"""
+SELECT string_split(line, ',')[1] AS name,
+       CAST(regexp_replace(string_split(line, ',')[2], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS INTEGER) AS age
+FROM people_lines
+"""
+
+FILTER_RANGE_SQL = "SELECT name, age FROM (" + PEOPLE_SQL + ") WHERE age BETWEEN 13 AND 19"
+
+TEEN_NAMES_SQL = "SELECT 'Name: ' || name AS text FROM (" + PEOPLE_SQL + ") WHERE age BETWEEN 13 AND 19"
+
+# JSON person fields; a line that is not a JSON object reads as all nulls.
+_JSON_FIELDS = r"""
+SELECT file_path, line_offset, line, j IS NOT NULL AS ok,
+       j->>'$.name' AS name, CAST(j->>'$.age' AS BIGINT) AS age,
+       j->>'$.address.city' AS city, j->>'$.address.state' AS state, j->>'$.address.zip' AS zip,
+       json_type(j, '$.address') AS address_type
+FROM (SELECT *, CASE WHEN json_valid(line) THEN (CASE WHEN json_type(line) = 'OBJECT' THEN line END) END AS j
+      FROM people_json)
+"""
+
+JSON_SCAN_SQL = (
+    "SELECT file_path, line_offset, name, age, city, state, zip, CASE WHEN ok THEN NULL ELSE line END AS corrupt_record FROM ("
+    + _JSON_FIELDS + ")"
+)
+
+PROJECT_NESTED_SQL = "SELECT name, city FROM (" + _JSON_FIELDS + ")"
+
+JSON_TEENS_SQL = (
+    "SELECT 'Name: ' || coalesce(name, 'null') AS text FROM (" + _JSON_FIELDS + ") WHERE age BETWEEN 13 AND 19"
+)
+
+NESTED_CITY_SQL = (
+    "SELECT 'Name: ' || coalesce(name, 'null') || ', City: ' || coalesce(city, 'null') AS text FROM (" + _JSON_FIELDS + ")"
+)
+
+JSON_FROM_STRINGS_SQL = (
+    "SELECT name, age, CASE WHEN address_type = 'OBJECT' THEN {'city': city, 'state': state} END AS address, ok FROM ("
+    + _JSON_FIELDS + ")"
+)
+
+KV_COUNT_SQL = "SELECT count(*)::BIGINT AS row_count FROM kv_pairs"
+
+TABLE_LOAD_SQL = "SELECT key, value FROM kv_pairs WHERE value IS NOT NULL"
+
+SUM_BY_KEY_SQL = "SELECT value, sum(key)::BIGINT AS key_sum, count(*)::BIGINT AS row_count FROM kv_pairs GROUP BY value"
+
+FORMAT_ROWS_SQL = "SELECT 'Key: ' || key || ', Value: ' || coalesce(value, 'null') AS text FROM kv_pairs"

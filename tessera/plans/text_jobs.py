@@ -107,3 +107,65 @@ def text_scan(spark: SparkSession, root: str, glob: str) -> DataFrame:
 def text_scan_offsets(spark: SparkSession, root: str) -> DataFrame:
     """``file_path, line_offset, line`` for every file below ``root``."""
     return read_lines_with_offsets(spark, f"{root.rstrip('/')}/", root=root)
+
+
+# ---- reference SQL (DuckDB, tables registered as views under their names) ----
+
+# Whitespace words: runs of characters other than space, TAB, LF, CR and FF.
+WORD_COUNT_SQL = r"""
+SELECT word, count(*)::BIGINT AS count
+FROM (SELECT unnest(regexp_extract_all(line, '[^ \t\n\r\f]+')) AS word FROM text_lines)
+GROUP BY word
+"""
+
+# Tokens split at every space, trailing empty tokens dropped.
+SPACE_WORD_COUNT_SQL = r"""
+SELECT word, count(*)::BIGINT AS count
+FROM (
+  SELECT unnest(CASE WHEN line <> '' AND rtrim(line, ' ') = '' THEN []::VARCHAR[]
+                     ELSE string_split(rtrim(line, ' '), ' ') END) AS word
+  FROM text_lines)
+GROUP BY word
+"""
+
+LINE_MATCH_COUNTS_SQL = r"""
+SELECT count(*) FILTER (WHERE contains(line, 'a'))::BIGINT AS lines_with_a,
+       count(*) FILTER (WHERE contains(line, 'b'))::BIGINT AS lines_with_b
+FROM text_lines
+"""
+
+TOKENIZE_SQL = r"""
+WITH arrays AS (
+  SELECT file_path, line_offset, 'whitespace' AS mode, regexp_extract_all(line, '[^ \t\n\r\f]+') AS toks FROM text_lines
+  UNION ALL
+  SELECT file_path, line_offset, 'space', CASE WHEN line <> '' AND rtrim(line, ' ') = '' THEN []::VARCHAR[]
+                                               ELSE string_split(rtrim(line, ' '), ' ') END FROM text_lines
+  UNION ALL
+  SELECT file_path, line_offset, 'space_nonempty', list_filter(string_split(line, ' '), lambda x: x <> '') FROM text_lines)
+SELECT file_path, line_offset, mode, (i - 1)::INTEGER AS position, toks[i] AS token
+FROM (SELECT *, unnest(range(1, len(toks) + 1)) AS i FROM arrays)
+"""
+
+FILTER_CONTAINS_SQL = r"""
+SELECT file_path, line_offset, line FROM text_lines WHERE contains(line, 'spark')
+"""
+
+COUNT_MATCHING_SQL = r"""
+SELECT n.needle, (SELECT count(*) FROM text_lines t WHERE contains(t.line, n.needle))::BIGINT AS lines
+FROM (VALUES ('a'), ('b'), ('spark'), ('é')) AS n(needle)
+"""
+
+SORT_BY_KEY_SQL = r"""
+SELECT row_number() OVER (ORDER BY encode(word))::BIGINT AS pos, word, count
+FROM (""" + WORD_COUNT_SQL + r""")
+"""
+
+TOP_WORDS_SQL = r"""
+SELECT row_number() OVER (ORDER BY count DESC, encode(word))::INTEGER AS rank, word, count
+FROM (""" + WORD_COUNT_SQL + r""")
+ORDER BY count DESC, encode(word) LIMIT 20
+"""
+
+FILE_WRITE_READ_SQL = r"""
+SELECT file_path, line_offset, line FROM text_lines
+"""
