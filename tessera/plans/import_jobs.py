@@ -10,6 +10,7 @@ from tessera.functions import codec, fields, masks, times
 from tessera.functions.rowkeys import KeySpec
 from tessera.operators import ingest
 from tessera.session import new_folder
+from tessera.sources.dated import day_of_path
 from tessera.sources.tables import read_table
 
 EVENT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
@@ -134,6 +135,22 @@ def import_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def late_import_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines whose event time (field 1, read strictly in UTC) falls on a day
+    before the ``dt=`` folder they arrived in: ``file_path, line_offset,
+    event_time, folder_day, days_late``."""
+    event_time = fields.second_field(F.col("line"))
+    stamped = _lines(spark, data_dir).select(
+        "file_path", "line_offset", event_time.alias("event_time"),
+        F.to_date(day_of_path("file_path")).alias("folder_day"),
+        F.to_date(F.convert_timezone(None, F.lit("UTC"), times.parse_instant(event_time, EVENT_TIME_FORMAT).cast("timestamp_ntz"))).alias("event_day"),
+    )
+    return stamped.select(
+        "file_path", "line_offset", "event_time", "folder_day",
+        F.datediff("folder_day", "event_day").alias("days_late"),
+    ).where(F.col("days_late") > 0)
+
+
 # ---- reference SQL (DuckDB, tables registered as views under their names) ----
 
 # Fields split at each TAB with trailing empty fields dropped.
@@ -189,3 +206,10 @@ IMPORT_COUNTERS_SQL = (
     "SELECT count(*)::BIGINT AS lines_read, count(*) FILTER (WHERE len(f) = 0)::BIGINT AS bad_lines FROM ("
     + _FIELDS_SQL + ")"
 )
+
+LATE_IMPORT_RECORDS_SQL = (
+    "SELECT file_path, line_offset, event_time, folder_day, (folder_day - CAST(parsed AS DATE))::INTEGER AS days_late "
+    "FROM (SELECT e.*, CAST(regexp_extract(e.file_path, '(?:^|/)dt=([0-9]{4}-[0-9]{2}-[0-9]{2})(?:/|$)', 1) AS DATE) "
+    "AS folder_day FROM (" + _EVENT_TIME_SQL + ") e) "
+    "WHERE parsed IS NOT NULL AND CAST(parsed AS DATE) < folder_day"
+)

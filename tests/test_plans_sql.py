@@ -42,6 +42,7 @@ CASES = [
     (import_jobs.millis_to_time, import_jobs.MILLIS_TO_TIME_SQL),
     (import_jobs.import_bad_lines, import_jobs.IMPORT_BAD_LINES_SQL),
     (import_jobs.import_counters, import_jobs.IMPORT_COUNTERS_SQL),
+    (import_jobs.late_import_records, import_jobs.LATE_IMPORT_RECORDS_SQL),
     (cell_jobs.cells_put, cell_jobs.USER_CELLS_SQL),
     (cell_jobs.cells_delete_row, cell_jobs.CELLS_DELETE_ROW_SQL),
     (cell_jobs.cells_delete_rows, cell_jobs.CELLS_DELETE_ROWS_SQL),
