@@ -2,21 +2,26 @@
 
 A cell table holds sparse cells ``row_key binary, family string, qualifier
 binary, ts bigint, value binary``; a cell is identified by (row_key, family,
-qualifier) and keeps only its newest version.  The table is an ordinary
-catalog table over Parquet whose declared families are a table property.
-
-Every change is a set-at-a-time transform (the current cells plus a batch of
-puts or deletes gives the new cells) followed by :func:`save_cells`, which
-writes a new folder and repoints the table at it.  Saved folders are
-range-partitioned and sorted by the cell key, so Parquet min/max statistics
-let key lookups and key-range scans skip most files.  The whole cell key is
-the range key, so even one row holding a third of all cells is spread over
-many files and tasks.
+qualifier) and keeps only its newest version.  The table is a catalog table
+over Parquet whose declared families and bucket count are table properties.
+
+Storage is split into buckets by a hash of the row key (a ``bucket``
+partition column).  A change touches only the buckets its row keys hash to:
+those buckets are read, merged with the change and overwritten in place
+(dynamic partition overwrite), and every other bucket is left as it is.  A
+lookup of one row reads one bucket.  Inside a bucket, files are
+range-partitioned and sorted by the whole cell key, so Parquet min/max
+statistics let key lookups and key-range scans skip row groups, and a row
+holding a third of all cells is still spread over many files and tasks.
+
+The set-at-a-time transforms (:func:`upsert`, :func:`delete_rows`,
+:func:`get_rows`, :func:`scan`, ...) work on any DataFrame of cells; the
+``*_in_table`` functions and :func:`apply_changes` work on a catalog table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,10 +41,13 @@ CELL_SCHEMA = T.StructType(
     ]
 )
 FAMILIES_PROPERTY = "cell.families"
+BUCKETS_PROPERTY = "cell.buckets"
+DEFAULT_BUCKETS = 32
 # Upper bound on declared families per table; they are kept in table metadata.
 MAX_FAMILIES = 10_000
 
-_CELL_DDL = "row_key BINARY, family STRING, qualifier BINARY, ts BIGINT, value BINARY"
+_CELL_DDL = "row_key BINARY, family STRING, qualifier BINARY, ts BIGINT, value BINARY, bucket INT"
+_STORED_BEFORE_PUTS = -(1 << 62)
 
 
 def _quote_ident(name: str) -> str:
@@ -50,6 +58,14 @@ def _quote_text(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def bucket_of(row_key: Column, buckets: int) -> Column:
+    """Storage bucket of a row key."""
+    return F.pmod(F.xxhash64(row_key), F.lit(buckets)).cast("int")
+
+
+# ---- table metadata ----------------------------------------------------------
+
+
 def declared_families_from(families: DataFrame, table: str) -> list[str]:
     """Families a catalogue DataFrame (table_name, family) declares for ``table``."""
     rows = (
@@ -68,29 +84,44 @@ def table_exists(spark: SparkSession, table: str) -> bool:
     return spark.catalog.tableExists(table)
 
 
-def create_cell_table(spark: SparkSession, table: str, families: list[str]) -> bool:
+def create_cell_table(spark: SparkSession, table: str, families: list[str], buckets: int = DEFAULT_BUCKETS) -> bool:
     """Create ``table`` with ``families`` unless it exists; True if created.
 
-    An existing table keeps its families and cells.
+    An existing table keeps its families, buckets and cells.
     """
     if not families:
         raise ValueError("a cell table needs at least one family")
+    if buckets < 1:
+        raise ValueError("a cell table needs at least one bucket")
     if table_exists(spark, table):
         return False
     location = new_folder(spark, f"cells-{table}")
+    props = {FAMILIES_PROPERTY: ",".join(sorted(set(families))), BUCKETS_PROPERTY: str(buckets)}
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {_quote_ident(table)} ({_CELL_DDL}) USING parquet "
+        f"CREATE TABLE IF NOT EXISTS {_quote_ident(table)} ({_CELL_DDL}) USING parquet PARTITIONED BY (bucket) "
         f"LOCATION {_quote_text(location)} "
-        f"TBLPROPERTIES ({_quote_text(FAMILIES_PROPERTY)} = {_quote_text(','.join(sorted(set(families))))})"
+        f"TBLPROPERTIES ({', '.join(f'{_quote_text(k)} = {_quote_text(v)}' for k, v in props.items())})"
     )
     return True
 
 
+def _property(spark: SparkSession, table: str, key: str) -> str:
+    rows = spark.sql(f"SHOW TBLPROPERTIES {_quote_ident(table)} ({_quote_text(key)})").collect()
+    return rows[0]["value"] if rows else ""
+
+
 def table_families(spark: SparkSession, table: str) -> list[str]:
     """Declared families of an existing cell table."""
-    props = spark.sql(f"SHOW TBLPROPERTIES {_quote_ident(table)} ({_quote_text(FAMILIES_PROPERTY)})").collect()
-    text = props[0]["value"] if props else ""
-    return [f for f in text.split(",") if f]
+    return [f for f in _property(spark, table, FAMILIES_PROPERTY).split(",") if f]
+
+
+def table_buckets(spark: SparkSession, table: str) -> int:
+    return int(_property(spark, table, BUCKETS_PROPERTY))
+
+
+def table_location(spark: SparkSession, table: str) -> str:
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {_quote_ident(table)}").where("col_name = 'Location'").collect()
+    return rows[0]["data_type"]
 
 
 def families_frame(spark: SparkSession, table: str) -> DataFrame:
@@ -115,6 +146,9 @@ def read_cells(spark: SparkSession, table: str) -> DataFrame:
     return spark.table(table).select(*CELL_COLUMNS)
 
 
+# ---- set-at-a-time transforms ------------------------------------------------
+
+
 def split_by_family(puts: DataFrame, families: list[str]) -> tuple[DataFrame, DataFrame]:
     """(accepted, rejected) puts; family names compare case-sensitively."""
     declared = F.col("family").isin(families) if families else F.lit(False)
@@ -123,7 +157,11 @@ def split_by_family(puts: DataFrame, families: list[str]) -> tuple[DataFrame, Da
     return accepted, rejected
 
 
-def newest_versions(cells: DataFrame, order_col: str | None = "batch_id") -> DataFrame:
+def _seq(order_col: str | None) -> Column:
+    return F.col(order_col).cast("long") if order_col else F.lit(0).cast("long")
+
+
+def newest_versions(cells: DataFrame, order_col: str | None = "batch_id", extra_keys: list[str] | None = None) -> DataFrame:
     """One row per cell: greatest ts, then greatest ``order_col``, then the
     greatest value in unsigned byte order.
 
@@ -131,18 +169,17 @@ def newest_versions(cells: DataFrame, order_col: str | None = "batch_id") -> Dat
     each task reduces its own versions before the shuffle: a cell written
     millions of times never gathers its versions in one task.
     """
-    seq = F.col(order_col).cast("long") if order_col else F.lit(0).cast("long")
-    versions = cells.select(*CELL_KEY, F.struct(F.col("ts"), seq.alias("seq"), F.col("value")).alias("_v"))
-    newest = versions.groupBy(*CELL_KEY).agg(F.max("_v").alias("_v"))
-    return newest.select(*CELL_KEY, F.col("_v.ts").alias("ts"), F.col("_v.value").alias("value"))
+    keys = list(extra_keys or []) + CELL_KEY
+    versions = cells.select(*keys, F.struct(F.col("ts"), _seq(order_col).alias("seq"), F.col("value")).alias("_v"))
+    newest = versions.groupBy(*keys).agg(F.max("_v").alias("_v"))
+    return newest.select(*keys, F.col("_v.ts").alias("ts"), F.col("_v.value").alias("value"))
 
 
 def upsert(current: DataFrame, puts: DataFrame, order_col: str | None = "batch_id") -> DataFrame:
     """Cells after applying ``puts`` to ``current``; on equal ts a put beats
     the stored cell, later puts beat earlier ones, then the greater value."""
-    stored = current.select(*CELL_COLUMNS, F.lit(-(1 << 62)).cast("long").alias("_seq"))
-    incoming_seq = F.col(order_col).cast("long") if order_col else F.lit(0).cast("long")
-    incoming = puts.select(*CELL_COLUMNS, incoming_seq.alias("_seq"))
+    stored = current.select(*CELL_COLUMNS, F.lit(_STORED_BEFORE_PUTS).cast("long").alias("_seq"))
+    incoming = puts.select(*CELL_COLUMNS, _seq(order_col).alias("_seq"))
     return newest_versions(stored.unionByName(incoming), "_seq")
 
 
@@ -199,22 +236,95 @@ def export(cells: DataFrame) -> DataFrame:
     )
 
 
-def save_cells(spark: SparkSession, table: str, cells: DataFrame, files_hint: int | None = None) -> str:
-    """Write ``cells`` as the new state of ``table`` and repoint it there.
+# ---- table operations --------------------------------------------------------
+
+
+def get_row_in_table(spark: SparkSession, table: str, key: bytes) -> DataFrame:
+    """Cells of one row of ``table``: one bucket is listed, and the key
+    filter reaches the Parquet reader."""
+    b = table_buckets(spark, table)
+    probe = F.lit(bytearray(key))
+    return (
+        spark.table(table)
+        .where((F.col("bucket") == bucket_of(probe, b)) & (F.col("row_key") == probe))
+        .select(*CELL_COLUMNS)
+    )
+
 
-    The new state is fully written before the table moves, so readers see
-    either the old or the new cells.  The previous folder is left in place
-    for readers that are still running.
+def get_rows_in_table(spark: SparkSession, table: str, keys: DataFrame, key_col: str = "row_key") -> DataFrame:
+    """Cells of the requested rows of ``table``, joined on (bucket, row key)
+    so that buckets no key hashes to can be pruned at run time."""
+    b = table_buckets(spark, table)
+    wanted = keys.select(F.col(key_col).alias("row_key")).where(F.col("row_key").isNotNull())
+    wanted = wanted.withColumn("bucket", bucket_of(F.col("row_key"), b))
+    return spark.table(table).join(wanted, ["bucket", "row_key"], "left_semi").select(*CELL_COLUMNS)
+
+
+def apply_changes(
+    spark: SparkSession, table: str, puts: DataFrame | None = None, deletes: DataFrame | None = None,
+    order_col: str | None = "batch_id", key_col: str = "row_key",
+) -> list[int]:
+    """Apply ``puts`` (newest wins per cell), then remove the rows listed in
+    ``deletes``, rewriting only the buckets they touch.  Returns those buckets.
+
+    Applying the same change twice gives the same table, so a change that is
+    retried after a failure converges.  The caller checks families first.
     """
-    location = new_folder(spark, f"cells-{table}")
-    n = files_hint or max(spark.sparkContext.defaultParallelism, 1)
-    (
-        cells.select(*CELL_COLUMNS)
-        .repartitionByRange(n, *CELL_KEY)
-        .sortWithinPartitions(*CELL_KEY)
-        .write.mode("errorifexists")
-        .parquet(location)
+    b = table_buckets(spark, table)
+    touched_parts = []
+    incoming = doomed = None
+    if puts is not None:
+        incoming = puts.select(*CELL_COLUMNS, _seq(order_col).alias("_seq")).withColumn(
+            "bucket", bucket_of(F.col("row_key"), b)
+        )
+        touched_parts.append(incoming.select("bucket"))
+    if deletes is not None:
+        doomed = (
+            deletes.select(F.col(key_col).alias("row_key"))
+            .where(F.col("row_key").isNotNull())
+            .withColumn("bucket", bucket_of(F.col("row_key"), b))
+            .distinct()
+        )
+        touched_parts.append(doomed.select("bucket"))
+    if not touched_parts:
+        return []
+    touched_df = touched_parts[0]
+    for part in touched_parts[1:]:
+        touched_df = touched_df.unionByName(part)
+    # At most one row per bucket.
+    touched = sorted(r.bucket for r in touched_df.distinct().collect())
+    if not touched:
+        return []
+    stored = spark.table(table).where(F.col("bucket").isin(touched)).select("bucket", *CELL_COLUMNS)
+    if incoming is not None:
+        merged = newest_versions(
+            stored.withColumn("_seq", F.lit(_STORED_BEFORE_PUTS).cast("long")).unionByName(incoming),
+            "_seq", extra_keys=["bucket"],
+        )
+    else:
+        merged = stored
+    if doomed is not None:
+        merged = merged.join(doomed, ["bucket", "row_key"], "left_anti")
+    obs = Observation(f"buckets-{table}")
+    # Range partitions over (bucket, cell key): each task writes a contiguous key
+    # range, and the partition count follows spark.sql.shuffle.partitions.
+    layout = (
+        merged.select("bucket", *CELL_COLUMNS)
+        .repartitionByRange("bucket", *CELL_KEY)
+        .sortWithinPartitions("bucket", *CELL_KEY)
+        .observe(obs, F.collect_set("bucket").alias("written"))
     )
-    spark.sql(f"ALTER TABLE {_quote_ident(table)} SET LOCATION {_quote_text(location)}")
+    location = table_location(spark, table)
+    layout.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(location)
+    written = set(obs.get.get("written") or [])
+    emptied = [k for k in touched if k not in written]
+    if emptied:
+        spark.createDataFrame([], CELL_SCHEMA).createOrReplaceTempView("_no_cells")
+        for k in emptied:
+            spark.sql(
+                f"INSERT OVERWRITE TABLE {_quote_ident(table)} PARTITION (bucket = {int(k)}) "
+                f"SELECT {', '.join(CELL_COLUMNS)} FROM _no_cells"
+            )
+    spark.sql(f"ALTER TABLE {_quote_ident(table)} RECOVER PARTITIONS")
     spark.catalog.refreshTable(table)
-    return location
+    return touched

@@ -136,7 +136,5 @@ def run_import(
     metrics = obs.get
     if not opts.skip_bad_lines and metrics.get("bad_lines", 0):
         raise RuntimeError("bad import lines found in strict mode")
-    new_cells = to_cells(annotated, opts)
-    merged = cellops.upsert(cellops.read_cells(spark, table), new_cells, order_col=None)
-    cellops.save_cells(spark, table, merged)
+    cellops.apply_changes(spark, table, puts=to_cells(annotated, opts), order_col=None)
     return ImportResult(table, rejects_path, int(metrics.get("lines_read", 0)), int(metrics.get("bad_lines", 0)))

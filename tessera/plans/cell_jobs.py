@@ -32,8 +32,7 @@ def apply_puts(spark: SparkSession, table: str, puts: DataFrame, families: list[
     accepted, rejected = cellops.split_by_family(puts, families)
     rejects_folder = new_folder(spark, f"cell-rejects-{table}")
     rejected.write.mode("errorifexists").parquet(rejects_folder)
-    merged = cellops.upsert(cellops.read_cells(spark, table), accepted, order_col="batch_id")
-    cellops.save_cells(spark, table, merged)
+    cellops.apply_changes(spark, table, puts=accepted, order_col="batch_id")
     return rejects_folder
 
 
@@ -51,21 +50,23 @@ def cells_put(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cells_delete_row(spark: SparkSession, data_dir: str, key: bytes = b"row00") -> DataFrame:
     """Cells left after removing row ``key``."""
-    remaining = cellops.delete_row(user_cells_after_puts(spark, data_dir), key)
-    cellops.save_cells(spark, USER_CELLS, remaining)
+    user_cells_after_puts(spark, data_dir)
+    keys = spark.createDataFrame([(bytearray(key),)], "row_key binary")
+    cellops.apply_changes(spark, USER_CELLS, deletes=keys)
     return cellops.read_cells(spark, USER_CELLS)
 
 
 def cells_delete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cells left after removing every row listed in ``row_deletes``."""
-    remaining = cellops.delete_rows(user_cells_after_puts(spark, data_dir), read_table(spark, data_dir, "row_deletes"))
-    cellops.save_cells(spark, USER_CELLS, remaining)
+    user_cells_after_puts(spark, data_dir)
+    cellops.apply_changes(spark, USER_CELLS, deletes=read_table(spark, data_dir, "row_deletes"))
     return cellops.read_cells(spark, USER_CELLS)
 
 
 def cells_get(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cells of the rows requested in ``row_deletes`` (used as a list of lookups)."""
-    return cellops.get_rows(user_cells_after_puts(spark, data_dir), read_table(spark, data_dir, "row_deletes"))
+    user_cells_after_puts(spark, data_dir)
+    return cellops.get_rows_in_table(spark, USER_CELLS, read_table(spark, data_dir, "row_deletes"))
 
 
 def cells_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,9 +109,9 @@ def cell_table_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
     cellops.create_cell_table(spark, USER_CELLS, families)
     accepted, rejected = cellops.split_by_family(read_table(spark, data_dir, "cell_puts"), families)
     rejected.write.mode("errorifexists").parquet(new_folder(spark, f"cell-rejects-{USER_CELLS}"))
-    merged = cellops.upsert(cellops.read_cells(spark, USER_CELLS), accepted, order_col="batch_id")
-    remaining = cellops.delete_rows(merged, read_table(spark, data_dir, "row_deletes"))
-    cellops.save_cells(spark, USER_CELLS, remaining)
+    # One rewrite of the touched buckets covers both the puts and the deletes.
+    cellops.apply_changes(spark, USER_CELLS, puts=accepted, deletes=read_table(spark, data_dir, "row_deletes"),
+                          order_col="batch_id")
     return cellops.read_cells(spark, USER_CELLS)
 
 

@@ -245,7 +245,6 @@ def start_stream_import(stream: DataFrame, table: str, families: list[str], reje
     def sink(batch: DataFrame, epoch_id: int) -> None:
         annotated = ingest.annotate(batch, spec, opts.ingest_ms)
         ingest.bad_lines(annotated).write.mode("overwrite").parquet(f"{rejects}/epoch={epoch_id}")
-        merged = cellops.upsert(cellops.read_cells(spark, table), ingest.to_cells(annotated, opts), order_col=None)
-        cellops.save_cells(spark, table, merged)
+        cellops.apply_changes(spark, table, puts=ingest.to_cells(annotated, opts), order_col=None)
 
     return _start(stream, checkpoint, sink, trigger=trigger)

@@ -17,8 +17,7 @@ def _puts(spark, rows):
 
 def _apply(spark, table, rows, families=("cf",)):
     accepted, rejected = cellops.split_by_family(_puts(spark, rows), list(families))
-    merged = cellops.upsert(cellops.read_cells(spark, table), accepted)
-    cellops.save_cells(spark, table, merged)
+    cellops.apply_changes(spark, table, puts=accepted)
     return rejected.count()
 
 
@@ -40,17 +39,22 @@ def test_cell_table_sequence(spark):
     assert _keys(scanned) == [b"row1", b"row10", b"row2", b"row2"]
     assert [r.pos for r in scanned.collect()] == [1, 2, 3, 4]
     current = cellops.read_cells(spark, table)
-    assert cellops.get_row(current, b"row2").count() == 2
-    assert cellops.get_row(current, b"nope").count() == 0
+    assert cellops.get_row_in_table(spark, table, b"row2").count() == 2
+    assert cellops.get_row_in_table(spark, table, b"nope").count() == 0
+    wanted = spark.createDataFrame([(bytearray(b"row2"),), (bytearray(b"row2"),), (bytearray(b"x"),)], "row_key binary")
+    assert sorted(_keys(cellops.get_rows_in_table(spark, table, wanted))) == [b"row2", b"row2"]
     assert sorted(_keys(cellops.scan_range(current, b"row1", b"row2"))) == [b"row1", b"row10"]
     assert _apply(spark, table, [(b"row3", "zz", b"a", 4, b"z", 3)]) == 1
     assert cellops.read_cells(spark, table).count() == 4
     assert not cellops.create_cell_table(spark, table, ["cf"])
     assert cellops.read_cells(spark, table).count() == 4
-    after_one = cellops.delete_row(cellops.read_cells(spark, table), b"row2")
+    cellops.apply_changes(spark, table, deletes=spark.createDataFrame([(bytearray(b"row2"),)], "row_key binary"))
+    assert sorted(_keys(cellops.read_cells(spark, table))) == [b"row1", b"row10"]
     keys = spark.createDataFrame([(bytearray(b"row1"),), (bytearray(b"nope"),)], "row_key binary")
-    remaining = cellops.delete_rows(after_one, keys)
-    assert _keys(remaining) == [b"row10"]
+    cellops.apply_changes(spark, table, deletes=keys)
+    assert _keys(cellops.read_cells(spark, table)) == [b"row10"]
+    cellops.apply_changes(spark, table, deletes=keys)
+    assert _keys(cellops.read_cells(spark, table)) == [b"row10"]
     assert cellops.drop_cell_table(spark, table) is True
     assert cellops.drop_cell_table(spark, table) is True
     assert not cellops.table_exists(spark, table)
@@ -103,3 +107,23 @@ def test_rejects_undeclared_families_case_sensitively(spark):
 def test_create_requires_a_family(spark):
     with pytest.raises(ValueError):
         cellops.create_cell_table(spark, "cells_none", [])
+
+
+def test_changes_rewrite_only_touched_buckets(spark):
+    table = "cells_buckets_case"
+    cellops.drop_cell_table(spark, table)
+    cellops.create_cell_table(spark, table, ["cf"], buckets=8)
+    rows = [(f"r{i}".encode(), "cf", b"q", 1, b"v", 0) for i in range(40)]
+    touched = cellops.apply_changes(spark, table, puts=_puts(spark, rows))
+    assert len(touched) > 1
+    one = cellops.apply_changes(spark, table, puts=_puts(spark, [(b"r7", "cf", b"q", 2, b"w", 1)]))
+    assert len(one) == 1
+    cells = {bytes(r.row_key): bytes(r.value) for r in cellops.read_cells(spark, table).collect()}
+    assert len(cells) == 40 and cells[b"r7"] == b"w" and cells[b"r8"] == b"v"
+    # Deleting every row of a bucket empties that bucket.
+    target = one[0]
+    doomed = [r.row_key for r in spark.table(table).where(f"bucket = {target}").select("row_key").collect()]
+    cellops.apply_changes(spark, table, deletes=spark.createDataFrame([(k,) for k in doomed], "row_key binary"))
+    assert spark.table(table).where(f"bucket = {target}").count() == 0
+    assert cellops.read_cells(spark, table).count() == 40 - len(doomed)
+    cellops.drop_cell_table(spark, table)
