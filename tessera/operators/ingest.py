@@ -127,7 +127,9 @@ def run_import(
     if opts.family not in families:
         raise ValueError(f"family {opts.family!r} is not declared for table {table}")
     cellops.create_cell_table(spark, table, families)
-    annotated = annotate(lines, spec, opts.ingest_ms)
+    # One pass over the input: the rejects, the counters and the cells all read
+    # the checkpointed lines instead of reading and splitting the files again.
+    annotated = annotate(lines, spec, opts.ingest_ms).checkpoint(eager=True)
     observed, obs = counters(annotated)
     if not opts.skip_bad_lines:
         observed = fail_on_bad_lines(observed)

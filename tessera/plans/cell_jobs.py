@@ -133,7 +133,7 @@ def import_lines_into_cells(spark: SparkSession, data_dir: str, lines: DataFrame
 def import_restore_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import ``import_lines``, scan ``import_cells`` and restore every value to its line."""
     import_lines_into_cells(spark, data_dir, read_table(spark, data_dir, "import_lines"))
-    scanned = cellops.scan(cellops.read_cells(spark, IMPORT_CELLS))
+    scanned = cellops.read_cells(spark, IMPORT_CELLS)
     return scanned.select(utf8_text(restore_bytes(F.col("value"), 3)).alias("line"))
 
 
