@@ -213,3 +213,54 @@ LATE_IMPORT_RECORDS_SQL = (
     "AS folder_day FROM (" + _EVENT_TIME_SQL + ") e) "
     "WHERE parsed IS NOT NULL AND CAST(parsed AS DATE) < folder_day"
 )
+
+
+def _shift_sql(blob: str, k: int) -> str:
+    """DuckDB expression adding ``k`` to every byte of ``blob`` modulo 256."""
+    return (
+        f"from_hex(array_to_string(list_transform(regexp_extract_all(hex({blob}), '..'), "
+        f"lambda x: lpad(hex(((('0x' || x)::INTEGER) + {k % 256}) % 256), 2, '0')), ''))"
+    )
+
+
+def _mask_sql(text: str, mapping: str) -> str:
+    return (
+        f"CASE WHEN regexp_full_match({text}, '[\\x00-\\x20]*') THEN '' "
+        f"ELSE translate(regexp_replace({text}, '[^0-9]', chr(0), 'g'), '0123456789', '{mapping}') END"
+    )
+
+
+def _reverse_sql(text: str) -> str:
+    return f"array_to_string(list_reverse(regexp_extract_all({text}, '(?s).')), '')"
+
+
+OBFUSCATE_PAYLOAD_SQL = (
+    "SELECT file_path, line_offset, " + _shift_sql("encode(line)", 3) + " AS value FROM import_lines"
+)
+
+MASK_DIGITS_SQL = (
+    "SELECT file_path, line_offset, account, " + _mask_sql("account", masks.MASK_MAP) + " AS masked FROM ("
+    + _ACCOUNT_SQL + ")"
+)
+
+UNMASK_DIGITS_SQL = (
+    "SELECT file_path, line_offset, account, " + _mask_sql("account", masks.UNMASK_MAP) + " AS unmasked FROM ("
+    + _ACCOUNT_SQL + ")"
+)
+
+BUILD_ROW_KEYS_SQL = (
+    "SELECT file_path, line_offset, CASE WHEN len(f) >= 3 THEN "
+    + _mask_sql("f[1]", masks.MASK_MAP)
+    + " || '|' || coalesce(CASE WHEN regexp_full_match(f[2], '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') "
+    "THEN CAST(epoch_ms(try_strptime(f[2], '%Y-%m-%d %H:%M:%S')) AS VARCHAR) END, f[2]) || '|' || "
+    + _reverse_sql("f[3]")
+    + " || '|' || upper(md5(line)) END AS row_key FROM (" + _FIELDS_SQL + ")"
+)
+
+# Cells of a default import: one per distinct line that is not made only of TABs.
+IMPORT_CELLS_SQL = (
+    "SELECT encode(" + _reverse_sql("CASE WHEN len(f) = 0 THEN '' ELSE f[1] END")
+    + " || '|1700000000000|' || upper(md5(line))) AS row_key, 'cf' AS family, ''::BLOB AS qualifier, "
+    "1700000000000::BIGINT AS ts, " + _shift_sql("encode(line)", 3) + " AS value "
+    "FROM (SELECT DISTINCT line, f FROM (" + _FIELDS_SQL + ")) WHERE line = '' OR len(f) > 0"
+)
