@@ -48,6 +48,24 @@ def batch_folder_sink(out: str, preview_rows: int = 0, fmt: str = "parquet") ->
     return sink
 
 
+def print_sink(out: str, text_col: str, prefix: str = "") -> Callable[[DataFrame, int], None]:
+    """Sink printing every record on the executors (one line per record on
+    standard error, so it lands in the executor logs) and saving the batch
+    under ``out/epoch=<id>``."""
+
+    def emit(rows) -> None:
+        import sys
+
+        for row in rows:
+            print(f"{prefix}{row[text_col]}", file=sys.stderr)
+
+    def sink(batch: DataFrame, epoch_id: int) -> None:
+        batch.select(text_col).foreachPartition(emit)
+        batch.write.mode("overwrite").parquet(f"{out}/epoch={epoch_id}")
+
+    return sink
+
+
 def add_suffix(stream: DataFrame, text_col: str = "line", suffix: str = "!", out_col: str = "excl_sentence") -> DataFrame:
     """Append ``suffix`` to each sentence."""
     return stream.withColumn(out_col, F.concat(F.col(text_col), F.lit(suffix)))
@@ -142,13 +160,28 @@ def draw_rows(draws: DataFrame, numbered: DataFrame, n: int, seed: int) -> DataF
     return picks.join(numbered, "row_index").drop("row_index")
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_disk_backed_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB unless the session already chose a
+    provider: running counts grow with the vocabulary and never expire, so
+    they must not have to fit in executor memory."""
+    key = "spark.sql.streaming.stateStore.providerClass"
+    current = spark.conf.get(key, None)
+    if not current or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(key, ROCKSDB_PROVIDER)
+
+
 def start_running_word_counts(stream: DataFrame, out: str, checkpoint: str, text_col: str = "line",
                               mode: str = "space_nonempty", trigger: dict | None = None) -> StreamingQuery:
     """Keep a cumulative 64-bit count per word across all batches.
 
-    The counts are state of a streaming aggregation, saved in the checkpoint;
-    each batch emits the words whose counts changed to ``out/epoch=<id>``.
+    The counts are state of a streaming aggregation, saved in the checkpoint
+    (RocksDB-backed, see :func:`use_disk_backed_state`); each batch emits the
+    words whose counts changed to ``out/epoch=<id>``.
     """
+    use_disk_backed_state(stream.sparkSession)
     words = stream.select(F.explode(tokens(F.col(text_col), mode)).alias("word"))
     counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
     return _start(counts, checkpoint, batch_folder_sink(out), mode="update", trigger=trigger, name=None)

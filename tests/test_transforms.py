@@ -161,3 +161,28 @@ def test_default_cell_value(spark):
     cell = ingest.to_cells(ingest.annotate(df, opts.key_spec(), opts.ingest_ms), opts).first()
     assert bytes(cell.value) == b"45678\x0c5349045054#49=38=33\x0cdef"
     assert cell.family == "cf" and bytes(cell.qualifier) == b"" and cell.ts == 1_700_000_000_000
+
+
+def test_bad_lines_and_strict_mode(spark):
+    spec = KeySpec.parse([0, 1, 2], ["o", "ls|yyyy-MM-dd HH:mm:ss", "r"])
+    # Import lines made up for the test: two good, three lacking a key field.
+    rows = [("f", 0, RECORD), ("f", 30, "a\tb"), ("f", 34, "\t\t"), ("f", 37, ""), ("f", 38, "x\ty\tz\t")]
+    df = spark.createDataFrame(rows, "file_path string, line_offset long, line string")
+    annotated = ingest.annotate(df, spec, 0)
+    rejects = ingest.bad_lines(annotated).orderBy("line_offset").collect()
+    assert [(r.line_offset, r.reason) for r in rejects] == [(30, "missing_field"), (34, "missing_field"), (37, "missing_field")]
+    good = annotated.where("NOT bad").count()
+    assert good + len(rejects) == len(rows)
+    with pytest.raises(Exception):
+        ingest.bad_lines(annotated, strict=True).collect()
+    with pytest.raises(Exception):
+        ingest.fail_on_bad_lines(annotated).count()
+
+
+def test_counters_count_lines_and_bad_lines(spark):
+    opts = ingest.ImportOptions()
+    rows = [("f", 0, RECORD), ("f", 30, "\t\t"), ("f", 33, ""), ("f", 34, RECORD)]
+    df = spark.createDataFrame(rows, "file_path string, line_offset long, line string")
+    observed, obs = ingest.counters(ingest.annotate(df, opts.key_spec(), opts.ingest_ms))
+    observed.write.format("noop").mode("overwrite").save()
+    assert obs.get == {"lines_read": 4, "bad_lines": 1}
