@@ -137,7 +137,7 @@ def import_restore_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     return scanned.select(utf8_text(restore_bytes(F.col("value"), 3)).alias("line"))
 
 
-# ---- reference SQL (DuckDB, tables registered as views under their names) ----
+# ---- DuckDB SQL stating each result (tables registered as views under their names) ----
 
 # Newest version per cell among puts to declared families.
 USER_CELLS_SQL = r"""

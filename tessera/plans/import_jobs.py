@@ -151,7 +151,7 @@ def late_import_records(spark: SparkSession, data_dir: str) -> DataFrame:
     ).where(F.col("days_late") > 0)
 
 
-# ---- reference SQL (DuckDB, tables registered as views under their names) ----
+# ---- DuckDB SQL stating each result (tables registered as views under their names) ----
 
 # Fields split at each TAB with trailing empty fields dropped.
 _FIELDS_SQL = r"""

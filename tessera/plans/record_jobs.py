@@ -155,7 +155,7 @@ def format_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.format_kv(_kv_pairs(spark, data_dir))
 
 
-# ---- reference SQL (DuckDB, tables registered as views under their names) ----
+# ---- DuckDB SQL stating each result (tables registered as views under their names) ----
 
 # Person lines: name = field 0, age = field 1 trimmed of characters up to U+0020.
 PEOPLE_SQL = r"""

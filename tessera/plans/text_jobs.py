@@ -109,7 +109,7 @@ def text_scan_offsets(spark: SparkSession, root: str) -> DataFrame:
     return read_lines_with_offsets(spark, f"{root.rstrip('/')}/", root=root)
 
 
-# ---- reference SQL (DuckDB, tables registered as views under their names) ----
+# ---- DuckDB SQL stating each result (tables registered as views under their names) ----
 
 # Whitespace words: runs of characters other than space, TAB, LF, CR and FF.
 WORD_COUNT_SQL = r"""

@@ -128,6 +128,8 @@ def start_preview(stream: DataFrame, out: str, checkpoint: str, batch_col: str =
     printing them and saving them under ``out/epoch=<id>``."""
 
     def sink(batch: DataFrame, epoch_id: int) -> None:
+        # row_number() <= rows is planned with a partial group limit before the
+        # shuffle, so a huge batch sends at most `rows` rows per task onwards.
         first = Window.partitionBy(batch_col).orderBy(order_col)
         shown = batch.withColumn("_n", F.row_number().over(first)).where(F.col("_n") <= rows).drop("_n")
         shown.show(rows, truncate=False)

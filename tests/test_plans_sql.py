@@ -1,4 +1,4 @@
-"""Each job over the test tables equals its reference SQL run by DuckDB."""
+"""Each job over the test tables equals the DuckDB SQL that states its result."""
 
 from __future__ import annotations
 
