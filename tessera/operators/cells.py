@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 
 from tessera.functions.codec import escape_binary, utf8_text
 from tessera.operators.ordering import with_position
-from tessera.session import new_folder, own_folders, remove_own_folder
+from tessera.session import new_folder, own_folders, path_exists, remove_own_folder
 
 CELL_KEY = ["row_key", "family", "qualifier"]
 CELL_COLUMNS = ["row_key", "family", "qualifier", "ts", "value"]
@@ -130,20 +130,40 @@ def families_frame(spark: SparkSession, table: str) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, family string")
 
 
-def drop_cell_table(spark: SparkSession, table: str) -> bool:
-    """Drop ``table`` and its cells; True when dropped or already absent."""
+def drop_cell_table(spark: SparkSession, table: str, purge: bool = True) -> bool:
+    """Drop ``table``; True when dropped or already absent.
+
+    With ``purge`` the table's folder is removed too when this process
+    created it; folders of earlier incarnations of the table are left for
+    readers that may still hold them.
+    """
     try:
+        location = table_location(spark, table) if table_exists(spark, table) else None
         spark.sql(f"DROP TABLE IF EXISTS {_quote_ident(table)}")
-        # The table is external; its folders written by this process go with it.
-        for folder in own_folders(f"cells-{table}-"):
-            remove_own_folder(spark, folder)
+        if purge and location:
+            for folder in own_folders(f"cells-{table}-"):
+                if location.rstrip("/").endswith(folder.rsplit("/", 1)[-1]):
+                    remove_own_folder(spark, folder)
         return not table_exists(spark, table)
     except Exception:
         return False
 
 
 def read_cells(spark: SparkSession, table: str) -> DataFrame:
-    return spark.table(table).select(*CELL_COLUMNS)
+    """Cells of ``table`` as of now.
+
+    The files of the table's folder are listed when this is called, so the
+    result does not change when the table is changed or re-created later.
+    """
+    return _stored(spark, table).select(*CELL_COLUMNS)
+
+
+def _stored(spark: SparkSession, table: str) -> DataFrame:
+    location = table_location(spark, table)
+    schema = T.StructType(CELL_SCHEMA.fields + [T.StructField("bucket", T.IntegerType())])
+    if not path_exists(spark, location):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", location).parquet(location)
 
 
 # ---- set-at-a-time transforms ------------------------------------------------
@@ -245,7 +265,7 @@ def get_row_in_table(spark: SparkSession, table: str, key: bytes) -> DataFrame:
     b = table_buckets(spark, table)
     probe = F.lit(bytearray(key))
     return (
-        spark.table(table)
+        _stored(spark, table)
         .where((F.col("bucket") == bucket_of(probe, b)) & (F.col("row_key") == probe))
         .select(*CELL_COLUMNS)
     )
@@ -257,7 +277,7 @@ def get_rows_in_table(spark: SparkSession, table: str, keys: DataFrame, key_col:
     b = table_buckets(spark, table)
     wanted = keys.select(F.col(key_col).alias("row_key")).where(F.col("row_key").isNotNull())
     wanted = wanted.withColumn("bucket", bucket_of(F.col("row_key"), b))
-    return spark.table(table).join(wanted, ["bucket", "row_key"], "left_semi").select(*CELL_COLUMNS)
+    return _stored(spark, table).join(wanted, ["bucket", "row_key"], "left_semi").select(*CELL_COLUMNS)
 
 
 def apply_changes(

@@ -22,7 +22,8 @@ def declared_families(spark: SparkSession, data_dir: str, table: str) -> list[st
 
 def _fresh_table(spark: SparkSession, data_dir: str, table: str) -> list[str]:
     families = declared_families(spark, data_dir, table)
-    cellops.drop_cell_table(spark, table)
+    # The earlier table's files stay, so results read from it remain readable.
+    cellops.drop_cell_table(spark, table, purge=False)
     cellops.create_cell_table(spark, table, families)
     return families
 
@@ -93,9 +94,8 @@ def cells_create(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cells_drop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drop ``user_cells`` (created first if absent) twice; one row ``dropped``."""
-    families = declared_families(spark, data_dir, USER_CELLS)
-    cellops.create_cell_table(spark, USER_CELLS, families)
+    """Drop ``user_cells`` twice, after giving it a fresh folder; one row ``dropped``."""
+    _fresh_table(spark, data_dir, USER_CELLS)
     first = cellops.drop_cell_table(spark, USER_CELLS)
     second = cellops.drop_cell_table(spark, USER_CELLS)
     gone = not cellops.table_exists(spark, USER_CELLS)
@@ -105,7 +105,7 @@ def cells_drop(spark: SparkSession, data_dir: str) -> DataFrame:
 def cell_table_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create ``user_cells`` if absent, apply all puts, delete requested rows."""
     families = declared_families(spark, data_dir, USER_CELLS)
-    cellops.drop_cell_table(spark, USER_CELLS)
+    cellops.drop_cell_table(spark, USER_CELLS, purge=False)
     cellops.create_cell_table(spark, USER_CELLS, families)
     accepted, rejected = cellops.split_by_family(read_table(spark, data_dir, "cell_puts"), families)
     rejected.write.mode("errorifexists").parquet(new_folder(spark, f"cell-rejects-{USER_CELLS}"))
@@ -126,7 +126,7 @@ def import_lines_into_cells(spark: SparkSession, data_dir: str, lines: DataFrame
     opts.key_spec()
     if opts.family not in families:
         raise ValueError(f"family {opts.family!r} is not declared for {IMPORT_CELLS}")
-    cellops.drop_cell_table(spark, IMPORT_CELLS)
+    cellops.drop_cell_table(spark, IMPORT_CELLS, purge=False)
     return ingest.run_import(spark, lines, IMPORT_CELLS, opts, families, new_folder(spark, "import-rejects"))
 
 
