@@ -151,6 +151,28 @@ def late_import_records(spark: SparkSession, data_dir: str) -> DataFrame:
     ).where(F.col("days_late") > 0)
 
 
+def resent_import_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines whose exact text was first received at another place: ``file_path,
+    line_offset`` of the resent copy and ``first_file_path, first_line_offset``
+    of the first arrival (smallest path, then offset, in byte order).  Rows
+    repeated at the same file and offset are copies of one arrival, not resends.
+
+    The first arrival per text is a grouped minimum, reduced inside each task
+    before the shuffle; the join back on the text is split by adaptive
+    execution when one text (such as the empty line) is very common.
+    """
+    lines = _lines(spark, data_dir).select("file_path", "line_offset", "line")
+    first = lines.groupBy("line").agg(F.min(F.struct("file_path", "line_offset")).alias("_first"))
+    joined = lines.join(first, "line")
+    resent = joined.where(
+        (F.col("file_path") != F.col("_first.file_path")) | (F.col("line_offset") != F.col("_first.line_offset"))
+    )
+    return resent.select(
+        "file_path", "line_offset",
+        F.col("_first.file_path").alias("first_file_path"), F.col("_first.line_offset").alias("first_line_offset"),
+    )
+
+
 # ---- DuckDB SQL stating each result (tables registered as views under their names) ----
 
 # Fields split at each TAB with trailing empty fields dropped.
@@ -264,3 +286,13 @@ IMPORT_CELLS_SQL = (
     "1700000000000::BIGINT AS ts, " + _shift_sql("encode(line)", 3) + " AS value "
     "FROM (SELECT DISTINCT line, f FROM (" + _FIELDS_SQL + ")) WHERE line = '' OR len(f) > 0"
 )
+
+RESENT_IMPORT_LINES_SQL = r"""
+WITH firsts AS (
+  SELECT line, arg_min(file_path, (encode(file_path), line_offset)) AS first_file_path,
+         arg_min(line_offset, (encode(file_path), line_offset)) AS first_line_offset
+  FROM import_lines GROUP BY line)
+SELECT i.file_path, i.line_offset, f.first_file_path, f.first_line_offset
+FROM import_lines i JOIN firsts f ON i.line = f.line
+WHERE i.file_path <> f.first_file_path OR i.line_offset <> f.first_line_offset
+"""
