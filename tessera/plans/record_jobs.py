@@ -91,8 +91,12 @@ def people_json_teens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def people_nested_city(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``Name: <name>, City: <city>`` for every JSON line; missing parts print ``null``."""
+    """``Name: <name>, City: <city>`` for every JSON line; missing parts print ``null``.
+
+    The nested schema of the parsed records is printed first.
+    """
     parsed = parse_json(_json_lines(spark, data_dir), PERSON_JSON_SCHEMA)
+    parsed.printSchema()
     return parsed.select(F.format_string("Name: %s, City: %s", "name", F.col("address.city")).alias("text"))
 
 
