@@ -91,3 +91,11 @@ def test_date_range_prunes_folders(spark, scratch_dir, capsys):
     got.explain()
     plan = capsys.readouterr().out
     assert "PartitionFilters: [isnotnull(dt" in plan
+
+
+def test_paths_with_spaces_and_signs_round_trip(spark, scratch_dir):
+    rows = [("/a b/x+y%z é.txt", 0, "one"), ("/a b/x+y%z é.txt", 4, "two")]
+    write_line_files(spark.createDataFrame(rows, LINES_SCHEMA), scratch_dir)
+    back = read_lines_with_offsets(spark, scratch_dir, root=scratch_dir).collect()
+    assert sorted(tuple(r) for r in back) == rows
+    assert sorted(r.file_path for r in read_lines(spark, scratch_dir, root=scratch_dir).collect()) == [rows[0][0]] * 2
