@@ -207,6 +207,35 @@ def lookup_counts(counts: DataFrame, requests: DataFrame, id_col: str = "request
     )
 
 
+def start_lateness_by_minute(stream: DataFrame, out: str, checkpoint: str, sent_col: str = "sent_at",
+                             arrived_col: str = "arrived_at", late_after_ms: int = 60_000,
+                             watermark: str = "10 minutes", trigger: dict | None = None) -> StreamingQuery:
+    """Per arrival minute: ``lines`` and ``late_lines`` (sent more than
+    ``late_after_ms`` before they arrived), as an event-time window on the
+    arrival time.
+
+    The watermark bounds the state: a minute is final, and its state dropped,
+    once arrivals ``watermark`` later have been seen.  Updated minutes are
+    written after each batch; :func:`latest_minute_counts` reads the result.
+    """
+    late = (F.unix_millis(F.col(arrived_col)) - F.unix_millis(F.col(sent_col))) > F.lit(late_after_ms)
+    per_minute = (
+        stream.withWatermark(arrived_col, watermark)
+        .groupBy(F.window(F.col(arrived_col), "1 minute"))
+        .agg(F.count(F.lit(1)).alias("lines"), F.count_if(late).alias("late_lines"))
+        .select(F.unix_millis(F.col("window.start")).alias("minute_start_ms"), "lines", "late_lines")
+    )
+    return _start(per_minute, checkpoint, batch_folder_sink(out), mode="update", trigger=trigger)
+
+
+def latest_minute_counts(spark: SparkSession, out: str) -> DataFrame:
+    """Final counts per minute from the updates written by
+    :func:`start_lateness_by_minute`; counts only grow, so the latest update
+    of a minute is its largest."""
+    updates = spark.read.parquet(out)
+    return updates.groupBy("minute_start_ms").agg(F.max("lines").alias("lines"), F.max("late_lines").alias("late_lines"))
+
+
 def topic_records_as_text(records: DataFrame) -> DataFrame:
     """``topic, partition, offset, key, value`` with key and value decoded from UTF-8."""
     return records.select(

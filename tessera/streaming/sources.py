@@ -65,13 +65,28 @@ def number_feed(table: DataFrame, order_col: str, rows_per_batch: int) -> DataFr
     )
 
 
-def stage_feed(feed: DataFrame, folder: str, batch_col: str, files: int) -> None:
-    """Write a numbered feed as Parquet files, each holding whole batches.
-
-    A file-stream query over ``folder`` then never splits a batch between
-    micro-batches, however many files each trigger takes.
+def stage_feed(feed: DataFrame, folder: str, batch_col: str, chunks: int, files_per_chunk: int = 1) -> None:
+    """Write a feed as Parquet files arriving in ``batch_col`` order.
+
+    The feed is cut into ``chunks`` consecutive ranges of ``batch_col``,
+    written one after another, so files appear in the folder in batch order
+    (as they would from a live source) and an event-time watermark sees
+    arrivals in order.  Every file holds whole batches, so a file-stream
+    query never splits a batch between micro-batches.
     """
-    feed.repartition(files, batch_col).sortWithinPartitions(batch_col).write.mode("append").parquet(folder)
+    quantiles = [i / chunks for i in range(1, chunks)]
+    edges = feed.agg(F.percentile_approx(batch_col, quantiles, 10_000).alias("q")).first()["q"] if quantiles else []
+    edges = sorted({e for e in (edges or []) if e is not None})
+    lower = None
+    for upper in edges + [None]:
+        cond = F.lit(True)
+        if lower is not None:
+            cond = cond & (F.col(batch_col) > F.lit(lower))
+        if upper is not None:
+            cond = cond & (F.col(batch_col) <= F.lit(upper))
+        part = feed.where(cond)
+        part.repartition(files_per_chunk, batch_col).sortWithinPartitions(batch_col).write.mode("append").parquet(folder)
+        lower = upper
 
 
 def topics_stream(spark: SparkSession, topics: list[str], source: str = "kafka", path: str | None = None,
