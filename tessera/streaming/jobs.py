@@ -41,13 +41,22 @@ def batch_folder_sink(out: str, preview_rows: int = 0, fmt: str = "parquet") ->
     """
 
     def sink(batch: DataFrame, epoch_id: int) -> None:
+        target = f"{out}/epoch={epoch_id}"
+        batch.write.mode("overwrite").format(fmt).save(target)
         if preview_rows:
-            batch.show(preview_rows, truncate=False)
-        batch.write.mode("overwrite").format(fmt).save(f"{out}/epoch={epoch_id}")
+            # Read back from the written batch rather than computing it again.
+            batch.sparkSession.read.format(fmt).load(target).show(preview_rows, truncate=False)
 
     return sink
 
 
+def _print_rows(rows) -> None:
+    import sys
+
+    for row in rows:
+        print("\t".join("null" if v is None else str(v) for v in row), file=sys.stderr)
+
+
 def print_sink(out: str, text_col: str, prefix: str = "") -> Callable[[DataFrame, int], None]:
     """Sink printing every record on the executors (one line per record on
     standard error, so it lands in the executor logs) and saving the batch
@@ -99,10 +108,11 @@ def start_batch_word_counts(stream: DataFrame, out: str, checkpoint: str, batch_
     """
 
     def sink(batch: DataFrame, epoch_id: int) -> None:
-        counts = batch_counts(batch, batch_col)
+        target = f"{out}/epoch={epoch_id}"
+        batch_counts(batch, batch_col).write.mode("overwrite").parquet(target)
         if preview_rows:
-            counts.show(preview_rows, truncate=False)
-        counts.write.mode("overwrite").parquet(f"{out}/epoch={epoch_id}")
+            # The first counts are read back from the written batch, not recomputed.
+            batch.sparkSession.read.parquet(target).show(preview_rows, truncate=False)
 
     return _start(stream, checkpoint, sink, trigger=trigger)
 
@@ -132,8 +142,10 @@ def start_preview(stream: DataFrame, out: str, checkpoint: str, batch_col: str =
         # shuffle, so a huge batch sends at most `rows` rows per task onwards.
         first = Window.partitionBy(batch_col).orderBy(order_col)
         shown = batch.withColumn("_n", F.row_number().over(first)).where(F.col("_n") <= rows).drop("_n")
-        shown.show(rows, truncate=False)
-        shown.write.mode("overwrite").parquet(f"{out}/epoch={epoch_id}")
+        target = f"{out}/epoch={epoch_id}"
+        shown.write.mode("overwrite").parquet(target)
+        # Printed by the executors, so no batch passes through the driver.
+        batch.sparkSession.read.parquet(target).foreachPartition(_print_rows)
 
     return _start(stream, checkpoint, sink, trigger=trigger)
 
