@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tessera.operators import text as textops
 from tessera.session import new_folder
 from tessera.sources.tables import read_table
-from tessera.sources.text import read_lines, read_lines_with_offsets, write_line_files
+from tessera.sources.text import read_lines, read_lines_with_offsets, write_kv_lines, write_line_files
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,8 +89,7 @@ def word_count_files(spark: SparkSession, input_dir: str, output_dir: str) -> Da
     """
     lines = read_lines(spark, f"{input_dir.rstrip('/')}/", root=input_dir)
     counts = textops.word_counts(lines, "line", "whitespace")
-    rendered = counts.orderBy("word").select(F.concat_ws("\t", "word", F.col("count").cast("string")).alias("value"))
-    rendered.write.mode("errorifexists").text(output_dir)
+    write_kv_lines(counts, "word", "count", output_dir)
     back = spark.read.text(output_dir)
     return back.select(
         F.regexp_extract("value", r"\A(.*)\t[0-9]+\z", 1).alias("word"),
