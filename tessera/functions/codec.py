@@ -64,11 +64,17 @@ _PRINTABLE = r"[\x20-\x5B\x5D-\x7E]"
 def escape_binary(b: Column) -> Column:
     """Readable form of binary: printable ASCII other than a backslash stays,
     every other byte becomes ``\\xHH`` with upper-case hex digits."""
-    chars = F.split(F.decode(b, _LATIN1), "", -1)
+    text = F.decode(b, _LATIN1)
+    chars = F.split(text, "", -1)
     rendered = F.transform(
         chars,
         lambda ch: F.when(ch.rlike(_PRINTABLE), ch).otherwise(
             F.concat(F.lit("\\x"), F.lpad(F.hex(F.ascii(ch)), 2, "0"))
         ),
     )
-    return F.when(b.isNull(), F.lit(None)).when(F.length(b) == 0, F.lit("")).otherwise(F.array_join(rendered, ""))
+    # Keys made only of printable bytes (the usual case) skip the per-byte array.
+    return (
+        F.when(b.isNull(), F.lit(None))
+        .when(text.rlike(r"\A[\x20-\x5B\x5D-\x7E]*\z"), text)
+        .otherwise(F.array_join(rendered, ""))
+    )
