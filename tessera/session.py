@@ -72,6 +72,12 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return path
 
 
+def register_own_folder(path: str) -> str:
+    """Record a folder this process is about to create, so it may remove it later."""
+    _OWN_FOLDERS.add(path)
+    return path
+
+
 def own_folders(prefix: str) -> list[str]:
     """Folders created by this process whose label starts with ``prefix``."""
     return sorted(p for p in _OWN_FOLDERS if p.rsplit("/", 1)[-1].startswith(prefix))

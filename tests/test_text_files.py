@@ -99,3 +99,19 @@ def test_paths_with_spaces_and_signs_round_trip(spark, scratch_dir):
     back = read_lines_with_offsets(spark, scratch_dir, root=scratch_dir).collect()
     assert sorted(tuple(r) for r in back) == rows
     assert sorted(r.file_path for r in read_lines(spark, scratch_dir, root=scratch_dir).collect()) == [rows[0][0]] * 2
+
+
+def test_a_dominant_file_is_written_by_several_tasks(spark, scratch_dir):
+    # One file holds most lines; it is split over tasks and joined in order.
+    big = [("/hot.txt", i, f"line {i}") for i in range(5000)]
+    small = [(f"/cold/{i}.txt", 0, "x") for i in range(20)]
+    rows, pos = [], 0
+    for path, i, line in big:
+        rows.append((path, pos, line))
+        pos += len(line) + 1
+    rows += small
+    totals = write_line_files(spark.createDataFrame(rows, LINES_SCHEMA).repartition(8), scratch_dir).first()
+    assert (totals.files, totals.lines) == (21, len(rows))
+    with open(os.path.join(scratch_dir, "hot.txt"), encoding="utf-8") as fh:
+        assert fh.read() == "".join(f"line {i}\n" for i in range(5000))
+    assert not [p for p in os.listdir(scratch_dir) if p.startswith(".chunks")]
