@@ -93,3 +93,22 @@ def test_format_and_sum(spark):
     ]
     sums = {r.value: (r.key_sum, r.row_count) for r in catalog.sum_by_key(df, "value", "key").collect()}
     assert sums == {"a": (5, 2), None: (-2, 1), "": (3, 1)}
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_inferred_schema_equals_the_json_reader(spark, data_root, dataset):
+    import os
+
+    folder = os.path.join(data_root, dataset)
+    if not os.path.isdir(folder):
+        pytest.skip(f"no {dataset} tables")
+    lines = spark.read.parquet(os.path.join(folder, "people_json.parquet"))
+    by_reader = spark.read.json(lines.select("line").rdd.map(lambda r: r[0])).schema
+    assert infer_json_schema(lines).simpleString() == by_reader.simpleString()
+
+
+def test_inference_with_mixed_and_null_values(spark):
+    # JSON lines made up for the test: mixed number kinds, null-only keys, nesting.
+    lines = _lines(spark, ['{"a": 1, "n": null, "o": {"x": 1}}', '{"a": 2.5, "o": {"y": "s"}}', '{"b": true}'])
+    by_reader = spark.read.json(lines.select("line").rdd.map(lambda r: r[0])).schema
+    assert infer_json_schema(lines).simpleString() == by_reader.simpleString()
