@@ -9,6 +9,7 @@ instead of doubling it (``foreachBatch`` is at-least-once).
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,13 +19,47 @@ from tessera.functions.codec import utf8_text
 from tessera.functions.tokens import tokens
 from tessera.operators.ordering import with_position
 
+@contextmanager
+def _session_settings(spark: SparkSession, settings: dict[str, str]):
+    """Apply ``settings`` while a query starts; a started query keeps its own
+    copy of the session settings, so the session is restored right after."""
+    previous = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        yield
+    finally:
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
+
 def _start(df: DataFrame, checkpoint: str, sink: Callable[[DataFrame, int], None], mode: str = "append",
-           trigger: dict | None = None, name: str | None = None) -> StreamingQuery:
+           trigger: dict | None = None, name: str | None = None,
+           settings: dict[str, str] | None = None) -> StreamingQuery:
     writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(sink)
     if name:
         writer = writer.queryName(name)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
-    return writer.start()
+    with _session_settings(df.sparkSession, settings or {}):
+        return writer.start()
+
+
+def state_settings(spark: SparkSession, state_partitions: int | None = None) -> dict[str, str]:
+    """Settings for a stateful query: RocksDB state unless the session chose a
+    provider (running counts grow with the vocabulary and never expire, so
+    they must not have to fit in executor memory), and optionally the number
+    of state partitions, which is fixed by the query's first run."""
+    settings = {}
+    key = "spark.sql.streaming.stateStore.providerClass"
+    current = spark.conf.get(key, None)
+    if not current or current.endswith("HDFSBackedStateStoreProvider"):
+        settings[key] = ROCKSDB_PROVIDER
+    if state_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+    return settings
 
 
 def run_to_end(query: StreamingQuery) -> None:
@@ -50,6 +85,9 @@ def batch_folder_sink(out: str, preview_rows: int = 0, fmt: str = "parquet") ->
     return sink
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def _print_rows(rows) -> None:
     import sys
 
@@ -174,31 +212,19 @@ def draw_rows(draws: DataFrame, numbered: DataFrame, n: int, seed: int) -> DataF
     return picks.join(numbered, "row_index").drop("row_index")
 
 
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-def use_disk_backed_state(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB unless the session already chose a
-    provider: running counts grow with the vocabulary and never expire, so
-    they must not have to fit in executor memory."""
-    key = "spark.sql.streaming.stateStore.providerClass"
-    current = spark.conf.get(key, None)
-    if not current or current.endswith("HDFSBackedStateStoreProvider"):
-        spark.conf.set(key, ROCKSDB_PROVIDER)
-
-
 def start_running_word_counts(stream: DataFrame, out: str, checkpoint: str, text_col: str = "line",
-                              mode: str = "space_nonempty", trigger: dict | None = None) -> StreamingQuery:
+                              mode: str = "space_nonempty", trigger: dict | None = None,
+                              state_partitions: int | None = None) -> StreamingQuery:
     """Keep a cumulative 64-bit count per word across all batches.
 
     The counts are state of a streaming aggregation, saved in the checkpoint
-    (RocksDB-backed, see :func:`use_disk_backed_state`); each batch emits the
-    words whose counts changed to ``out/epoch=<id>``.
+    (see :func:`state_settings`); each batch emits the words whose counts
+    changed to ``out/epoch=<id>``.
     """
-    use_disk_backed_state(stream.sparkSession)
     words = stream.select(F.explode(tokens(F.col(text_col), mode)).alias("word"))
     counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
-    return _start(counts, checkpoint, batch_folder_sink(out), mode="update", trigger=trigger, name=None)
+    return _start(counts, checkpoint, batch_folder_sink(out), mode="update", trigger=trigger,
+                  settings=state_settings(stream.sparkSession, state_partitions))
 
 
 def running_counts_state(spark: SparkSession, checkpoint: str) -> DataFrame:
@@ -221,7 +247,8 @@ def lookup_counts(counts: DataFrame, requests: DataFrame, id_col: str = "request
 
 def start_lateness_by_minute(stream: DataFrame, out: str, checkpoint: str, sent_col: str = "sent_at",
                              arrived_col: str = "arrived_at", late_after_ms: int = 60_000,
-                             watermark: str = "10 minutes", trigger: dict | None = None) -> StreamingQuery:
+                             watermark: str = "10 minutes", trigger: dict | None = None,
+                             state_partitions: int | None = None) -> StreamingQuery:
     """Per arrival minute: ``lines`` and ``late_lines`` (sent more than
     ``late_after_ms`` before they arrived), as an event-time window on the
     arrival time.
@@ -237,7 +264,8 @@ def start_lateness_by_minute(stream: DataFrame, out: str, checkpoint: str, sent_
         .agg(F.count(F.lit(1)).alias("lines"), F.count_if(late).alias("late_lines"))
         .select(F.unix_millis(F.col("window.start")).alias("minute_start_ms"), "lines", "late_lines")
     )
-    return _start(per_minute, checkpoint, batch_folder_sink(out), mode="update", trigger=trigger)
+    return _start(per_minute, checkpoint, batch_folder_sink(out), mode="update", trigger=trigger,
+                  settings=state_settings(stream.sparkSession, state_partitions))
 
 
 def latest_minute_counts(spark: SparkSession, out: str) -> DataFrame:
@@ -256,7 +284,8 @@ def topic_records_as_text(records: DataFrame) -> DataFrame:
     )
 
 
-def start_topic_copy(records: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def start_topic_copy(records: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
+                     state_partitions: int | None = None) -> StreamingQuery:
     """Consume topic records as text; each record is kept once per (topic,
     partition, offset) even when the log delivers it twice.
 
@@ -266,15 +295,17 @@ def start_topic_copy(records: DataFrame, out: str, checkpoint: str, trigger: dic
         records.withWatermark("timestamp", "1 day")
         .dropDuplicatesWithinWatermark(["topic", "partition", "offset"])
     )
-    return _start(topic_records_as_text(deduped), checkpoint, batch_folder_sink(out), trigger=trigger)
+    return _start(topic_records_as_text(deduped), checkpoint, batch_folder_sink(out), trigger=trigger,
+                  settings=state_settings(records.sparkSession, state_partitions))
 
 
-def start_topic_word_counts(records: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def start_topic_word_counts(records: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
+                            state_partitions: int | None = None) -> StreamingQuery:
     """Running word counts over the values of topic records, each record
     (topic, partition, offset) counted once."""
     deduped = records.withWatermark("timestamp", "1 day").dropDuplicatesWithinWatermark(["topic", "partition", "offset"])
     text = deduped.select(utf8_text(F.col("value")).alias("line")).where(F.col("line").isNotNull())
-    return start_running_word_counts(text, out, checkpoint, trigger=trigger)
+    return start_running_word_counts(text, out, checkpoint, trigger=trigger, state_partitions=state_partitions)
 
 
 def publish_records(lines: DataFrame, topic: str, sink: str = "kafka", path: str | None = None, **options: str) -> None:
