@@ -19,6 +19,7 @@ from tessera.functions.codec import utf8_text
 from tessera.functions.tokens import tokens
 from tessera.operators.ordering import with_position
 
+
 @contextmanager
 def _session_settings(spark: SparkSession, settings: dict[str, str]):
     """Apply ``settings`` while a query starts; a started query keeps its own
@@ -36,9 +37,11 @@ def _session_settings(spark: SparkSession, settings: dict[str, str]):
                 spark.conf.set(k, v)
 
 
-def _start(df: DataFrame, checkpoint: str, sink: Callable[[DataFrame, int], None], mode: str = "append",
-           trigger: dict | None = None, name: str | None = None,
-           settings: dict[str, str] | None = None) -> StreamingQuery:
+def start_query(df: DataFrame, checkpoint: str, sink: Callable[[DataFrame, int], None], mode: str = "append",
+                trigger: dict | None = None, name: str | None = None,
+                settings: dict[str, str] | None = None) -> StreamingQuery:
+    """Start ``df`` as a checkpointed query whose micro-batches go to ``sink``;
+    by default it processes what is available now and stops."""
     writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(sink)
     if name:
         writer = writer.queryName(name)
@@ -152,7 +155,7 @@ def start_batch_word_counts(stream: DataFrame, out: str, checkpoint: str, batch_
             # The first counts are read back from the written batch, not recomputed.
             batch.sparkSession.read.parquet(target).show(preview_rows, truncate=False)
 
-    return _start(stream, checkpoint, sink, trigger=trigger)
+    return start_query(stream, checkpoint, sink, trigger=trigger)
 
 
 def start_partition_text_sink(stream: DataFrame, out: str, checkpoint: str, batch_col: str = "batch_id",
@@ -167,7 +170,7 @@ def start_partition_text_sink(stream: DataFrame, out: str, checkpoint: str, batc
         )
         lines.write.mode("overwrite").parquet(f"{out}/epoch={epoch_id}")
 
-    return _start(stream, checkpoint, sink, trigger=trigger)
+    return start_query(stream, checkpoint, sink, trigger=trigger)
 
 
 def start_preview(stream: DataFrame, out: str, checkpoint: str, batch_col: str = "batch_id", rows: int = 10,
@@ -185,7 +188,7 @@ def start_preview(stream: DataFrame, out: str, checkpoint: str, batch_col: str =
         # Printed by the executors, so no batch passes through the driver.
         batch.sparkSession.read.parquet(target).foreachPartition(_print_rows)
 
-    return _start(stream, checkpoint, sink, trigger=trigger)
+    return start_query(stream, checkpoint, sink, trigger=trigger)
 
 
 def number_rows(table: DataFrame, order_col: str) -> DataFrame:
@@ -223,8 +226,8 @@ def start_running_word_counts(stream: DataFrame, out: str, checkpoint: str, text
     """
     words = stream.select(F.explode(tokens(F.col(text_col), mode)).alias("word"))
     counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
-    return _start(counts, checkpoint, batch_folder_sink(out), mode="update", trigger=trigger,
-                  settings=state_settings(stream.sparkSession, state_partitions))
+    return start_query(counts, checkpoint, batch_folder_sink(out), mode="update", trigger=trigger,
+                       settings=state_settings(stream.sparkSession, state_partitions))
 
 
 def running_counts_state(spark: SparkSession, checkpoint: str) -> DataFrame:
@@ -264,8 +267,8 @@ def start_lateness_by_minute(stream: DataFrame, out: str, checkpoint: str, sent_
         .agg(F.count(F.lit(1)).alias("lines"), F.count_if(late).alias("late_lines"))
         .select(F.unix_millis(F.col("window.start")).alias("minute_start_ms"), "lines", "late_lines")
     )
-    return _start(per_minute, checkpoint, batch_folder_sink(out), mode="update", trigger=trigger,
-                  settings=state_settings(stream.sparkSession, state_partitions))
+    return start_query(per_minute, checkpoint, batch_folder_sink(out), mode="update", trigger=trigger,
+                       settings=state_settings(stream.sparkSession, state_partitions))
 
 
 def latest_minute_counts(spark: SparkSession, out: str) -> DataFrame:
@@ -295,8 +298,8 @@ def start_topic_copy(records: DataFrame, out: str, checkpoint: str, trigger: dic
         records.withWatermark("timestamp", "1 day")
         .dropDuplicatesWithinWatermark(["topic", "partition", "offset"])
     )
-    return _start(topic_records_as_text(deduped), checkpoint, batch_folder_sink(out), trigger=trigger,
-                  settings=state_settings(records.sparkSession, state_partitions))
+    return start_query(topic_records_as_text(deduped), checkpoint, batch_folder_sink(out), trigger=trigger,
+                       settings=state_settings(records.sparkSession, state_partitions))
 
 
 def start_topic_word_counts(records: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
@@ -354,4 +357,4 @@ def start_stream_import(stream: DataFrame, table: str, families: list[str], reje
         ingest.bad_lines(annotated).write.mode("overwrite").parquet(f"{rejects}/epoch={epoch_id}")
         cellops.apply_changes(spark, table, puts=ingest.to_cells(annotated, opts), order_col=None)
 
-    return _start(stream, checkpoint, sink, trigger=trigger)
+    return start_query(stream, checkpoint, sink, trigger=trigger)

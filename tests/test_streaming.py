@@ -62,7 +62,7 @@ def test_text_source_reads_each_file_once(spark, scratch_dir):
         with open(os.path.join(folder, f"f{i}.txt"), "w", encoding="utf-8", newline="") as fh:
             fh.write(body)
         stream = sources.text_lines_stream(spark, folder)
-        jobs.run_to_end(jobs._start(stream, ck, jobs.batch_folder_sink(out)))
+        jobs.run_to_end(jobs.start_query(stream, ck, jobs.batch_folder_sink(out)))
     assert sorted(r.line for r in spark.read.parquet(out).collect()) == ["", "w", "x", "y", "z"]
 
 
@@ -88,7 +88,7 @@ def test_sampling_is_uniform_and_repeatable(spark, scratch_dir):
     for run in ("one", "two"):
         out, ck = os.path.join(scratch_dir, run), os.path.join(scratch_dir, "ck-" + run)
         sampled = jobs.add_suffix(jobs.draw_rows(sources.rate_draws(spark, draws), numbered, n, 7))
-        jobs.run_to_end(jobs._start(sampled, ck, jobs.batch_folder_sink(out)))
+        jobs.run_to_end(jobs.start_query(sampled, ck, jobs.batch_folder_sink(out)))
         results.append(sorted((r.draw_no, r.excl_sentence) for r in spark.read.parquet(out).collect()))
     assert results[0] == results[1] and len(results[0]) == draws
     hist = Counter(s for _, s in results[0])
