@@ -20,6 +20,8 @@ def build_session(app_name: str = "tessera", master: str | None = None, **conf:
 
     Adaptive execution stays on so that shuffle partitions are coalesced and
     skewed joins are split at run time; times are UTC unless overridden.
+    Extra settings are passed by name, e.g.
+    ``build_session(**{"spark.sql.shuffle.partitions": "2000"})``.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -32,7 +34,7 @@ def build_session(app_name: str = "tessera", master: str | None = None, **conf:
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
-    defaults.update({k.replace("__", "."): v for k, v in conf.items()})
+    defaults.update(conf)
     for key, value in defaults.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
