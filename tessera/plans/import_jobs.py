@@ -173,6 +173,22 @@ def resent_import_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def import_amounts_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per channel (field 2, lower case, trailing spaces removed): ``records``
+    with a readable amount (field 3 as a decimal with two places) and their
+    ``amount_total``.  Records lacking those fields or with an unreadable
+    amount are left out.  The few channels are summed inside each task before
+    the shuffle."""
+    arr = fields.split_dropping_trailing(F.col("line"), "\t")
+    parsed = _lines(spark, data_dir).select(
+        F.lower(F.rtrim(F.get(arr, 2))).alias("channel"),
+        F.get(arr, 3).try_cast("decimal(18,2)").alias("amount"),
+    ).where(F.col("channel").isNotNull() & F.col("amount").isNotNull())
+    return parsed.groupBy("channel").agg(
+        F.count(F.lit(1)).alias("records"), F.sum("amount").cast("decimal(28,2)").alias("amount_total")
+    )
+
+
 # ---- DuckDB SQL stating each result (tables registered as views under their names) ----
 
 # Fields split at each TAB with trailing empty fields dropped.
@@ -296,3 +312,9 @@ SELECT i.file_path, i.line_offset, f.first_file_path, f.first_line_offset
 FROM import_lines i JOIN firsts f ON i.line = f.line
 WHERE i.file_path <> f.first_file_path OR i.line_offset <> f.first_line_offset
 """
+
+IMPORT_AMOUNTS_BY_CHANNEL_SQL = (
+    "SELECT channel, count(*)::BIGINT AS records, sum(amount)::DECIMAL(28,2) AS amount_total FROM ("
+    "SELECT lower(rtrim(f[3], ' ')) AS channel, TRY_CAST(f[4] AS DECIMAL(18,2)) AS amount FROM (" + _FIELDS_SQL + ")) "
+    "WHERE channel IS NOT NULL AND amount IS NOT NULL GROUP BY channel"
+)

@@ -44,6 +44,7 @@ CASES = [
     (import_jobs.import_counters, import_jobs.IMPORT_COUNTERS_SQL),
     (import_jobs.late_import_records, import_jobs.LATE_IMPORT_RECORDS_SQL),
     (import_jobs.resent_import_lines, import_jobs.RESENT_IMPORT_LINES_SQL),
+    (import_jobs.import_amounts_by_channel, import_jobs.IMPORT_AMOUNTS_BY_CHANNEL_SQL),
     (import_jobs.obfuscate_payload, import_jobs.OBFUSCATE_PAYLOAD_SQL),
     (import_jobs.mask_digits, import_jobs.MASK_DIGITS_SQL),
     (import_jobs.unmask_digits, import_jobs.UNMASK_DIGITS_SQL),
