@@ -51,18 +51,26 @@ def table_files_stream(spark: SparkSession, folder: str, schema: T.StructType |
     return reader.load(folder)
 
 
-def number_feed(table: DataFrame, order_col: str, rows_per_batch: int) -> DataFrame:
-    """``table`` numbered in ``order_col`` order with ``batch_no`` = rank // rows_per_batch.
-
-    The numbering is a distributed sort (see :func:`with_position`), so
-    feeding a table of any size never ranks it in one task.
+def number_feed(table: DataFrame, order_col: str, rows_per_batch: int, cycles: int = 1) -> DataFrame:
+    """``table`` numbered in ``order_col`` order into batches of
+    ``rows_per_batch`` rows: ``batch_no`` = rank // rows_per_batch.
+
+    With ``cycles`` above 1 the table is fed that many times in a row (a
+    ``cycle`` column is added); a batch never spans two cycles, so the last
+    batch of a cycle may be short.  The numbering is a distributed sort (see
+    :func:`with_position`), so feeding a table of any size never ranks it in
+    one task.
     """
-    if rows_per_batch < 1:
-        raise ValueError("rows_per_batch must be at least 1")
+    if rows_per_batch < 1 or cycles < 1:
+        raise ValueError("rows_per_batch and cycles must be at least 1")
     ranked = with_position(table, [F.col(order_col).asc()], "_rank")
-    return ranked.withColumn("batch_no", F.floor((F.col("_rank") - 1) / F.lit(rows_per_batch)).cast("bigint")).drop(
-        "_rank"
-    )
+    in_cycle = F.floor((F.col("_rank") - 1) / F.lit(rows_per_batch)).cast("bigint")
+    if cycles == 1:
+        return ranked.withColumn("batch_no", in_cycle).drop("_rank")
+    rows = ranked.count()
+    per_cycle = -(-rows // rows_per_batch)
+    repeated = ranked.withColumn("cycle", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(cycles - 1).cast("bigint"))))
+    return repeated.withColumn("batch_no", F.col("cycle") * F.lit(per_cycle) + in_cycle).drop("_rank")
 
 
 def stage_feed(feed: DataFrame, folder: str, batch_col: str, chunks: int, files_per_chunk: int = 1) -> None:

@@ -28,6 +28,14 @@ def test_fixed_batches_number_rows_in_threes(spark):
     assert [r.batch_no for r in rows] == [0, 0, 0, 1, 1, 1, 2, 2]
 
 
+def test_cycles_never_share_a_batch(spark):
+    table = spark.createDataFrame(list(enumerate(SENTENCES)), "seq long, line string")
+    rows = sources.number_feed(table, "seq", 3, cycles=2).orderBy("batch_no", "seq").collect()
+    assert [(r.cycle, r.batch_no, r.seq) for r in rows] == [
+        (0, 0, 0), (0, 0, 1), (0, 0, 2), (0, 1, 3), (1, 2, 0), (1, 2, 1), (1, 2, 2), (1, 3, 3)
+    ]
+
+
 def test_running_counts_survive_a_restart(spark, scratch_dir):
     feed = _feed(spark, SENTENCES * 2)
     folder, out, ck = (os.path.join(scratch_dir, p) for p in ("in", "out", "ck"))
