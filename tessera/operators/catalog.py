@@ -31,9 +31,12 @@ def create_table(spark: SparkSession, table: str, columns_ddl: str) -> bool:
     return True
 
 
-def list_tables(spark: SparkSession) -> DataFrame:
-    """``namespace, tableName, isTemporary`` for the current database."""
-    return spark.sql("SHOW TABLES")
+def list_tables(spark: SparkSession, pattern: str | None = None) -> DataFrame:
+    """``namespace, tableName, isTemporary`` for the current database, only
+    the names matching ``pattern`` (``*`` and ``|`` wildcards) when given."""
+    if pattern is None:
+        return spark.sql("SHOW TABLES")
+    return spark.sql("SHOW TABLES LIKE '" + pattern.replace("'", "") + "'")
 
 
 def describe_table(spark: SparkSession, table: str) -> DataFrame:

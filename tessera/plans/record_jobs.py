@@ -125,7 +125,7 @@ def catalog_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recreate ``kv``, list and describe it, load ``kv_pairs`` and count its rows."""
     catalog.drop_table(spark, KV_TABLE)
     catalog.create_table(spark, KV_TABLE, KV_COLUMNS)
-    listed = [r.tableName for r in catalog.list_tables(spark).collect()]
+    listed = [r.tableName for r in catalog.list_tables(spark, KV_TABLE).collect()]
     if KV_TABLE not in listed:
         raise RuntimeError("table kv is not listed after creation")
     described = [(r.col_name, r.data_type) for r in catalog.describe_table(spark, KV_TABLE).collect()]
