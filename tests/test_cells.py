@@ -127,3 +127,29 @@ def test_changes_rewrite_only_touched_buckets(spark):
     assert spark.table(table).where(f"bucket = {target}").count() == 0
     assert cellops.read_cells(spark, table).count() == 40 - len(doomed)
     cellops.drop_cell_table(spark, table)
+
+
+def test_reapplying_a_change_leaves_the_table_as_it_was(spark):
+    table = "cells_idempotent_case"
+    cellops.drop_cell_table(spark, table)
+    cellops.create_cell_table(spark, table, ["cf"], buckets=4)
+    rows = [(f"k{i % 7}".encode(), "cf", f"q{i % 3}".encode(), i % 5, f"v{i}".encode(), i % 2) for i in range(60)]
+    keys = spark.createDataFrame([(bytearray(b"k3"),), (bytearray(b"k5"),)], "row_key binary")
+
+    def state():
+        return sorted((bytes(r.row_key), bytes(r.qualifier), r.ts, bytes(r.value))
+                      for r in cellops.read_cells(spark, table).collect())
+
+    cellops.apply_changes(spark, table, puts=_puts(spark, rows), deletes=keys)
+    first = state()
+    cellops.apply_changes(spark, table, puts=_puts(spark, rows), deletes=keys)
+    assert state() == first
+    expected = {}
+    for r, _f, q, ts, v, b in rows:
+        if r in (b"k3", b"k5"):
+            continue
+        best = expected.get((r, q))
+        if best is None or (ts, b, v) > best:
+            expected[(r, q)] = (ts, b, v)
+    assert first == sorted((r, q, ts, v) for (r, q), (ts, _b, v) in expected.items())
+    cellops.drop_cell_table(spark, table)
