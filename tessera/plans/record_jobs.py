@@ -100,15 +100,15 @@ def people_nested_city(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsed.select(F.format_string("Name: %s, City: %s", "name", F.col("address.city")).alias("text"))
 
 
-def _type_name(dt: T.DataType) -> str:
-    return dt.simpleString()
-
-
 def table_describe(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``col_name, data_type`` of the schema inferred from the JSON people."""
-    schema = infer_json_schema(_json_lines(spark, data_dir))
-    rows = [(f.name, _type_name(f.dataType)) for f in schema.fields]
-    return spark.createDataFrame(rows, "col_name string, data_type string")
+    """``col_name, data_type`` of the JSON people read with an inferred schema,
+    as ``DESCRIBE`` reports them for a view over the records."""
+    lines = _json_lines(spark, data_dir)
+    schema = infer_json_schema(lines)
+    corrupt = "_corrupt_record" if "_corrupt_record" in schema.fieldNames() else None
+    records = parse_json(lines, schema, corrupt_col=corrupt)
+    records.createOrReplaceTempView("people_records")
+    return spark.sql("DESCRIBE people_records").select("col_name", "data_type")
 
 
 # ---- catalog table kv(key int, value string) over kv_pairs -----------------

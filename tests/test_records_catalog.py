@@ -112,3 +112,12 @@ def test_inference_with_mixed_and_null_values(spark):
     lines = _lines(spark, ['{"a": 1, "n": null, "o": {"x": 1}}', '{"a": 2.5, "o": {"y": "s"}}', '{"b": true}'])
     by_reader = spark.read.json(lines.select("line").rdd.map(lambda r: r[0])).schema
     assert infer_json_schema(lines).simpleString() == by_reader.simpleString()
+
+
+def test_table_describe_lists_the_inferred_columns(spark, sf001):
+    import os
+
+    lines = spark.read.parquet(os.path.join(sf001, "people_json.parquet"))
+    by_reader = spark.read.json(lines.select("line").rdd.map(lambda r: r[0])).schema
+    got = {(r.col_name, r.data_type) for r in record_jobs.table_describe(spark, sf001).collect()}
+    assert got == {(f.name, f.dataType.simpleString()) for f in by_reader.fields}
