@@ -115,3 +115,11 @@ def test_a_dominant_file_is_written_by_several_tasks(spark, scratch_dir):
     with open(os.path.join(scratch_dir, "hot.txt"), encoding="utf-8") as fh:
         assert fh.read() == "".join(f"line {i}\n" for i in range(5000))
     assert not [p for p in os.listdir(scratch_dir) if p.startswith(".chunks")]
+
+
+def test_date_range_over_text_folders(spark, scratch_dir):
+    rows = [(f"/landing/dt=2016-12-{d:02d}/part.tsv", 0, f"day {d}") for d in (9, 10, 15, 20, 21)]
+    write_line_files(spark.createDataFrame(rows, LINES_SCHEMA), scratch_dir)
+    root = os.path.join(scratch_dir, "landing")
+    got = read_date_range(spark, root, "2016-12-10", "2016-12-20", fmt="text")
+    assert sorted(r.value for r in got.collect()) == ["day 10", "day 15", "day 20"]
