@@ -127,3 +127,17 @@ def test_topic_records_are_decoded_and_deduplicated(spark, scratch_dir):
     assert [g[:3] for g in got] == [("connect-test", 1, 0), ("test", 0, 0), ("test", 0, 1)]
     assert got[0][3] == "k" and got[0][4].endswith("a") and "�" in got[0][4]
     assert got[2][4] is None
+
+
+def test_rebalance_by_key_keeps_a_key_in_one_partition(spark):
+    rows = [(f"feed_{i % 3}", i, f"line {i}") for i in range(300)]
+    df = spark.createDataFrame(rows, "stream_id string, seq long, line string")
+    by_key = jobs.rebalance(df, 8, "stream_id").withColumn("pid", F.spark_partition_id())
+    assert by_key.rdd.getNumPartitions() == 8
+    spread = {r.stream_id: r.n for r in by_key.groupBy("stream_id").agg(F.countDistinct("pid").alias("n")).collect()}
+    assert spread == {"feed_0": 1, "feed_1": 1, "feed_2": 1}
+    even = jobs.rebalance(df, 8).withColumn("pid", F.spark_partition_id())
+    sizes = [r["count"] for r in even.groupBy("pid").count().collect()]
+    # Round robin from each input partition: sizes differ by at most one row per input partition.
+    assert len(sizes) == 8 and max(sizes) - min(sizes) <= df.rdd.getNumPartitions()
+    assert sorted(tuple(r) for r in even.drop("pid").collect()) == sorted(rows)
