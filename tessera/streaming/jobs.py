@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tessera.functions.codec import utf8_text
 from tessera.functions.tokens import tokens
 from tessera.operators.ordering import with_position
+from tessera.operators.text import batch_word_counts
 
 
 @contextmanager
@@ -136,8 +137,7 @@ def rebalance(stream: DataFrame, partitions: int, key: str | None = None) -> Dat
 
 def batch_counts(batch: DataFrame, batch_col: str, text_col: str = "line", mode: str = "space") -> DataFrame:
     """Word counts inside one micro-batch, grouped by the batch column."""
-    words = batch.select(F.col(batch_col), F.explode(tokens(F.col(text_col), mode)).alias("word"))
-    return words.groupBy(batch_col, "word").agg(F.count(F.lit(1)).alias("count"))
+    return batch_word_counts(batch, batch_col, text_col, mode)
 
 
 def start_batch_word_counts(stream: DataFrame, out: str, checkpoint: str, batch_col: str = "batch_id",
