@@ -17,9 +17,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-TEXT_BYTES = 16 << 20  # texts encoded together: enough that most words repeat
-MOST_CACHED = 1_000_000
-LONGEST_CACHED = 32
+TEXT_BYTES = 8 << 20  # texts encoded together: enough that most words repeat
+MOST_KNOWN_BYTES = 24 << 20
 PUNCTUATION = ".,!?;:*#%$&|"
 _SAFE_CUT = re.compile(r"(?<=\S)(?= )|(?= \S)")
 
@@ -29,75 +28,85 @@ def pack(ids: list[int]) -> bytes:
 
 
 class WordEncoder:
-    """Encodes texts by their words.
+    """Encodes texts by their words and remembers the words.
 
     ``encode_pre_tokens`` gets strings that are one pre-token each,
-    ``encode_any`` any strings; both return the ids of each, packed as 32-bit integers.
+    ``encode_any`` any strings; both return the ids of each, packed as 32-bit
+    integers.  Known words lie in Arrow and numpy arrays, some 40 bytes each, and
+    are forgotten when they exceed ``MOST_KNOWN_BYTES``.
     """
 
     def __init__(self, encode_pre_tokens: Callable[[list[str]], list[bytes]], encode_any: Callable[[list[str]], list[bytes]]):
         self.encode_pre_tokens = encode_pre_tokens
         self.encode_any = encode_any
-        self.known: dict[str, bytes] = {}  # ids of words that follow a space, by the word without it
-
-    def _after_space(self, words: list[str]) -> list[bytes]:
-        """Ids of each word with a space before it."""
-        known = self.known
-        if len(known) > MOST_CACHED:
-            known.clear()
-        new = [w for w in words if w not in known]
+        self._forget()
+
+    def _forget(self) -> None:
+        self.words = pa.array([], pa.string())  # words that follow a space, without it
+        self.ids, self.sizes = np.zeros(0, dtype="<u4"), np.zeros(0, dtype=np.int64)
+        self.opens = self.closes = np.zeros(0, dtype=bool)  # whether a word begins or ends with white space or is empty
+
+    def _learn(self, new: list[str]) -> None:
+        """Encode words with a space before them and append them to the known ones."""
         # Letters and the punctuation behind them are pre-tokens of their own.
-        cores = {w: w.rstrip(PUNCTUATION) for w in new}
-        letters = [c for c in {*cores.values()} if c not in known and c.isalpha()]
-        known.update(zip(letters, self.encode_pre_tokens([" " + c for c in letters])))
-        tails = list({w[len(c) :] for w, c in cores.items()})
+        cores = [w.rstrip(PUNCTUATION) for w in new]
+        letters = list({c for c in cores if c.isalpha()})
+        at = pc.fill_null(pc.index_in(pa.array(letters, pa.string()), self.words), -1).to_numpy().tolist()
+        starts = np.cumsum(self.sizes) - self.sizes
+        found = {c: self.ids[starts[i] : starts[i] + self.sizes[i]].tobytes() for c, i in zip(letters, at) if i >= 0}
+        missing = [c for c, i in zip(letters, at) if i < 0]
+        found.update(zip(missing, self.encode_pre_tokens([" " + c for c in missing])))
+        tails = list({w[len(c) :] for w, c in zip(new, cores)})
         tail_ids = dict(zip(tails, self.encode_any(tails)))
-        found, others = {}, []
-        for w, c in cores.items():
-            if c.isalpha():
-                found[w] = known[c] + tail_ids[w[len(c) :]]
-            else:
-                others.append(w)
-        found.update(zip(others, self.encode_any([" " + w for w in others])))
-        ids = [known[w] if w in known else found[w] for w in words]
-        known.update((w, i) for w, i in found.items() if len(w) <= LONGEST_CACHED)
-        return ids
+        others = [w for w, c in zip(new, cores) if c not in found]
+        whole = dict(zip(others, self.encode_any([" " + w for w in others])))
+        packed = [found[c] + tail_ids[w[len(c) :]] if c in found else whole[w] for w, c in zip(new, cores)]
+        # Bare words that have only been seen with punctuation are worth knowing too.
+        extra = list(set(missing).difference(new))
+        new, packed = new + extra, packed + [found[c] for c in extra]
+        self.words = pa.concat_arrays([self.words, pa.array(new, pa.string())])
+        self.ids = np.concatenate([self.ids, np.frombuffer(b"".join(packed), dtype="<u4")])
+        self.sizes = np.concatenate([self.sizes, np.fromiter(map(len, packed), np.int64, len(packed)) // 4])
+        self.opens = np.concatenate([self.opens, np.array([not w or w[0].isspace() for w in new], dtype=bool)])
+        self.closes = np.concatenate([self.closes, np.array([not w or w[-1].isspace() for w in new], dtype=bool)])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts one after another, and how many each text has; null counts as empty."""
-        n = len(texts)
-        if not n:
+        if not len(texts):
             return np.zeros(0, dtype="<u4"), np.zeros(0, dtype=np.int64)
         split = pc.split_pattern(pc.fill_null(texts, ""), " ")
-        starts = split.offsets.to_numpy().astype(np.int64)
+        bounds = split.offsets.to_numpy().astype(np.int64)
+        starts, ends = bounds[:-1] - bounds[0], bounds[1:] - bounds[0]
         coded = split.flatten().dictionary_encode()
-        codes, words = coded.indices.to_numpy().astype(np.int64), coded.dictionary.to_pylist()
-        starts, ends = starts[:-1] - starts[0], starts[1:] - starts[0]
-        table = self._after_space(words)
+        if self.words.nbytes > MOST_KNOWN_BYTES:
+            self._forget()
+        place = pc.index_in(coded.dictionary, self.words)
+        if place.null_count:
+            known = len(self.words)
+            self._learn(coded.dictionary.filter(place.is_null()).to_pylist())
+            place = pc.fill_null(place, -1).to_numpy().astype(np.int64)
+            place[place < 0] = known + np.arange(np.count_nonzero(place < 0))
+        codes = np.asarray(place, dtype=np.int64)[coded.indices.to_numpy()]
 
         # A space between white space, or between white space and the end, begins no pre-token.
-        opens = np.array([not w or w[0].isspace() for w in words])
-        closes = np.array([not w or w[-1].isspace() for w in words])
-        unsafe = np.flatnonzero(closes[codes[:-1]] & opens[codes[1:]])
-        odd = np.unique(np.searchsorted(ends, unsafe, side="right"))
-        odd = odd[np.isin(odd, np.searchsorted(ends, unsafe + 1, side="right"))]
+        unsafe = np.flatnonzero(self.closes[codes[:-1]] & self.opens[codes[1:]])
+        odd = np.searchsorted(ends, unsafe, side="right")
+        odd = np.unique(odd[odd == np.searchsorted(ends, unsafe + 1, side="right")])
 
         # First words have no space before them; odd texts are one entry each, with nothing for their words.
-        first = [words[c] for c in codes[starts]]
-        alone = list(dict.fromkeys(first))
-        place = {w: len(table) + i for i, w in enumerate(alone)}
-        table += self.encode_any(alone)
-        codes[starts] = [place[w] for w in first]
+        first = self.words.take(pa.array(codes[starts])).dictionary_encode()
+        added = self.encode_any(first.dictionary.to_pylist())
+        codes[starts] = len(self.words) + first.indices.to_numpy()
         for i in odd.tolist():
-            codes[starts[i] : ends[i]] = len(table)
-            codes[starts[i]] = len(table) + 1
-            table += [b"", b"".join(self.encode_any(_SAFE_CUT.split(texts[i].as_py())))]
+            codes[starts[i] : ends[i]] = len(self.words) + len(added)
+            codes[starts[i]] += 1
+            added += [b"", b"".join(self.encode_any(_SAFE_CUT.split(texts[i].as_py())))]
 
-        sizes = np.fromiter(map(len, table), np.int64, len(table)) // 4
-        ids = np.frombuffer(b"".join(table), dtype="<u4")
+        sizes = np.concatenate([self.sizes, np.fromiter(map(len, added), np.int64, len(added)) // 4])
+        ids = np.concatenate([self.ids, np.frombuffer(b"".join(added), dtype="<u4")])
         counts = sizes[codes]
         stops = np.cumsum(counts)
-        # The place in the table of each id: where its word's ids begin, and how far it is into them.
+        # The place of each id: where its word's ids begin, and how far it is into them.
         source = np.repeat((np.cumsum(sizes) - sizes)[codes] - stops + counts, counts)
         source += np.arange(len(source))
         total = np.concatenate([[0], stops])
