@@ -123,8 +123,8 @@ def train(
     id_column: str = "doc_id",
     text: str = "text",
     label: str = "toxic",
-    most_toxic: int = 6_000,
-    most_clean: int = 12_000,
+    most_toxic: int = 4_000,
+    most_clean: int = 8_000,
     most_voters: int = 256,
     most_features: int = 4_096,
 ) -> ToxicityModel:
@@ -145,12 +145,16 @@ def train(
     lists = found.column("features").combine_chunks()
     coded = pc.list_flatten(lists).dictionary_encode()
     names = coded.dictionary.to_pylist()
-    cols = coded.indices.to_numpy(zero_copy_only=False).astype(np.int64)
-    rows = np.repeat(np.arange(len(target)), pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False))
+    cols = coded.indices.to_numpy(zero_copy_only=False)
+    sizes = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
+    rows = np.repeat(np.arange(len(target), dtype=np.int32), sizes)
+    del found, lists, coded
 
     # How far the share of toxic documents with a feature stands out from that of clean ones.
     n1, n0, m = target.sum(), (1 - target).sum(), len(names)
     k1, k0 = np.bincount(cols, target[rows], m), np.bincount(cols, 1 - target[rows], m)
+    common = (k1 + k0 >= 3)[cols]
+    rows, cols = rows[common], cols[common]
     pooled = (k1 + k0 + 1) / (n1 + n0 + 2)
     stands_out = ((k1 + 0.5) / (n1 + 1) - (k0 + 0.5) / (n0 + 1)) / np.sqrt(pooled * (1 - pooled) * (1 / n1 + 1 / n0))
     fixed = np.array([not x.endswith("*") for x in names])
