@@ -32,15 +32,18 @@ def _quote(sep: str) -> str:
 
 
 def split_dropping_trailing(c: Column, sep: str, regex: bool = False) -> Column:
-    """Array of fields of ``c`` split at ``sep`` with trailing empty fields dropped."""
-    pat = _pattern(sep, regex)
-    stripped = F.regexp_replace(c, F.lit(f"(?:{pat})+\\z"), F.lit(""))
-    return (
-        F.when(c.isNull(), F.lit(None))
-        .when(c == "", F.array(F.lit("")))
-        .when(stripped == "", F.array().cast("array<string>"))
-        .otherwise(F.split(stripped, pat, -1))
-    )
+    """Array of fields of ``c`` split at ``sep`` with trailing empty fields dropped.
+
+    The time is linear in the length of ``c``, however many separators it holds.
+    """
+    if len(sep) == 1 and not regex:
+        stripped = F.rtrim(c, F.lit(sep))
+        fields = F.when(stripped == "", F.array().cast("array<string>")).otherwise(F.split(stripped, _pattern(sep, regex), -1))
+    else:
+        every = F.split(c, _pattern(sep, regex), -1)
+        last = F.array_max(F.transform(every, lambda x, i: F.when(x != "", i + 1).otherwise(0)))
+        fields = F.slice(every, 1, last)
+    return F.when(c.isNull(), F.lit(None)).when(c == "", F.array(F.lit(""))).otherwise(fields)
 
 
 def field(fields: Column, index: int) -> Column:
