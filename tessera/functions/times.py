@@ -3,7 +3,7 @@
 Parsing is strict: the whole value must match the pattern with padded fields
 and a real calendar date.  The time zone is explicit and does not depend on the
 session: the zone id is appended to the value and read by the ``VV`` pattern
-letter, and formatting converts to the zone's wall clock before printing.
+letter, and formatting names the zone to the writer.
 """
 
 from __future__ import annotations
@@ -12,6 +12,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# Timestamps count microseconds in 64 bits.
+MOST_MILLIS = (1 << 63) // 1000 - 1
+
+
 def parse_instant(c: Column, fmt: str, tz: str = "UTC") -> Column:
     """Timestamp of ``c`` read strictly with ``fmt`` in zone ``tz``; null if it doesn't read."""
     return F.try_to_timestamp(F.concat(c, F.lit(" " + tz)), F.lit(fmt + " VV"))
@@ -19,8 +23,9 @@ def parse_instant(c: Column, fmt: str, tz: str = "UTC") -> Column:
 
 def format_instant(ts: Column, fmt: str, tz: str = "UTC") -> Column:
     """Text of timestamp ``ts`` as the wall clock of zone ``tz`` in ``fmt``."""
-    wall = F.convert_timezone(None, F.lit(tz), ts.cast("timestamp_ntz"))
-    return F.date_format(wall, fmt)
+    # The JSON writer takes a zone of its own; date_format would go through the session's.
+    written = F.to_json(F.struct(ts.alias("t")), {"timestampFormat": fmt, "timeZone": tz})
+    return F.get_json_object(written, "$.t")
 
 
 def time_to_millis(c: Column, fmt: str, tz: str = "UTC") -> Column:
@@ -30,10 +35,12 @@ def time_to_millis(c: Column, fmt: str, tz: str = "UTC") -> Column:
 
 def millis_to_time(c: Column, fmt: str, tz: str = "UTC") -> Column:
     """``c`` read as a decimal count of epoch milliseconds and formatted with
-    ``fmt``; a value that is not a decimal integer passes through unchanged."""
+    ``fmt``; a value that is not a decimal integer, or is beyond the range of
+    timestamps, passes through unchanged."""
     text = c.cast("string")
     is_integer = text.rlike(r"\A[+-]?[0-9]+\z")
     millis = F.when(is_integer, text.try_cast("long"))
+    millis = F.when(millis.between(-MOST_MILLIS, MOST_MILLIS), millis)
     return F.coalesce(format_instant(F.timestamp_millis(millis), fmt, tz), text)
 
 
