@@ -21,13 +21,14 @@ The set-at-a-time transforms (:func:`upsert`, :func:`delete_rows`,
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions.codec import escape_binary, utf8_text
 from tessera.operators.ordering import with_position
-from tessera.session import new_folder, own_folders, path_exists, remove_own_folder
+from tessera.session import new_folder, own_folders, remove_own_folder
 
 CELL_KEY = ["row_key", "family", "qualifier"]
 CELL_COLUMNS = ["row_key", "family", "qualifier", "ts", "value"]
@@ -43,8 +44,6 @@ CELL_SCHEMA = T.StructType(
 FAMILIES_PROPERTY = "cell.families"
 BUCKETS_PROPERTY = "cell.buckets"
 DEFAULT_BUCKETS = 32
-# Upper bound on declared families per table; they are kept in table metadata.
-MAX_FAMILIES = 10_000
 
 _CELL_DDL = "row_key BINARY, family STRING, qualifier BINARY, ts BIGINT, value BINARY, bucket INT"
 _STORED_BEFORE_PUTS = -(1 << 62)
@@ -68,15 +67,8 @@ def bucket_of(row_key: Column, buckets: int) -> Column:
 
 def declared_families_from(families: DataFrame, table: str) -> list[str]:
     """Families a catalogue DataFrame (table_name, family) declares for ``table``."""
-    rows = (
-        families.where(F.col("table_name") == table)
-        .select("family")
-        .distinct()
-        .limit(MAX_FAMILIES + 1)
-        .collect()
-    )
-    if len(rows) > MAX_FAMILIES:
-        raise ValueError(f"more than {MAX_FAMILIES} families declared for {table}")
+    # Families are part of a table's definition, like its columns, and are kept in its metadata.
+    rows = families.where(F.col("table_name") == table).select("family").distinct().collect()
     return sorted(r.family for r in rows)
 
 
@@ -143,7 +135,7 @@ def drop_cell_table(spark: SparkSession, table: str, purge: bool = True) -> bool
         if purge and location:
             for folder in own_folders(f"cells-{table}-"):
                 if location.rstrip("/").endswith(folder.rsplit("/", 1)[-1]):
-                    remove_own_folder(spark, folder)
+                    remove_own_folder(folder)
         return not table_exists(spark, table)
     except Exception:
         return False
@@ -161,9 +153,13 @@ def read_cells(spark: SparkSession, table: str) -> DataFrame:
 def _stored(spark: SparkSession, table: str) -> DataFrame:
     location = table_location(spark, table)
     schema = T.StructType(CELL_SCHEMA.fields + [T.StructField("bucket", T.IntegerType())])
-    if not path_exists(spark, location):
+    try:
+        return spark.read.schema(schema).option("basePath", location).parquet(location)
+    except AnalysisException as missing:
+        # A table that no cell was ever written to has no folder yet.
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).option("basePath", location).parquet(location)
 
 
 # ---- set-at-a-time transforms ------------------------------------------------

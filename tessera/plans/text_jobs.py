@@ -28,8 +28,9 @@ def word_count_space(spark: SparkSession, data_dir: str) -> DataFrame:
     counts.select(F.format_string("%s: %d", "word", "count").alias("value")).write.mode("errorifexists").text(folder)
     back = spark.read.option("lineSep", "\n").text(folder)
     return back.select(
-        F.regexp_extract("value", r"\A(.*): [0-9]+\z", 1).alias("word"),
-        F.regexp_extract("value", r": ([0-9]+)\z", 1).cast("long").alias("count"),
+        # A token holds no space, so the first colon before a space ends it.
+        F.substring_index("value", ": ", 1).alias("word"),
+        F.substring_index("value", ": ", -1).cast("long").alias("count"),
     )
 
 
@@ -90,10 +91,10 @@ def word_count_files(spark: SparkSession, input_dir: str, output_dir: str) -> Da
     lines = read_lines(spark, f"{input_dir.rstrip('/')}/", root=input_dir)
     counts = textops.word_counts(lines, "line", "whitespace")
     write_kv_lines(counts, "word", "count", output_dir)
-    back = spark.read.text(output_dir)
+    back = spark.read.option("lineSep", "\n").text(output_dir)
     return back.select(
-        F.regexp_extract("value", r"\A(.*)\t[0-9]+\z", 1).alias("word"),
-        F.regexp_extract("value", r"\t([0-9]+)\z", 1).cast("long").alias("count"),
+        F.substring_index("value", "\t", 1).alias("word"),
+        F.substring_index("value", "\t", -1).cast("long").alias("count"),
     )
 
 

@@ -1,4 +1,4 @@
-"""Session helpers: where jobs put their own output, and small file-system calls.
+"""Session helpers: where jobs put their own output.
 
 Every job that writes (Parquet folders, catalog tables, stream checkpoints)
 writes below one shared root: the folder the cluster names in
@@ -9,9 +9,11 @@ session without that setting gets a fresh temporary folder of its own.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -69,9 +71,7 @@ _OWN_FOLDERS: set[str] = set()
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path below the shared root that no earlier run has used."""
-    path = f"{shared_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
-    _OWN_FOLDERS.add(path)
-    return path
+    return register_own_folder(f"{shared_root(spark)}/{label}-{uuid.uuid4().hex[:12]}")
 
 
 def register_own_folder(path: str) -> str:
@@ -85,34 +85,22 @@ def own_folders(prefix: str) -> list[str]:
     return sorted(p for p in _OWN_FOLDERS if p.rsplit("/", 1)[-1].startswith(prefix))
 
 
-def _hadoop_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs, hpath
-
+def open_folder(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system that holds ``path``, and the path within it."""
+    # Object stores have one scheme here and others in Spark.
+    filesystem, inner = fs.FileSystem.from_uri(re.sub(r"^s3[an]://", "s3://", path))
+    return filesystem, inner.rstrip("/")
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when a file or folder exists at ``path`` (any Hadoop file system)."""
-    fs, hpath = _hadoop_path(spark, path)
-    return bool(fs.exists(hpath))
 
-
-def remove_own_folder(spark: SparkSession, path: str) -> bool:
+def remove_own_folder(path: str) -> bool:
     """Delete a folder this process created with :func:`new_folder`.
 
     Any other path is left alone and False is returned.
     """
     if path not in _OWN_FOLDERS:
         return False
-    fs, hpath = _hadoop_path(spark, path)
-    if fs.exists(hpath):
-        fs.delete(hpath, True)
+    filesystem, inner = open_folder(path)
+    if filesystem.get_file_info(inner).type == fs.FileType.Directory:
+        filesystem.delete_dir(inner)
     _OWN_FOLDERS.discard(path)
     return True
-
-
-def qualified(spark: SparkSession, path: str) -> str:
-    """The fully qualified URI of ``path``, as Spark reports it in file metadata."""
-    fs, hpath = _hadoop_path(spark, path)
-    return str(fs.makeQualified(hpath).toString())

@@ -26,13 +26,15 @@ TOPIC_SCHEMA = T.StructType(
 )
 
 
-def text_lines_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def text_lines_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,
+                      strip_cr: bool = False) -> DataFrame:
     """Newline-delimited UTF-8 text from files arriving in ``folder``: one
-    row per line (``line``), empty lines included, terminators removed."""
+    row per line (``line``), empty lines included, without the LF that ends it.
+    With ``strip_cr`` a CR before the LF belongs to the line end, not the line."""
     reader = spark.readStream.format("text").option("lineSep", "\n")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.load(folder).select(F.regexp_replace("value", "\r\\z", "").alias("line"))
+    return reader.load(folder).select((F.regexp_replace("value", "\r\\z", "") if strip_cr else F.col("value")).alias("line"))
 
 
 def socket_lines_stream(spark: SparkSession, host: str, port: int) -> DataFrame:
@@ -73,14 +75,14 @@ def number_feed(table: DataFrame, order_col: str, rows_per_batch: int, cycles: i
     return repeated.withColumn("batch_no", F.col("cycle") * F.lit(per_cycle) + in_cycle).drop("_rank")
 
 
-def stage_feed(feed: DataFrame, folder: str, batch_col: str, chunks: int, files_per_chunk: int = 1) -> None:
+def stage_feed(feed: DataFrame, folder: str, batch_col: str, chunks: int) -> None:
     """Write a feed as Parquet files arriving in ``batch_col`` order.
 
     The feed is cut into ``chunks`` consecutive ranges of ``batch_col``,
     written one after another, so files appear in the folder in batch order
-    (as they would from a live source) and an event-time watermark sees
-    arrivals in order.  Every file holds whole batches, so a file-stream
-    query never splits a batch between micro-batches.
+    (as they would from a live source).  Every file holds whole batches, so a
+    file-stream query never splits a batch between micro-batches; how many
+    files a range has follows its size.
     """
     quantiles = [i / chunks for i in range(1, chunks)]
     edges = feed.agg(F.percentile_approx(batch_col, quantiles, 10_000).alias("q")).first()["q"] if quantiles else []
@@ -93,7 +95,7 @@ def stage_feed(feed: DataFrame, folder: str, batch_col: str, chunks: int, files_
         if upper is not None:
             cond = cond & (F.col(batch_col) <= F.lit(upper))
         part = feed.where(cond)
-        part.repartition(files_per_chunk, batch_col).sortWithinPartitions(batch_col).write.mode("append").parquet(folder)
+        part.repartition(batch_col).sortWithinPartitions(batch_col).write.mode("append").parquet(folder)
         lower = upper
 
 

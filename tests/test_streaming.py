@@ -69,7 +69,7 @@ def test_text_source_reads_each_file_once(spark, scratch_dir):
     for i, body in enumerate(["x\n\ny\n", "z\n", "w\r\n"]):
         with open(os.path.join(folder, f"f{i}.txt"), "w", encoding="utf-8", newline="") as fh:
             fh.write(body)
-        stream = sources.text_lines_stream(spark, folder)
+        stream = sources.text_lines_stream(spark, folder, strip_cr=True)
         jobs.run_to_end(jobs.start_query(stream, ck, jobs.batch_folder_sink(out)))
     assert sorted(r.line for r in spark.read.parquet(out).collect()) == ["", "w", "x", "y", "z"]
 

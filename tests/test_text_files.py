@@ -16,7 +16,7 @@ LINES_SCHEMA = "file_path string, line_offset long, line string"
 def test_offsets_follow_bytes_and_line_ends(spark, scratch_dir):
     with open(os.path.join(scratch_dir, "f.txt"), "wb") as fh:
         fh.write(b"ab\ncde\r\n\nf")
-    rows = read_lines_with_offsets(spark, scratch_dir, root=scratch_dir).orderBy("line_offset").collect()
+    rows = read_lines_with_offsets(spark, scratch_dir, root=scratch_dir, strip_cr=True).orderBy("line_offset").collect()
     assert [(r.file_path, r.line_offset, r.line) for r in rows] == [
         ("/f.txt", 0, "ab"), ("/f.txt", 3, "cde"), ("/f.txt", 8, ""), ("/f.txt", 9, "f")
     ]
@@ -34,7 +34,10 @@ def test_offsets_across_file_splits(spark, scratch_dir):
     previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
     try:
-        got = read_lines_with_offsets(spark, scratch_dir, root=scratch_dir).collect()
+        frame = read_lines_with_offsets(spark, scratch_dir, root=scratch_dir)
+        # The splits of a later reading differ; no line may get lost by that.
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+        got = frame.collect()
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
     assert sorted((r.line_offset, r.line) for r in got) == expected
@@ -57,6 +60,26 @@ def test_write_then_read_round_trip(spark, scratch_dir):
     assert sorted(tuple(r) for r in back) == sorted(expected)
 
 
+def test_a_final_cr_belongs_to_the_line(spark, scratch_dir):
+    rows = [("/f.txt", 0, "a\r"), ("/f.txt", 3, "b")]
+    write_line_files(spark.createDataFrame(rows, LINES_SCHEMA), scratch_dir)
+    got = read_lines_with_offsets(spark, scratch_dir, root=scratch_dir).collect()
+    assert sorted(tuple(r) for r in got) == rows
+
+
+def test_written_counts_keep_unusual_line_breaks(spark, scratch_dir):
+    # Characters that some readers take for line ends, inside made-up words.
+    words = ["a\u0085b", "c\u2028d", "e\u2029f"]
+    src = os.path.join(scratch_dir, "in")
+    write_line_files(spark.createDataFrame([("/1.txt", 0, " ".join(words))], LINES_SCHEMA), src)
+    got = text_jobs.word_count_files(spark, src, os.path.join(scratch_dir, "counts")).collect()
+    assert {r.word: r["count"] for r in got} == dict.fromkeys(words, 1)
+    tables = os.path.join(scratch_dir, "tables")
+    spark.createDataFrame([("/1.txt", 0, "g\rh " + words[0])], LINES_SCHEMA).write.parquet(f"{tables}/text_lines.parquet")
+    got = text_jobs.word_count_space(spark, tables).collect()
+    assert {r.word: r["count"] for r in got} == {"g\rh": 1, words[0]: 1}
+
+
 def test_glob_scan_matches_within_segments(spark, scratch_dir):
     rows = [
         ("/corpus/news/000/doc-1.txt", 0, "a"), ("/corpus/news/000/copy-of-doc-1.txt", 0, "a"),
