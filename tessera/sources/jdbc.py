@@ -44,9 +44,9 @@ def partitioned_table(spark: SparkSession, url: str, table: str, split_column: s
         spark, url, f"select min({split_column}) as lo, max({split_column}) as hi from {table}", user, password, driver
     ).first()
     props = _props(user, password, driver)
-    if bounds is None or bounds["lo"] is None:
+    if bounds is None or bounds[0] is None:
         return spark.read.jdbc(url, table, properties=props)
-    lo, hi = int(bounds["lo"]), int(bounds["hi"])
+    lo, hi = int(bounds[0]), int(bounds[1])
     return spark.read.jdbc(
         url, table, column=split_column, lowerBound=lo, upperBound=hi + 1,
         numPartitions=max(1, partitions), properties=props,

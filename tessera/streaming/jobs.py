@@ -111,8 +111,9 @@ def print_sink(out: str, text_col: str, prefix: str = "") -> Callable[[DataFrame
             print(f"{prefix}{row[text_col]}", file=sys.stderr)
 
     def sink(batch: DataFrame, epoch_id: int) -> None:
-        batch.select(text_col).foreachPartition(emit)
-        batch.write.mode("overwrite").parquet(f"{out}/epoch={epoch_id}")
+        folder = f"{out}/epoch={epoch_id}"
+        batch.write.mode("overwrite").parquet(folder)
+        batch.sparkSession.read.schema(batch.schema).parquet(folder).select(text_col).foreachPartition(emit)
 
     return sink
 
@@ -135,6 +136,16 @@ def rebalance(stream: DataFrame, partitions: int, key: str | None = None) -> Dat
     return stream.repartition(partitions, key) if key else stream.repartition(partitions)
 
 
+def spread_evenly(stream: DataFrame, tasks: int, id_col: str) -> DataFrame:
+    """Deal records to ``tasks`` tasks by a hash of their unique ``id_col`` and add the ``task`` each went to.
+
+    The shares are even however few records arrive at a time and whatever
+    they contain; dealing in turn would begin anew with every batch.
+    """
+    task = F.pmod(F.xxhash64(id_col), F.lit(tasks)).cast("int")
+    return stream.withColumn("task", task).repartition(tasks, "task")
+
+
 def batch_counts(batch: DataFrame, batch_col: str, text_col: str = "line", mode: str = "space") -> DataFrame:
     """Word counts inside one micro-batch, grouped by the batch column."""
     return batch_word_counts(batch, batch_col, text_col, mode)
@@ -250,20 +261,18 @@ def lookup_counts(counts: DataFrame, requests: DataFrame, id_col: str = "request
 
 def start_lateness_by_minute(stream: DataFrame, out: str, checkpoint: str, sent_col: str = "sent_at",
                              arrived_col: str = "arrived_at", late_after_ms: int = 60_000,
-                             watermark: str = "10 minutes", trigger: dict | None = None,
-                             state_partitions: int | None = None) -> StreamingQuery:
+                             trigger: dict | None = None, state_partitions: int | None = None) -> StreamingQuery:
     """Per arrival minute: ``lines`` and ``late_lines`` (sent more than
     ``late_after_ms`` before they arrived), as an event-time window on the
     arrival time.
 
-    The watermark bounds the state: a minute is final, and its state dropped,
-    once arrivals ``watermark`` later have been seen.  Updated minutes are
+    Every minute stays open, at one small row of state, so lines that are read
+    out of order count however late they come.  Updated minutes are
     written after each batch; :func:`latest_minute_counts` reads the result.
     """
     late = (F.unix_millis(F.col(arrived_col)) - F.unix_millis(F.col(sent_col))) > F.lit(late_after_ms)
     per_minute = (
-        stream.withWatermark(arrived_col, watermark)
-        .groupBy(F.window(F.col(arrived_col), "1 minute"))
+        stream.groupBy(F.window(F.col(arrived_col), "1 minute"))
         .agg(F.count(F.lit(1)).alias("lines"), F.count_if(late).alias("late_lines"))
         .select(F.unix_millis(F.col("window.start")).alias("minute_start_ms"), "lines", "late_lines")
     )
@@ -292,12 +301,10 @@ def start_topic_copy(records: DataFrame, out: str, checkpoint: str, trigger: dic
     """Consume topic records as text; each record is kept once per (topic,
     partition, offset) even when the log delivers it twice.
 
-    De-duplication state is bounded by a watermark on the record time.
+    The positions seen are kept in state without a time limit, so a backlog of
+    any age is read whole.
     """
-    deduped = (
-        records.withWatermark("timestamp", "1 day")
-        .dropDuplicatesWithinWatermark(["topic", "partition", "offset"])
-    )
+    deduped = records.dropDuplicates(["topic", "partition", "offset"])
     return start_query(topic_records_as_text(deduped), checkpoint, batch_folder_sink(out), trigger=trigger,
                        settings=state_settings(records.sparkSession, state_partitions))
 
@@ -306,7 +313,7 @@ def start_topic_word_counts(records: DataFrame, out: str, checkpoint: str, trigg
                             state_partitions: int | None = None) -> StreamingQuery:
     """Running word counts over the values of topic records, each record
     (topic, partition, offset) counted once."""
-    deduped = records.withWatermark("timestamp", "1 day").dropDuplicatesWithinWatermark(["topic", "partition", "offset"])
+    deduped = records.dropDuplicates(["topic", "partition", "offset"])
     text = deduped.select(utf8_text(F.col("value")).alias("line")).where(F.col("line").isNotNull())
     return start_running_word_counts(text, out, checkpoint, trigger=trigger, state_partitions=state_partitions)
 
