@@ -21,6 +21,7 @@ from tessera.functions.codec import obfuscate_text
 from tessera.functions.rowkeys import KeySpec
 from tessera.operators import cells as cellops
 
+BAD_LINE = "bad import line at "  # how the failure of a strict import begins
 BAD_REASON = "missing_field"
 
 
@@ -65,14 +66,14 @@ def bad_lines(annotated: DataFrame, strict: bool = False) -> DataFrame:
     """
     rejected = annotated.where(F.col("bad")).select("file_path", "line_offset", "line", F.lit(BAD_REASON).alias("reason"))
     if strict:
-        message = F.concat(F.lit("bad import line at "), F.col("file_path"), F.lit(":"), F.col("line_offset").cast("string"))
+        message = F.concat(F.lit(BAD_LINE), F.col("file_path"), F.lit(":"), F.col("line_offset").cast("string"))
         rejected = rejected.where(F.raise_error(message).isNull())
     return rejected
 
 
 def fail_on_bad_lines(annotated: DataFrame) -> DataFrame:
     """``annotated`` with a check that fails the job at any bad line."""
-    message = F.concat(F.lit("bad import line at "), F.col("file_path"), F.lit(":"), F.col("line_offset").cast("string"))
+    message = F.concat(F.lit(BAD_LINE), F.col("file_path"), F.lit(":"), F.col("line_offset").cast("string"))
     return annotated.where(F.when(F.col("bad"), F.raise_error(message)).otherwise(F.lit(True)))
 
 

@@ -3,6 +3,7 @@ and the bulk import into ``import_cells`` from ``import_lines``."""
 
 from __future__ import annotations
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +15,7 @@ from tessera.sources.tables import read_table
 
 USER_CELLS = "user_cells"
 IMPORT_CELLS = "import_cells"
+STRICT_INGEST_MS = 1_700_000_060_000
 
 
 def declared_families(spark: SparkSession, data_dir: str, table: str) -> list[str]:
@@ -130,6 +132,23 @@ def import_lines_into_cells(spark: SparkSession, data_dir: str, lines: DataFrame
     return ingest.run_import(spark, lines, IMPORT_CELLS, opts, families, new_folder(spark, "import-rejects"))
 
 
+def strict_import(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cells of ``import_cells`` after an import, and a second one a minute later that accepts no bad line.
+
+    If any line is bad the second import fails before it changes the table.
+    """
+    lines = read_table(spark, data_dir, "import_lines")
+    import_lines_into_cells(spark, data_dir, lines)
+    strict = ingest.ImportOptions(skip_bad_lines=False, ingest_ms=STRICT_INGEST_MS)
+    families = declared_families(spark, data_dir, IMPORT_CELLS)
+    try:
+        ingest.run_import(spark, lines, IMPORT_CELLS, strict, families, new_folder(spark, "import-rejects"))
+    except PySparkException as failure:
+        if ingest.BAD_LINE not in str(failure):
+            raise
+    return cellops.read_cells(spark, IMPORT_CELLS)
+
+
 def import_restore_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import ``import_lines``, scan ``import_cells`` and restore every value to its line."""
     import_lines_into_cells(spark, data_dir, read_table(spark, data_dir, "import_lines"))
