@@ -40,7 +40,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, and whether they decode to the bytes of its text."""
     ranks = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    decoded = bpe.decode_ids(bpe.encode_texts(docs, ranks, ["doc_id", "source", "text"]), ranks)
+    decoded = bpe.encode_and_decode(docs, ranks, ["doc_id", "source", "text"])
     same = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
     return decoded.select("doc_id", "source", "ids", same.alias("exact"))
 

@@ -12,7 +12,9 @@ from __future__ import annotations
 import base64
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import sentencepiece
 from pyspark.sql import DataFrame
@@ -85,18 +87,37 @@ def encode_texts(docs: DataFrame, ranks: list[bytes], keep: list, text: str = "t
     return map_texts(docs, text, keep, compute, "ids array<int>", TEXT_BYTES)
 
 
+def encode_and_decode(docs: DataFrame, ranks: list[bytes], keep: list, text: str = "text", pattern: str = PATTERN) -> DataFrame:
+    """``keep`` columns, ``ids`` and ``decoded``, the bytes that the ids stand for, in one pass over the texts."""
+    model = serialise_model(ranks)
+
+    def compute(texts: pa.Array) -> list:
+        ids = id_lists(*_encoder(model, pattern).encode(texts))
+        return [ids, bytes_of_ids(ids, ranks)]
+
+    return map_texts(docs, text, keep, compute, "ids array<int>, decoded binary", TEXT_BYTES)
+
+
+def bytes_of_ids(ids: pa.ListArray, ranks: list[bytes]) -> pa.Array:
+    """The bytes of each list of ids; null stays null."""
+    tokens = pa.array(ranks, pa.binary()).take(ids.flatten())
+    # The tokens lie one after another, so the bytes of a list begin where its first token does.
+    places = np.frombuffer(tokens.buffers()[1], np.int32)
+    counts = pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)
+    offsets = places[np.concatenate([[0], np.cumsum(counts)])]
+    whole = pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(offsets), tokens.buffers()[2]])
+    return pc.if_else(ids.is_valid(), whole, None)
+
+
 def decode_ids(rows: DataFrame, ranks: list[bytes], ids: str = "ids") -> DataFrame:
     """All columns and ``decoded``, the bytes that the ids stand for; null ids give null."""
     schema = rows.select("*", F.lit(None).cast("binary").alias("decoded")).schema
     at = rows.columns.index(ids)
 
     def run(batches):
-        token = ranks.__getitem__
         for batch in batches:
-            # Few rows at a time, so that the Python integers of long texts don't pile up.
-            for start in range(0, batch.num_rows, 256):
-                part = batch.slice(start, 256)
-                made = [None if x is None else b"".join(map(token, x)) for x in part.column(at).to_pylist()]
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(made, pa.binary())], names=schema.names)
+            for start in range(0, batch.num_rows, 1_000):
+                part = batch.slice(start, 1_000)
+                yield pa.RecordBatch.from_arrays([*part.columns, bytes_of_ids(part.column(at), ranks)], names=schema.names)
 
     return rows.mapInArrow(run, schema)

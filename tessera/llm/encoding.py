@@ -17,8 +17,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-TEXT_BYTES = 8 << 20  # texts encoded together: enough that most words repeat
-MOST_KNOWN_BYTES = 24 << 20
+TEXT_BYTES = 6 << 20  # texts encoded together: enough that most words repeat
+MOST_KNOWN_BYTES = 16 << 20
 PUNCTUATION = ".,!?;:*#%$&|"
 _SAFE_CUT = re.compile(r"(?<=\S)(?= )|(?= \S)")
 

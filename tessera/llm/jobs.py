@@ -78,8 +78,7 @@ def token_file_index(spark: SparkSession, sf_dir: str, tokenizers: str | None =
 def bpe_round_trip(spark: SparkSession, sf_dir: str, tokenizers: str | None = None) -> DataFrame:
     """Encode every document, decode its ids, and return digests of both."""
     ranks = bpe.read_ranks(_tokenizer_file("byte_bpe_50k.tiktoken", tokenizers))
-    coded = bpe.encode_texts(read_table(spark, sf_dir, "documents"), ranks, ["doc_id"])
-    return bpe.decode_ids(coded, ranks).select(
+    return bpe.encode_and_decode(read_table(spark, sf_dir, "documents"), ranks, ["doc_id"]).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),

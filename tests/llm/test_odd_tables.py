@@ -94,8 +94,9 @@ def test_bpe(docs, tokenizers):
     ranks = bpe.read_ranks(f"{tokenizers}/byte_bpe_50k.tiktoken")
     assert len(base64.b64encode(ranks[0])) == 4
     back = bpe.decode_ids(bpe.encode_texts(docs, ranks, ["doc_id", "text"]), ranks)
-    assert back.where(F.col("decoded") != F.coalesce("text", F.lit("")).cast("binary")).count() == 0
-    assert ids(back) == ids(docs)
+    for found in (back, bpe.encode_and_decode(docs, ranks, ["doc_id", "text"])):
+        assert found.where(F.col("decoded") != F.coalesce("text", F.lit("")).cast("binary")).count() == 0
+        assert found.where("decoded is null").count() == 0 and ids(found) == ids(docs)
 
 
 @pytest.mark.parametrize("rows", [
