@@ -144,8 +144,9 @@ def drop_cell_table(spark: SparkSession, table: str, purge: bool = True) -> bool
 def read_cells(spark: SparkSession, table: str) -> DataFrame:
     """Cells of ``table`` as of now.
 
-    The files of the table's folder are listed when this is called, so the
-    result does not change when the table is changed or re-created later.
+    The files of the table's folder are listed when this is called.  A later
+    change replaces the files of the buckets it touches, so write or collect
+    the result before changing the table; re-creating the table leaves them.
     """
     return _stored(spark, table).select(*CELL_COLUMNS)
 
