@@ -68,7 +68,10 @@ def near_fingerprints(fingerprints: DataFrame) -> DataFrame:
 
     Those that meet under a key are linked to the first of them.
     """
-    entries = fingerprints.select("fingerprint", F.explode(_with_segment_balls(F.col("fingerprint"))).alias("key"))
+    # Each fingerprint becomes 65 rows, so the few bytes there are now must not be gathered in one task.
+    tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = fingerprints.select("fingerprint").repartition(tasks, "fingerprint")
+    entries = spread.select("fingerprint", F.explode(_with_segment_balls(F.col("fingerprint"))).alias("key"))
     met = entries.groupBy("key").agg(F.sort_array(F.collect_list("fingerprint")).alias("met")).where(F.size("met") > 1)
     return (
         met.select(F.explode("met").alias("a"), F.col("met")[0].alias("b"))
