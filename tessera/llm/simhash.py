@@ -70,7 +70,7 @@ def near_fingerprints(fingerprints: DataFrame) -> DataFrame:
     """
     # Each fingerprint becomes 65 rows, so the few bytes there are now must not be gathered in one task.
     tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = fingerprints.select("fingerprint").repartition(tasks, "fingerprint")
+    spread = fingerprints.select("fingerprint").repartition(tasks)
     entries = spread.select("fingerprint", F.explode(_with_segment_balls(F.col("fingerprint"))).alias("key"))
     met = entries.groupBy("key").agg(F.sort_array(F.collect_list("fingerprint")).alias("met")).where(F.size("met") > 1)
     return (
