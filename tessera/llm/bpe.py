@@ -24,7 +24,7 @@ from sentencepiece import sentencepiece_model_pb2 as sp_model
 from tessera.llm.common import map_texts
 from tessera.llm.encoding import TEXT_BYTES, WordEncoder, id_lists, pack
 
-_SPACE = r"\t-\r \x85\xa0  -     　"
+_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # The split pattern of the rank files, with white space spelled out as the Unicode property has it.
 PATTERN = (
     rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{_SPACE}\p{{L}}\p{{N}}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"
