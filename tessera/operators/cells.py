@@ -5,14 +5,13 @@ binary, ts bigint, value binary``; a cell is identified by (row_key, family,
 qualifier) and keeps only its newest version.  The table is a catalog table
 over Parquet whose declared families and bucket count are table properties.
 
-Storage is split into buckets by a hash of the row key (a ``bucket``
-partition column).  A change touches only the buckets its row keys hash to:
-those buckets are read, merged with the change and overwritten in place
-(dynamic partition overwrite), and every other bucket is left as it is.  A
-lookup of one row reads one bucket.  Inside a bucket, files are
-range-partitioned and sorted by the whole cell key, so Parquet min/max
-statistics let key lookups and key-range scans skip row groups, and a row
-holding a third of all cells is still spread over many files and tasks.
+A change appends: its puts and the keys of its deleted rows are written to
+folders of their own and then added to the table as a partition, which makes
+the change visible as a whole.  No file is ever rewritten, so a change costs
+what it holds and not what the table holds, a failed attempt leaves nothing
+that readers see, and results read earlier stay readable.  Reading keeps the
+newest version of each cell and leaves out rows deleted later.  :func:`compact`
+merges the changes so far into one sorted copy; run it after many changes.
 
 The set-at-a-time transforms (:func:`upsert`, :func:`delete_rows`,
 :func:`get_rows`, :func:`scan`, ...) work on any DataFrame of cells; the
@@ -21,8 +20,10 @@ The set-at-a-time transforms (:func:`upsert`, :func:`delete_rows`,
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+import re
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -42,10 +43,13 @@ CELL_SCHEMA = T.StructType(
     ]
 )
 FAMILIES_PROPERTY = "cell.families"
-BUCKETS_PROPERTY = "cell.buckets"
-DEFAULT_BUCKETS = 32
 
-_CELL_DDL = "row_key BINARY, family STRING, qualifier BINARY, ts BIGINT, value BINARY, bucket INT"
+# Stored versions carry their order within a change; ids of changes sort in the order of the changes.
+_STORED_DDL = (
+    "row_key BINARY, family STRING, qualifier BINARY, ts BIGINT, value BINARY, seq BIGINT, "
+    "change STRING, removed BOOLEAN"
+)
+_MERGED = ".merged-"  # "." sorts after "-": a merged copy follows what it merges and precedes the next change
 _STORED_BEFORE_PUTS = -(1 << 62)
 
 
@@ -57,11 +61,6 @@ def _quote_text(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def bucket_of(row_key: Column, buckets: int) -> Column:
-    """Storage bucket of a row key."""
-    return F.pmod(F.xxhash64(row_key), F.lit(buckets)).cast("int")
-
-
 # ---- table metadata ----------------------------------------------------------
 
 
@@ -76,39 +75,29 @@ def table_exists(spark: SparkSession, table: str) -> bool:
     return spark.catalog.tableExists(table)
 
 
-def create_cell_table(spark: SparkSession, table: str, families: list[str], buckets: int = DEFAULT_BUCKETS) -> bool:
+def create_cell_table(spark: SparkSession, table: str, families: list[str]) -> bool:
     """Create ``table`` with ``families`` unless it exists; True if created.
 
-    An existing table keeps its families, buckets and cells.
+    An existing table keeps its families and cells.
     """
     if not families:
         raise ValueError("a cell table needs at least one family")
-    if buckets < 1:
-        raise ValueError("a cell table needs at least one bucket")
     if table_exists(spark, table):
         return False
     location = new_folder(spark, f"cells-{table}")
-    props = {FAMILIES_PROPERTY: ",".join(sorted(set(families))), BUCKETS_PROPERTY: str(buckets)}
+    declared = ",".join(sorted(set(families)))
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {_quote_ident(table)} ({_CELL_DDL}) USING parquet PARTITIONED BY (bucket) "
-        f"LOCATION {_quote_text(location)} "
-        f"TBLPROPERTIES ({', '.join(f'{_quote_text(k)} = {_quote_text(v)}' for k, v in props.items())})"
+        f"CREATE TABLE IF NOT EXISTS {_quote_ident(table)} ({_STORED_DDL}) USING parquet "
+        f"PARTITIONED BY (change, removed) LOCATION {_quote_text(location)} "
+        f"TBLPROPERTIES ({_quote_text(FAMILIES_PROPERTY)} = {_quote_text(declared)})"
     )
     return True
 
 
-def _property(spark: SparkSession, table: str, key: str) -> str:
-    rows = spark.sql(f"SHOW TBLPROPERTIES {_quote_ident(table)} ({_quote_text(key)})").collect()
-    return rows[0]["value"] if rows else ""
-
-
 def table_families(spark: SparkSession, table: str) -> list[str]:
     """Declared families of an existing cell table."""
-    return [f for f in _property(spark, table, FAMILIES_PROPERTY).split(",") if f]
-
-
-def table_buckets(spark: SparkSession, table: str) -> int:
-    return int(_property(spark, table, BUCKETS_PROPERTY))
+    rows = spark.sql(f"SHOW TBLPROPERTIES {_quote_ident(table)} ({_quote_text(FAMILIES_PROPERTY)})").collect()
+    return [f for f in rows[0]["value"].split(",") if f] if rows else []
 
 
 def table_location(spark: SparkSession, table: str) -> str:
@@ -141,26 +130,38 @@ def drop_cell_table(spark: SparkSession, table: str, purge: bool = True) -> bool
         return False
 
 
-def read_cells(spark: SparkSession, table: str) -> DataFrame:
-    """Cells of ``table`` as of now.
+def _partitions(spark: SparkSession, table: str) -> list[str]:
+    """``change=<id>/removed=<flag>`` of every visible change, oldest first."""
+    return sorted(r[0] for r in spark.sql(f"SHOW PARTITIONS {_quote_ident(table)}").collect())
 
-    The files of the table's folder are listed when this is called.  A later
-    change replaces the files of the buckets it touches, so write or collect
-    the result before changing the table; re-creating the table leaves them.
-    """
-    return _stored(spark, table).select(*CELL_COLUMNS)
 
+def _change_of(partition: str) -> str:
+    return partition.split("/")[0].removeprefix("change=")
 
-def _stored(spark: SparkSession, table: str) -> DataFrame:
-    location = table_location(spark, table)
-    schema = T.StructType(CELL_SCHEMA.fields + [T.StructField("bucket", T.IntegerType())])
-    try:
-        return spark.read.schema(schema).option("basePath", location).parquet(location)
-    except AnalysisException as missing:
-        # A table that no cell was ever written to has no folder yet.
-        if missing.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
+
+def _stored(spark: SparkSession, location: str, partitions: list[str]) -> DataFrame:
+    if not partitions:
+        return spark.createDataFrame([], _STORED_DDL)
+    reader = spark.read.schema(_STORED_DDL).option("basePath", location)
+    return reader.parquet(*(f"{location}/{p}" for p in partitions))
+
+
+def read_cells(spark: SparkSession, table: str) -> DataFrame:
+    """Cells of ``table`` as of this call; later changes don't affect the result.
+
+    Filters on the row key reach the stored files.
+    """
+    location, partitions = table_location(spark, table), _partitions(spark, table)
+    removals = [p for p in partitions if p.endswith("removed=true")]
+    versions = _stored(spark, location, [p for p in partitions if p not in removals])
+    if len(partitions) == 1 and _MERGED in partitions[0]:
+        return versions.select(*CELL_COLUMNS)
+    if removals:
+        removed = _stored(spark, location, removals).groupBy("row_key").agg(F.max("change").alias("_removed_by"))
+        versions = versions.join(removed, "row_key", "left").where(
+            F.col("_removed_by").isNull() | (F.col("change") > F.col("_removed_by"))
+        )
+    return newest_versions(versions, "change", "seq")
 
 
 # ---- set-at-a-time transforms ------------------------------------------------
@@ -174,30 +175,29 @@ def split_by_family(puts: DataFrame, families: list[str]) -> tuple[DataFrame, Da
     return accepted, rejected
 
 
-def _seq(order_col: str | None) -> Column:
-    return F.col(order_col).cast("long") if order_col else F.lit(0).cast("long")
-
-
-def newest_versions(cells: DataFrame, order_col: str | None = "batch_id", extra_keys: list[str] | None = None) -> DataFrame:
-    """One row per cell: greatest ts, then greatest ``order_col``, then the
+def newest_versions(cells: DataFrame, *order_cols: str) -> DataFrame:
+    """One row per cell: greatest ts, then greatest ``order_cols``, then the
     greatest value in unsigned byte order.
 
     A grouped ``max`` over a struct is used rather than a ranking window, so
     each task reduces its own versions before the shuffle: a cell written
     millions of times never gathers its versions in one task.
     """
-    keys = list(extra_keys or []) + CELL_KEY
-    versions = cells.select(*keys, F.struct(F.col("ts"), _seq(order_col).alias("seq"), F.col("value")).alias("_v"))
-    newest = versions.groupBy(*keys).agg(F.max("_v").alias("_v"))
-    return newest.select(*keys, F.col("_v.ts").alias("ts"), F.col("_v.value").alias("value"))
+    versions = cells.select(*CELL_KEY, F.struct("ts", *order_cols, "value").alias("_v"))
+    newest = versions.groupBy(*CELL_KEY).agg(F.max("_v").alias("_v"))
+    return newest.select(*CELL_KEY, F.col("_v.ts").alias("ts"), F.col("_v.value").alias("value"))
+
+
+def _with_seq(puts: DataFrame, order_col: str | None) -> DataFrame:
+    seq = F.col(order_col) if order_col else F.lit(0)
+    return puts.select(*CELL_COLUMNS, seq.cast("long").alias("seq"))
 
 
 def upsert(current: DataFrame, puts: DataFrame, order_col: str | None = "batch_id") -> DataFrame:
     """Cells after applying ``puts`` to ``current``; on equal ts a put beats
     the stored cell, later puts beat earlier ones, then the greater value."""
-    stored = current.select(*CELL_COLUMNS, F.lit(_STORED_BEFORE_PUTS).cast("long").alias("_seq"))
-    incoming = puts.select(*CELL_COLUMNS, _seq(order_col).alias("_seq"))
-    return newest_versions(stored.unionByName(incoming), "_seq")
+    stored = current.select(*CELL_COLUMNS, F.lit(_STORED_BEFORE_PUTS).cast("long").alias("seq"))
+    return newest_versions(stored.unionByName(_with_seq(puts, order_col)), "seq")
 
 
 def delete_rows(cells: DataFrame, keys: DataFrame, key_col: str = "row_key") -> DataFrame:
@@ -257,91 +257,72 @@ def export(cells: DataFrame) -> DataFrame:
 
 
 def get_row_in_table(spark: SparkSession, table: str, key: bytes) -> DataFrame:
-    """Cells of one row of ``table``: one bucket is listed, and the key
-    filter reaches the Parquet reader."""
-    b = table_buckets(spark, table)
-    probe = F.lit(bytearray(key))
-    return (
-        _stored(spark, table)
-        .where((F.col("bucket") == bucket_of(probe, b)) & (F.col("row_key") == probe))
-        .select(*CELL_COLUMNS)
-    )
+    """Cells of one row of ``table``."""
+    return get_row(read_cells(spark, table), key)
 
 
 def get_rows_in_table(spark: SparkSession, table: str, keys: DataFrame, key_col: str = "row_key") -> DataFrame:
-    """Cells of the requested rows of ``table``, joined on (bucket, row key)
-    so that buckets no key hashes to can be pruned at run time."""
-    b = table_buckets(spark, table)
-    wanted = keys.select(F.col(key_col).alias("row_key")).where(F.col("row_key").isNotNull())
-    wanted = wanted.withColumn("bucket", bucket_of(F.col("row_key"), b))
-    return _stored(spark, table).join(wanted, ["bucket", "row_key"], "left_semi").select(*CELL_COLUMNS)
+    """Cells of the requested rows of ``table``; a key requested twice is answered once."""
+    return get_rows(read_cells(spark, table), keys, key_col)
+
+
+def _add_partitions(spark: SparkSession, table: str, change: str, removed_flags: list[str]) -> None:
+    specs = " ".join(f"PARTITION (change = '{change}', removed = {flag})" for flag in removed_flags)
+    spark.sql(f"ALTER TABLE {_quote_ident(table)} ADD {specs}")
 
 
 def apply_changes(
     spark: SparkSession, table: str, puts: DataFrame | None = None, deletes: DataFrame | None = None,
-    order_col: str | None = "batch_id", key_col: str = "row_key",
-) -> list[int]:
-    """Apply ``puts`` (newest wins per cell), then remove the rows listed in
-    ``deletes``, rewriting only the buckets they touch.  Returns those buckets.
-
-    Applying the same change twice gives the same table, so a change that is
-    retried after a failure converges.  The caller checks families first.
+    order_col: str | None = "batch_id", key_col: str = "row_key", label: str | None = None,
+) -> bool:
+    """Apply ``puts`` (newest wins per cell), then remove the rows listed in ``deletes``.
+
+    Only the change itself is written.  A change whose ``label`` (ASCII
+    letters, digits and ``_``) the table already holds is left out and gives
+    False, so a stream may hand over a batch again after a failure.  The
+    caller checks families first.
     """
-    b = table_buckets(spark, table)
-    touched_parts = []
-    incoming = doomed = None
+    if label is not None and not re.fullmatch(r"\w+", label, re.ASCII):
+        raise ValueError(f"label {label!r} has other characters than letters, digits and _")
+    changes = [_change_of(p) for p in _partitions(spark, table)]
+    if label is not None and any(c.split("-")[1] == label for c in changes):
+        return False
+    number = 1 + (int(changes[-1][:12]) if changes else 0)
+    change = f"{number:012d}-{label or ''}-{uuid.uuid4().hex[:12]}"
+    folder = f"{table_location(spark, table)}/change={change}"
+    flags = []
     if puts is not None:
-        incoming = puts.select(*CELL_COLUMNS, _seq(order_col).alias("_seq")).withColumn(
-            "bucket", bucket_of(F.col("row_key"), b)
-        )
-        touched_parts.append(incoming.select("bucket"))
+        # The tasks that compute the puts write them; Bloom filters let lookups skip files that lack a key.
+        writer = _with_seq(puts, order_col).write.option("parquet.bloom.filter.enabled#row_key", "true")
+        writer.parquet(f"{folder}/removed=false")
+        flags.append("false")
     if deletes is not None:
-        doomed = (
-            deletes.select(F.col(key_col).alias("row_key"))
-            .where(F.col("row_key").isNotNull())
-            .withColumn("bucket", bucket_of(F.col("row_key"), b))
-            .distinct()
-        )
-        touched_parts.append(doomed.select("bucket"))
-    if not touched_parts:
-        return []
-    touched_df = touched_parts[0]
-    for part in touched_parts[1:]:
-        touched_df = touched_df.unionByName(part)
-    # At most one row per bucket.
-    touched = sorted(r.bucket for r in touched_df.distinct().collect())
-    if not touched:
-        return []
-    stored = spark.table(table).where(F.col("bucket").isin(touched)).select("bucket", *CELL_COLUMNS)
-    if incoming is not None:
-        merged = newest_versions(
-            stored.withColumn("_seq", F.lit(_STORED_BEFORE_PUTS).cast("long")).unionByName(incoming),
-            "_seq", extra_keys=["bucket"],
-        )
-    else:
-        merged = stored
-    if doomed is not None:
-        merged = merged.join(doomed, ["bucket", "row_key"], "left_anti")
-    obs = Observation(f"buckets-{table}")
-    # Range partitions over (bucket, cell key): each task writes a contiguous key
-    # range, and the partition count follows spark.sql.shuffle.partitions.
-    layout = (
-        merged.select("bucket", *CELL_COLUMNS)
-        .repartitionByRange("bucket", *CELL_KEY)
-        .sortWithinPartitions("bucket", *CELL_KEY)
-        .observe(obs, F.collect_set("bucket").alias("written"))
+        doomed = deletes.select(F.col(key_col).alias("row_key")).where(F.col("row_key").isNotNull()).distinct()
+        doomed.write.parquet(f"{folder}/removed=true")
+        flags.append("true")
+    if flags:
+        _add_partitions(spark, table, change, flags)
+    return bool(flags)
+
+
+def compact(spark: SparkSession, table: str) -> bool:
+    """Merge the changes so far into one copy sorted by cell key; False if there is nothing to merge.
+
+    The copy is in range partitions, so a row that holds a third of all cells
+    is spread over many files, and key lookups and key-range scans skip most
+    of them.  Changes made meanwhile stay in force.  The merged changes leave
+    the table but their files stay for readers that hold them.  Labels of
+    merged changes are forgotten, so compact a table between runs of a stream.
+    """
+    merged = _partitions(spark, table)
+    if not merged or (len(merged) == 1 and _MERGED in merged[0]):
+        return False
+    change = f"{_change_of(merged[-1])[:12]}{_MERGED}{uuid.uuid4().hex[:12]}"
+    cells = read_cells(spark, table).repartitionByRange(*CELL_KEY).sortWithinPartitions(*CELL_KEY)
+    cells.write.parquet(f"{table_location(spark, table)}/change={change}/removed=false")
+    _add_partitions(spark, table, change, ["false"])
+    specs = ", ".join(
+        f"PARTITION (change = '{_change_of(p)}', removed = {p.rsplit('=', 1)[1]})" for p in merged
     )
-    location = table_location(spark, table)
-    layout.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(location)
-    written = set(obs.get.get("written") or [])
-    emptied = [k for k in touched if k not in written]
-    if emptied:
-        spark.createDataFrame([], CELL_SCHEMA).createOrReplaceTempView("_no_cells")
-        for k in emptied:
-            spark.sql(
-                f"INSERT OVERWRITE TABLE {_quote_ident(table)} PARTITION (bucket = {int(k)}) "
-                f"SELECT {', '.join(CELL_COLUMNS)} FROM _no_cells"
-            )
-    spark.sql(f"ALTER TABLE {_quote_ident(table)} RECOVER PARTITIONS")
-    spark.catalog.refreshTable(table)
-    return touched
+    spark.sql(f"ALTER TABLE {_quote_ident(table)} DROP IF EXISTS {specs}")
+    return True

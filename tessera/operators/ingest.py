@@ -122,15 +122,13 @@ def run_import(
     ``families`` are the families declared for the table; the import fails
     before reading anything if ``opts.family`` is not one of them.  The table
     is created when absent.  Bad lines go to Parquet at ``rejects_path``
-    together with the counters; then the cells are upserted.
+    in a first pass that also counts; a second pass appends the cells.
     """
     spec = opts.key_spec()
     if opts.family not in families:
         raise ValueError(f"family {opts.family!r} is not declared for table {table}")
     cellops.create_cell_table(spark, table, families)
-    # One pass over the input: the rejects, the counters and the cells all read
-    # the checkpointed lines instead of reading and splitting the files again.
-    annotated = annotate(lines, spec, opts.ingest_ms).checkpoint(eager=True)
+    annotated = annotate(lines, spec, opts.ingest_ms)
     observed, obs = counters(annotated)
     if not opts.skip_bad_lines:
         observed = fail_on_bad_lines(observed)

@@ -111,7 +111,7 @@ def cell_table_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
     cellops.create_cell_table(spark, USER_CELLS, families)
     accepted, rejected = cellops.split_by_family(read_table(spark, data_dir, "cell_puts"), families)
     rejected.write.mode("errorifexists").parquet(new_folder(spark, f"cell-rejects-{USER_CELLS}"))
-    # One rewrite of the touched buckets covers both the puts and the deletes.
+    # One change holds both the puts and the deletes.
     cellops.apply_changes(spark, USER_CELLS, puts=accepted, deletes=read_table(spark, data_dir, "row_deletes"),
                           order_col="batch_id")
     return cellops.read_cells(spark, USER_CELLS)

@@ -8,6 +8,7 @@ instead of doubling it (``foreachBatch`` is at-least-once).
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 from contextlib import contextmanager
 
@@ -343,11 +344,11 @@ def publish_records(lines: DataFrame, topic: str, sink: str = "kafka", path: str
 def start_stream_import(stream: DataFrame, table: str, families: list[str], rejects: str, checkpoint: str,
                         opts=None, trigger: dict | None = None) -> StreamingQuery:
     """Import delimited lines (``file_path, line_offset, line``) as they
-    arrive: each micro-batch is upserted into cell table ``table`` and its
+    arrive: each micro-batch is appended to cell table ``table`` and its
     bad lines are written to ``rejects/epoch=<id>``.
 
-    The ingest clock is fixed for the stream, so a resent line, or a batch
-    replayed after a failure, maps to the same cells and changes nothing.
+    The ingest clock is fixed for the stream, so a resent line maps to the
+    same cell.  A batch replayed after a failure is applied once.
     """
     from tessera.operators import cells as cellops
     from tessera.operators import ingest
@@ -358,10 +359,12 @@ def start_stream_import(stream: DataFrame, table: str, families: list[str], reje
         raise ValueError(f"family {opts.family!r} is not declared for table {table}")
     spark = stream.sparkSession
     cellops.create_cell_table(spark, table, families)
+    run = hashlib.md5(checkpoint.encode("utf-8")).hexdigest()[:12]
 
     def sink(batch: DataFrame, epoch_id: int) -> None:
         annotated = ingest.annotate(batch, spec, opts.ingest_ms)
         ingest.bad_lines(annotated).write.mode("overwrite").parquet(f"{rejects}/epoch={epoch_id}")
-        cellops.apply_changes(spark, table, puts=ingest.to_cells(annotated, opts), order_col=None)
+        cellops.apply_changes(spark, table, puts=ingest.to_cells(annotated, opts), order_col=None,
+                              label=f"{run}_{epoch_id}")
 
     return start_query(stream, checkpoint, sink, trigger=trigger)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tessera.operators import cells as cellops
 
@@ -69,7 +70,7 @@ def test_newest_wins_with_ties(spark):
         (b"k", "cf", b"", 1, b"empty-qualifier", 0),
         (b"k", "cf", b"q", 6, b"late", 9),
     ]
-    newest = {bytes(r.qualifier): bytes(r.value) for r in cellops.newest_versions(_puts(spark, rows)).collect()}
+    newest = {bytes(r.qualifier): bytes(r.value) for r in cellops.newest_versions(_puts(spark, rows), "batch_id").collect()}
     assert newest == {b"q": b"c", b"": b"empty-qualifier"}
 
 
@@ -109,30 +110,56 @@ def test_create_requires_a_family(spark):
         cellops.create_cell_table(spark, "cells_none", [])
 
 
-def test_changes_rewrite_only_touched_buckets(spark):
-    table = "cells_buckets_case"
+def _values(df):
+    return {bytes(r.row_key): bytes(r.value) for r in df.collect()}
+
+
+def _files(spark, table):
+    return {r.f for r in spark.table(table).select(F.input_file_name().alias("f")).distinct().collect()}
+
+
+def test_a_change_adds_files_and_leaves_earlier_results_readable(spark):
+    table = "cells_append_case"
+    cellops.drop_cell_table(spark, table)
+    cellops.create_cell_table(spark, table, ["cf"])
+    cellops.apply_changes(spark, table, puts=_puts(spark, [(f"r{i}".encode(), "cf", b"q", 1, b"v", 0) for i in range(40)]))
+    files, held = _files(spark, table), cellops.read_cells(spark, table)
+    cellops.apply_changes(spark, table, puts=_puts(spark, [(b"r7", "cf", b"q", 1, b"a", 0)]))
+    cellops.apply_changes(spark, table, deletes=spark.createDataFrame([(bytearray(b"r8"),)], "row_key binary"))
+    assert files < _files(spark, table)
+    now = _values(cellops.read_cells(spark, table))
+    # With equal times the later put wins, though its value is smaller.
+    assert len(now) == 39 and now[b"r7"] == b"a" and b"r8" not in now
+    # A deleted row can be put again, even with an older time.
+    cellops.apply_changes(spark, table, puts=_puts(spark, [(b"r8", "cf", b"q", 0, b"again", 0)]))
+    now = _values(cellops.read_cells(spark, table))
+    assert now[b"r8"] == b"again"
+    assert cellops.compact(spark, table) and not cellops.compact(spark, table)
+    assert _values(cellops.read_cells(spark, table)) == now
+    cellops.apply_changes(spark, table, puts=_puts(spark, [(b"r9", "cf", b"q", 1, b"b", 0)]))
+    assert _values(cellops.read_cells(spark, table)) == now | {b"r9": b"b"}
+    assert _values(held) == {f"r{i}".encode(): b"v" for i in range(40)}
     cellops.drop_cell_table(spark, table)
-    cellops.create_cell_table(spark, table, ["cf"], buckets=8)
-    rows = [(f"r{i}".encode(), "cf", b"q", 1, b"v", 0) for i in range(40)]
-    touched = cellops.apply_changes(spark, table, puts=_puts(spark, rows))
-    assert len(touched) > 1
-    one = cellops.apply_changes(spark, table, puts=_puts(spark, [(b"r7", "cf", b"q", 2, b"w", 1)]))
-    assert len(one) == 1
-    cells = {bytes(r.row_key): bytes(r.value) for r in cellops.read_cells(spark, table).collect()}
-    assert len(cells) == 40 and cells[b"r7"] == b"w" and cells[b"r8"] == b"v"
-    # Deleting every row of a bucket empties that bucket.
-    target = one[0]
-    doomed = [r.row_key for r in spark.table(table).where(f"bucket = {target}").select("row_key").collect()]
-    cellops.apply_changes(spark, table, deletes=spark.createDataFrame([(k,) for k in doomed], "row_key binary"))
-    assert spark.table(table).where(f"bucket = {target}").count() == 0
-    assert cellops.read_cells(spark, table).count() == 40 - len(doomed)
+
+
+def test_a_labelled_change_is_applied_once(spark):
+    table = "cells_label_case"
+    cellops.drop_cell_table(spark, table)
+    cellops.create_cell_table(spark, table, ["cf"])
+    puts = _puts(spark, [(b"k", "cf", b"q", 1, b"v", 0)])
+    assert cellops.apply_changes(spark, table, puts=puts, label="feed_0")
+    cellops.apply_changes(spark, table, deletes=puts)
+    assert not cellops.apply_changes(spark, table, puts=puts, label="feed_0")
+    assert _values(cellops.read_cells(spark, table)) == {}
+    with pytest.raises(ValueError):
+        cellops.apply_changes(spark, table, puts=puts, label="a-b")
     cellops.drop_cell_table(spark, table)
 
 
 def test_reapplying_a_change_leaves_the_table_as_it_was(spark):
     table = "cells_idempotent_case"
     cellops.drop_cell_table(spark, table)
-    cellops.create_cell_table(spark, table, ["cf"], buckets=4)
+    cellops.create_cell_table(spark, table, ["cf"])
     rows = [(f"k{i % 7}".encode(), "cf", f"q{i % 3}".encode(), i % 5, f"v{i}".encode(), i % 2) for i in range(60)]
     keys = spark.createDataFrame([(bytearray(b"k3"),), (bytearray(b"k5"),)], "row_key binary")
 

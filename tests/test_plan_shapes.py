@@ -39,17 +39,16 @@ def test_literal_filter_reaches_the_scan(spark, sf001, capsys):
     assert "StringContains(line,spark)" in plan
 
 
-def test_row_get_prunes_buckets_and_pushes_the_key(spark, capsys):
+def test_row_get_pushes_the_key_to_the_scan(spark, capsys):
     table = "cells_plan_case"
     cellops.drop_cell_table(spark, table)
-    cellops.create_cell_table(spark, table, ["cf"], buckets=4)
+    cellops.create_cell_table(spark, table, ["cf"])
     puts = spark.createDataFrame(
         [(bytearray(f"r{i}".encode()), "cf", bytearray(b"q"), 1, bytearray(b"v"), 0) for i in range(20)],
         "row_key binary, family string, qualifier binary, ts long, value binary, batch_id int",
     )
     cellops.apply_changes(spark, table, puts=puts)
     plan = _plan(cellops.get_row_in_table(spark, table, b"r3"), capsys)
-    assert "PartitionFilters: [isnotnull(bucket" in plan
     assert "EqualTo(row_key," in plan
     assert [bytes(r.row_key) for r in cellops.get_row_in_table(spark, table, b"r3").collect()] == [b"r3"]
     cellops.drop_cell_table(spark, table)
@@ -57,5 +56,5 @@ def test_row_get_prunes_buckets_and_pushes_the_key(spark, capsys):
 
 def test_newest_version_is_reduced_before_the_shuffle(spark, sf001, capsys):
     puts = spark.read.parquet(os.path.join(sf001, "cell_puts.parquet"))
-    plan = _plan(cellops.newest_versions(puts), capsys)
+    plan = _plan(cellops.newest_versions(puts, "batch_id"), capsys)
     assert "partial_max" in plan
