@@ -22,12 +22,13 @@ def drop_table(spark: SparkSession, table: str) -> None:
     spark.sql(f"DROP TABLE IF EXISTS {_ident(table)}")
 
 
-def create_table(spark: SparkSession, table: str, columns_ddl: str) -> bool:
+def create_table(spark: SparkSession, table: str, columns_ddl: str, partition_by: str | None = None) -> bool:
     """Create an empty Parquet table unless it exists; True if created."""
     if spark.catalog.tableExists(table):
         return False
     location = new_folder(spark, f"table-{table}")
-    spark.sql(f"CREATE TABLE {_ident(table)} ({columns_ddl}) USING parquet LOCATION '{location}'")
+    divided = f"PARTITIONED BY ({_ident(partition_by)}) " if partition_by else ""
+    spark.sql(f"CREATE TABLE {_ident(table)} ({columns_ddl}) USING parquet {divided}LOCATION '{location}'")
     return True
 
 

@@ -242,6 +242,19 @@ def scan_range(cells: DataFrame, start: bytes | None, stop: bytes | None) -> Dat
     return scan(cells.where(cond))
 
 
+def as_rows(cells: DataFrame, mapping: dict[str, tuple[str, bytes]]) -> DataFrame:
+    """One row per row key, with a column for each mapped cell (family, qualifier).
+
+    A missing cell gives null.  Each task reduces its own cells before the shuffle.
+    """
+    columns = [
+        F.max(F.when((F.col("family") == family) & (F.col("qualifier") == F.lit(bytearray(qualifier))), F.col("value")))
+        .alias(name)
+        for name, (family, qualifier) in mapping.items()
+    ]
+    return cells.groupBy("row_key").agg(*columns)
+
+
 def export(cells: DataFrame) -> DataFrame:
     """Readable dump: key parts with ``\\xHH`` escapes, value as UTF-8 text."""
     return cells.select(

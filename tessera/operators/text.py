@@ -55,6 +55,14 @@ def word_counts(df: DataFrame, text_col: str = "line", mode: str = "whitespace")
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
+def inverted_index(df: DataFrame, text_col: str = "line", mode: str = "whitespace") -> DataFrame:
+    """``word, file_path, count, first_offset``: where each word occurs, how often, and on which line first."""
+    words = df.select("file_path", "line_offset", F.explode(tokens(F.col(text_col), mode)).alias("word"))
+    return words.groupBy("word", "file_path").agg(
+        F.count(F.lit(1)).alias("count"), F.min("line_offset").alias("first_offset")
+    )
+
+
 def batch_word_counts(df: DataFrame, batch_col: str, text_col: str = "line", mode: str = "space") -> DataFrame:
     """``batch, word, count``: counts within each batch, nothing carried over."""
     words = df.select(F.col(batch_col), F.explode(tokens(F.col(text_col), mode)).alias("word"))

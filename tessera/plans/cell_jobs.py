@@ -15,6 +15,10 @@ from tessera.sources.tables import read_table
 
 USER_CELLS = "user_cells"
 IMPORT_CELLS = "import_cells"
+USER_ROWS = "user_rows"
+USER_ROW_CELLS = {
+    "cf_name": ("cf", b"name"), "cf_a": ("cf", b"a"), "cf_v": ("cf", b"v"), "meta_name": ("meta", b"name"),
+}
 STRICT_INGEST_MS = 1_700_000_060_000
 
 
@@ -87,6 +91,12 @@ def cells_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return cellops.export(user_cells_after_puts(spark, data_dir))
 
 
+def cells_as_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``user_cells`` as view ``user_rows`` for SQL: a row per row key, a column per mapped cell."""
+    cellops.as_rows(user_cells_after_puts(spark, data_dir), USER_ROW_CELLS).createOrReplaceTempView(USER_ROWS)
+    return spark.table(USER_ROWS)
+
+
 def cells_create(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create ``user_cells`` if absent (twice, to show it is left alone) and list its families."""
     families = declared_families(spark, data_dir, USER_CELLS)
@@ -188,6 +198,14 @@ CELLS_SCAN_RANGE_SQL = (
     + USER_CELLS_SQL + ") WHERE row_key >= 'row01'::BLOB AND row_key < 'row02'::BLOB"
 )
 
+CELLS_AS_TABLE_SQL = (
+    "SELECT row_key, max(value) FILTER (family = 'cf' AND qualifier = 'name'::BLOB) AS cf_name, "
+    "max(value) FILTER (family = 'cf' AND qualifier = 'a'::BLOB) AS cf_a, "
+    "max(value) FILTER (family = 'cf' AND qualifier = 'v'::BLOB) AS cf_v, "
+    "max(value) FILTER (family = 'meta' AND qualifier = 'name'::BLOB) AS meta_name "
+    "FROM (" + USER_CELLS_SQL + ") GROUP BY row_key"
+)
+
 CELLS_CREATE_SQL = "SELECT table_name, family FROM cell_families WHERE table_name = 'user_cells'"
 
 CELLS_DROP_SQL = "SELECT true AS dropped"

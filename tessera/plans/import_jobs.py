@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions import codec, fields, masks, times
 from tessera.functions.rowkeys import KeySpec
-from tessera.operators import ingest
+from tessera.operators import catalog, ingest
 from tessera.session import new_folder
 from tessera.sources.dated import day_of_path
 from tessera.sources.tables import read_table
@@ -135,6 +135,51 @@ def import_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+IMPORT_RECORDS = "import_records"
+_RECORD_COLUMNS = (
+    "file_path STRING, line_offset BIGINT, account STRING, event_time TIMESTAMP, channel STRING, "
+    "amount DECIMAL(18,2), note STRING, event_day DATE"
+)
+
+
+def typed_records(lines: DataFrame) -> DataFrame:
+    """Lines as typed records, with ``line`` and a ``reason`` where time or amount can't be read.
+
+    Lines of the same file and offset are one record.
+    """
+    parts = F.split("line", "\t", 5)
+    amount = F.get(parts, 3)
+    records = lines.dropDuplicates(["file_path", "line_offset"]).select(
+        "file_path", "line_offset",
+        F.get(parts, 0).alias("account"),
+        times.parse_instant(F.get(parts, 1), EVENT_TIME_FORMAT).alias("event_time"),
+        F.get(parts, 2).alias("channel"),
+        F.when(amount.rlike(r"\A-?[0-9]{1,16}\.[0-9]{2}\z"), amount).try_cast("decimal(18,2)").alias("amount"),
+        F.get(parts, 4).alias("note"),
+        F.get(parts, 1).substr(1, 10).try_cast("date").alias("event_day"),
+        "line",
+    )
+    reason = F.when(F.col("event_time").isNull(), "event_time").when(F.col("amount").isNull(), "amount")
+    return records.withColumn("reason", reason)
+
+
+def import_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Table ``import_records``, re-created from the import lines and divided by event day.
+
+    Lines whose time or amount can't be read go to a quarantine folder with file, offset and reason.
+    """
+    records = typed_records(_lines(spark, data_dir))
+    records.where("reason IS NOT NULL").select("file_path", "line_offset", "line", "reason").write.parquet(
+        new_folder(spark, "import-quarantine")
+    )
+    catalog.drop_table(spark, IMPORT_RECORDS)
+    catalog.create_table(spark, IMPORT_RECORDS, _RECORD_COLUMNS, partition_by="event_day")
+    good = records.where("reason IS NULL").drop("line", "reason")
+    # Few files a day; adaptive execution splits a day that is too large for one task.
+    catalog.load_into(IMPORT_RECORDS, good.hint("rebalance", F.col("event_day")))
+    return catalog.scan_table(spark, IMPORT_RECORDS)
+
+
 def late_import_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines whose event time (field 1, read strictly in UTC) falls on a day
     before the ``dt=`` folder they arrived in: ``file_path, line_offset,
@@ -245,6 +290,18 @@ IMPORT_COUNTERS_SQL = (
     + _FIELDS_SQL + ")"
 )
 
+IMPORT_RECORDS_SQL = r"""
+WITH parts AS (
+  SELECT DISTINCT ON (file_path, line_offset) file_path, line_offset, string_split(line, chr(9)) AS p FROM import_lines),
+typed AS (
+  SELECT *, CASE WHEN regexp_full_match(p[2], '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+                 THEN try_strptime(p[2], '%Y-%m-%d %H:%M:%S') END AS event_time
+  FROM parts)
+SELECT file_path, line_offset, p[1] AS account, event_time, p[3] AS channel, p[4]::DECIMAL(18,2) AS amount,
+       CASE WHEN len(p) > 4 THEN array_to_string(p[5:], chr(9)) END AS note, event_time::DATE AS event_day
+FROM typed WHERE event_time IS NOT NULL AND regexp_full_match(p[4], '-?[0-9]{1,16}\.[0-9]{2}')
+"""
+
 LATE_IMPORT_RECORDS_SQL = (
     "SELECT file_path, line_offset, event_time, folder_day, (folder_day - CAST(parsed AS DATE))::INTEGER AS days_late "
     "FROM (SELECT e.*, CAST(regexp_extract(e.file_path, '(?:^|/)dt=([0-9]{4}-[0-9]{2}-[0-9]{2})(?:/|$)', 1) AS DATE) "

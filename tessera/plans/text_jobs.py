@@ -68,6 +68,15 @@ def top_words(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     return textops.top_words(word_counts(spark, data_dir), k)
 
 
+def inverted_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Search index over all files, saved in order of the word so that a lookup reads few row groups."""
+    folder = new_folder(spark, "word-index")
+    index = textops.inverted_index(_lines(spark, data_dir))
+    # The file is part of the range, so a word found in very many files is spread over tasks.
+    index.repartitionByRange("word", "file_path").sortWithinPartitions("word", "file_path").write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
 def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated number of distinct whitespace-separated words."""
     return textops.approx_distinct_words(_lines(spark, data_dir))
@@ -160,6 +169,12 @@ SELECT row_number() OVER (ORDER BY encode(word))::BIGINT AS pos, word, count
 FROM (""" + WORD_COUNT_SQL + r""")
 """
 
+INVERTED_INDEX_SQL = r"""
+SELECT word, file_path, count(*)::BIGINT AS count, min(line_offset) AS first_offset
+FROM (SELECT file_path, line_offset, unnest(regexp_extract_all(line, '[^ \t\n\r\f]+')) AS word FROM text_lines)
+GROUP BY word, file_path
+"""
+
 TOP_WORDS_SQL = r"""
 SELECT row_number() OVER (ORDER BY count DESC, encode(word))::INTEGER AS rank, word, count
 FROM (""" + WORD_COUNT_SQL + r""")

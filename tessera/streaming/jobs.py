@@ -289,6 +289,49 @@ def latest_minute_counts(spark: SparkSession, out: str) -> DataFrame:
     return updates.groupBy("minute_start_ms").agg(F.max("lines").alias("lines"), F.max("late_lines").alias("late_lines"))
 
 
+def start_hourly_word_counts(stream: DataFrame, out: str, checkpoint: str, time_col: str = "sent_at",
+                             text_col: str = "line", trigger: dict | None = None,
+                             state_partitions: int | None = None) -> StreamingQuery:
+    """Keep a count per word and UTC hour of ``time_col``, however late a line arrives.
+
+    Each batch emits the counts it changed; :func:`trending_words` ranks the state.
+    """
+    words = stream.select(time_col, F.explode(tokens(F.col(text_col), "space_nonempty")).alias("word"))
+    counts = words.groupBy(F.window(time_col, "1 hour"), "word").agg(F.count(F.lit(1)).alias("count"))
+    return start_query(counts, checkpoint, batch_folder_sink(out), mode="update", trigger=trigger,
+                       settings=state_settings(stream.sparkSession, state_partitions))
+
+
+def trending_words(spark: SparkSession, checkpoint: str, k: int = 10) -> DataFrame:
+    """``hour_start, rank, word, count``: the ``k`` most frequent words of each hour, ties in byte order."""
+    counts = spark.read.format("statestore").load(checkpoint).select(
+        F.col("key.window.start").alias("hour_start"), F.col("key.word").alias("word"), F.col("value.count").alias("count")
+    )
+    order = Window.partitionBy("hour_start").orderBy(F.desc("count"), "word")
+    ranked = counts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return ranked.select("hour_start", "rank", "word", "count")
+
+
+def start_latest_values(records: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
+                        state_partitions: int | None = None) -> StreamingQuery:
+    """Keep the record of greatest offset per topic, partition and key; records without a key are left out.
+
+    Repeated records change nothing.  :func:`latest_values` reads the table.
+    """
+    keyed = records.where(F.col("key").isNotNull())
+    latest = keyed.groupBy("topic", "partition", "key").agg(F.max(F.struct("offset", "value")).alias("latest"))
+    return start_query(latest, checkpoint, batch_folder_sink(out), mode="update", trigger=trigger,
+                       settings=state_settings(records.sparkSession, state_partitions))
+
+
+def latest_values(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """``topic, partition, key, offset, value`` of every key whose latest value isn't null."""
+    state = spark.read.format("statestore").load(checkpoint)
+    return state.select("key.topic", "key.partition", "key.key", "value.max.offset", "value.max.value").where(
+        F.col("value").isNotNull()
+    )
+
+
 def topic_records_as_text(records: DataFrame) -> DataFrame:
     """``topic, partition, offset, key, value`` with key and value decoded from UTF-8."""
     return records.select(

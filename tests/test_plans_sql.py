@@ -18,6 +18,7 @@ CASES = [
     (text_jobs.count_matching, text_jobs.COUNT_MATCHING_SQL),
     (text_jobs.sort_by_key, text_jobs.SORT_BY_KEY_SQL),
     (text_jobs.top_words, text_jobs.TOP_WORDS_SQL),
+    (text_jobs.inverted_index, text_jobs.INVERTED_INDEX_SQL),
     (text_jobs.file_write_read, text_jobs.FILE_WRITE_READ_SQL),
     (record_jobs.people, record_jobs.PEOPLE_SQL),
     (record_jobs.parquet_sink, record_jobs.PEOPLE_SQL),
@@ -34,6 +35,7 @@ CASES = [
     (record_jobs.table_load, record_jobs.TABLE_LOAD_SQL),
     (record_jobs.sum_by_key, record_jobs.SUM_BY_KEY_SQL),
     (record_jobs.format_rows, record_jobs.FORMAT_ROWS_SQL),
+    (import_jobs.import_records, import_jobs.IMPORT_RECORDS_SQL),
     (import_jobs.split_fields, import_jobs.SPLIT_FIELDS_SQL),
     (import_jobs.fingerprint_rows, import_jobs.FINGERPRINT_SQL),
     (import_jobs.reverse_keys, import_jobs.REVERSE_KEYS_SQL),
@@ -55,6 +57,7 @@ CASES = [
     (cell_jobs.cells_get, cell_jobs.CELLS_GET_SQL),
     (cell_jobs.cells_scan, cell_jobs.CELLS_SCAN_SQL),
     (cell_jobs.cells_scan_range, cell_jobs.CELLS_SCAN_RANGE_SQL),
+    (cell_jobs.cells_as_table, cell_jobs.CELLS_AS_TABLE_SQL),
     (cell_jobs.cells_create, cell_jobs.CELLS_CREATE_SQL),
     (cell_jobs.cells_drop, cell_jobs.CELLS_DROP_SQL),
     (cell_jobs.cell_table_maintenance, cell_jobs.CELLS_DELETE_ROWS_SQL),
