@@ -141,3 +141,34 @@ def test_rebalance_by_key_keeps_a_key_in_one_partition(spark):
     # Round robin from each input partition: sizes differ by at most one row per input partition.
     assert len(sizes) == 8 and max(sizes) - min(sizes) <= df.rdd.getNumPartitions()
     assert sorted(tuple(r) for r in even.drop("pid").collect()) == sorted(rows)
+
+
+def test_latest_values_follow_offsets_and_deletions(spark, scratch_dir):
+    folder, out, ck = (os.path.join(scratch_dir, p) for p in ("log", "out", "ck"))
+    rows = [  # key, value, partition, offset
+        ("a", "old", 0, 0), ("a", "new", 0, 2), ("b", "x", 0, 1), ("c", "", 1, 0), (None, "no key", 0, 3),
+        ("b", None, 0, 4), ("a", "old", 0, 0), ("a", "elsewhere", 1, 1), ("", "empty key", 0, 5),
+    ]
+    for wave in (rows[:5], rows[5:]):
+        log = spark.createDataFrame(wave, "key string, value string, partition int, offset long").select(
+            F.col("key").cast("binary"), F.col("value").cast("binary"), F.lit("t").alias("topic"), "partition", "offset",
+            F.timestamp_millis(F.lit(0)).alias("timestamp"),
+        )
+        log.write.mode("append").parquet(folder)
+        jobs.run_to_end(jobs.start_latest_values(sources.topics_stream(spark, ["t"], "parquet", folder), out, ck))
+    got = {(r.partition, bytes(r.key), r.offset, bytes(r.value)) for r in jobs.latest_values(spark, ck).collect()}
+    assert got == {(0, b"a", 2, b"new"), (1, b"c", 0, b""), (1, b"a", 1, b"elsewhere"), (0, b"", 5, b"empty key")}
+
+
+def test_trending_words_count_late_lines_in_their_hour(spark, scratch_dir):
+    folder, out, ck = (os.path.join(scratch_dir, p) for p in ("in", "out", "ck"))
+    hour = 3_600_000
+    for wave in ([(0, "b a a"), (hour, "c"), (5 * hour, "d")], [(hour - 1, "b c"), (2 * hour, " ")]):
+        lines = spark.createDataFrame(wave, "ms long, line string").select(F.timestamp_millis("ms").alias("sent_at"), "line")
+        lines.write.mode("append").parquet(folder)
+        stream = sources.table_files_stream(spark, folder, "sent_at timestamp, line string")
+        jobs.run_to_end(jobs.start_hourly_word_counts(stream, out, ck))
+    top = jobs.trending_words(spark, ck, k=2).select(F.unix_millis("hour_start"), "rank", "word", "count")
+    assert sorted(tuple(r) for r in top.collect()) == [
+        (0, 1, "a", 2), (0, 2, "b", 2), (hour, 1, "c", 1), (5 * hour, 1, "d", 1)
+    ]
