@@ -88,14 +88,17 @@ def encode_texts(docs: DataFrame, ranks: list[bytes], keep: list, text: str = "t
 
 
 def encode_and_decode(docs: DataFrame, ranks: list[bytes], keep: list, text: str = "text", pattern: str = PATTERN) -> DataFrame:
-    """``keep`` columns, ``ids`` and ``decoded``, the bytes that the ids stand for, in one pass over the texts."""
+    """``keep`` columns, ``ids`` and ``decoded``, the bytes that the ids stand for, in one pass over the texts.
+
+    Ids and decoded bytes are held together, so fewer texts go at a time than in :func:`encode_texts`.
+    """
     model = serialise_model(ranks)
 
     def compute(texts: pa.Array) -> list:
         ids = id_lists(*_encoder(model, pattern).encode(texts))
         return [ids, bytes_of_ids(ids, ranks)]
 
-    return map_texts(docs, text, keep, compute, "ids array<int>, decoded binary", TEXT_BYTES)
+    return map_texts(docs, text, keep, compute, "ids array<int>, decoded binary", TEXT_BYTES // 2)
 
 
 def bytes_of_ids(ids: pa.ListArray, ranks: list[bytes]) -> pa.Array:
