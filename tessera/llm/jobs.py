@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import bpe, embeddings, langid, mixing, quality, simhash, token_files, toxicity, url_rules
-from tessera.llm.common import held_out
+from tessera.llm import bpe, embeddings, langid, metric_tree, mixing, quality, simhash, token_files, toxicity, url_rules
+from tessera.llm import vector_codes as codes
+from tessera.llm.common import held_out, saved
 from tessera.session import new_folder
 from tessera.sources.tables import read_table
 
@@ -84,3 +85,22 @@ def bpe_round_trip(spark: SparkSession, sf_dir: str, tokenizers: str | None = No
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def best_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 vectors with the highest inner product for every vector whose id is divisible by 20."""
+    return metric_tree.best_matches(read_table(spark, sf_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def vector_codes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Codes of all vectors, their errors and those of each label, with a digest of the codebooks."""
+    coded, books = codes.compress_vectors(read_table(spark, sf_dir, "embeddings"), ["vec_id", "label"])
+    coded = saved(coded, "vector-codes")
+    of_label = coded.groupBy(F.col("label").alias("_label_")).agg(F.sum("error").alias("label_error"))
+    return coded.join(of_label, F.col("label").eqNullSafe(F.col("_label_"))).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(books.sha256()).alias("codebooks_sha256"),
+    )
