@@ -8,6 +8,8 @@ letter, and formatting names the zone to the writer.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,9 +18,22 @@ from pyspark.sql import functions as F
 MOST_MILLIS = (1 << 63) // 1000 - 1
 
 
+def _year_shape(fmt: str) -> str:
+    """A pattern that a text in ``fmt`` matches if its year, where written ``yyyy``, has four digits and no sign.
+
+    The parser itself takes longer and signed years.
+    """
+    shape = ""
+    for part in re.finditer(r"'(?:[^']|'')*'|([A-Za-z])\1*|[^A-Za-z']", fmt):
+        letters = part[1]
+        shape += "[0-9]{4}" if part[0] == "yyyy" else ".+" if letters or part[0][0] == "'" else re.escape(part[0])
+    return rf"(?s)\A{shape}\z"
+
+
 def parse_instant(c: Column, fmt: str, tz: str = "UTC") -> Column:
     """Timestamp of ``c`` read strictly with ``fmt`` in zone ``tz``; null if it doesn't read."""
-    return F.try_to_timestamp(F.concat(c, F.lit(" " + tz)), F.lit(fmt + " VV"))
+    shaped = F.when(c.rlike(_year_shape(fmt)), c)
+    return F.try_to_timestamp(F.concat(shaped, F.lit(" " + tz)), F.lit(fmt + " VV"))
 
 
 def format_instant(ts: Column, fmt: str, tz: str = "UTC") -> Column:

@@ -144,7 +144,7 @@ def spread_evenly(stream: DataFrame, tasks: int, id_col: str) -> DataFrame:
     they contain; dealing in turn would begin anew with every batch.
     """
     task = F.pmod(F.xxhash64(id_col), F.lit(tasks)).cast("int")
-    return stream.withColumn("task", task).repartition(tasks, "task")
+    return stream.withColumn("task", task).repartitionById(tasks, "task")
 
 
 def batch_counts(batch: DataFrame, batch_col: str, text_col: str = "line", mode: str = "space") -> DataFrame:

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.functions.fields import split_dropping_trailing
-from tessera.functions.times import millis_to_time, time_reformat
+from tessera.functions.times import millis_to_time, time_reformat, time_to_millis
 from tessera.sources.records import infer_json_schema, parse_json
 from tessera.streaming import jobs, sources
 
@@ -36,7 +36,8 @@ def test_trailing_empty_fields_are_dropped(spark, text, sep, fields):
 JSON_LINES = {
     '{"name": "a"}': True, ' {"name": "b"} ': True, "": False, "  ": False, '{"name": "c"': False,
     '{"name": "d"} trailing': False, '{"name": "e"}{"name": "f"}': False, '{"name": "g"},{"name": "h"}': False,
-    "[1]": False, "1": False,
+    "[1]": False, "1": False, '{"name":"a"},{"name":"b"}]': False, '{"name":"a"},2] junk': False, '{"name":"a"}]': False,
+    '{"name":"a"},"z":1} junk': False, '{"name":"a"}}': False, '{"name":"i","z":{"v":[0]}}\t': True,
 }
 
 
@@ -67,6 +68,15 @@ def test_times_ignore_the_session_at_clock_changes(spark):
         spark.conf.set("spark.sql.session.timeZone", before)
 
 
+def test_years_have_four_digits_and_no_sign(spark):
+    texts = ["+12016-12-10 00:00:00", "-2016-12-10 00:00:00", "12016-12-10 00:00:00", "2016-12-10 00:00:00", "2016-12-10 00:00:00\n"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] for r in rows.select(time_to_millis(F.col("t"), "yyyy-MM-dd HH:mm:ss")).collect()]
+    assert got == [*texts[:3], "1481328000000", texts[4]]
+    literal = spark.createDataFrame([("20161210T05",)], "t string").select(time_to_millis(F.col("t"), "yyyyMMdd'T'HH"))
+    assert literal.first()[0] == "1481346000000"
+
+
 def test_old_topic_records_are_kept(spark, scratch_dir):
     log, out, ck = (os.path.join(scratch_dir, p) for p in ("log", "out", "ck"))
     schema = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"

@@ -172,3 +172,15 @@ def test_trending_words_count_late_lines_in_their_hour(spark, scratch_dir):
     assert sorted(tuple(r) for r in top.collect()) == [
         (0, 1, "a", 2), (0, 2, "b", 2), (hour, 1, "c", 1), (5 * hour, 1, "d", 1)
     ]
+
+
+def test_records_are_processed_by_the_task_they_report(spark, scratch_dir):
+    folder, out, ck = (os.path.join(scratch_dir, p) for p in ("in", "out", "ck"))
+    for wave in range(3):
+        spark.range(wave * 400, wave * 400 + 400).select(F.col("id").alias("seq"), F.lit("same").alias("line")).write.mode("append").parquet(folder)
+    stream = sources.table_files_stream(spark, folder, "seq long, line string", max_files_per_trigger=2)
+    spread = jobs.spread_evenly(stream, 3, "seq").withColumn("partition", F.spark_partition_id())
+    jobs.run_to_end(jobs.start_query(spread, ck, jobs.batch_folder_sink(out)))
+    shares = spark.read.parquet(out).groupBy("task", "partition").count().collect()
+    assert sorted((r.task, r.partition) for r in shares) == [(0, 0), (1, 1), (2, 2)]
+    assert sum(r["count"] for r in shares) == 1200 and all(330 < r["count"] < 470 for r in shares)

@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import os
 
+import pandas as pd
+import pyarrow as pa
 import pytest
 
 from tessera.plans import text_jobs
+from tessera.session import shared_root
+from tessera.sources import text as text_files
 from tessera.sources.dated import read_date_range, write_by_day
 from tessera.sources.text import read_lines, read_lines_with_offsets, write_line_files
 
@@ -146,3 +150,37 @@ def test_date_range_over_text_folders(spark, scratch_dir):
     root = os.path.join(scratch_dir, "landing")
     got = read_date_range(spark, root, "2016-12-10", "2016-12-20", fmt="text")
     assert sorted(r.value for r in got.collect()) == ["day 10", "day 15", "day 20"]
+
+
+def test_new_content_replaces_old_of_equal_length(spark, scratch_dir):
+    for text in ("old", "new"):
+        write_line_files(spark.createDataFrame([("/a.txt", 0, text), ("/b.txt", 0, "b")], LINES_SCHEMA), scratch_dir)
+        assert {r.file_path: r.line for r in read_lines(spark, scratch_dir, root=scratch_dir).collect()} == {"/a.txt": text, "/b.txt": "b"}
+
+
+def test_a_repeated_join_keeps_the_file_in_place(scratch_dir, monkeypatch):
+    class Task:
+        number = 0
+
+        def taskAttemptId(self):
+            return Task.number
+
+    monkeypatch.setattr(text_files.TaskContext, "get", staticmethod(Task))
+    rows = pa.RecordBatch.from_pydict({"file_path": ["/f.txt", "/f.txt"], "line_offset": [0, 2], "line": ["a", None], "_file_id": [5, 5]})
+    hidden = f"{scratch_dir}/.chunks"
+    (chunk,) = next(text_files._chunk_writer(hidden)(iter([rows]))).to_pylist()
+    assert (chunk["lines"], chunk["bytes"]) == (2, 3)
+    files = pd.DataFrame([{"file_path": "/f.txt", "chunks": [chunk["chunk"]], "lines": 2, "bytes": 3}])
+    for Task.number in (1, 2):
+        (total,) = next(text_files._chunk_joiner(scratch_dir, hidden)(iter([files]))).to_dict("records")
+        assert total == {"file_path": "/f.txt", "lines": 2, "bytes": 3}
+        with open(os.path.join(scratch_dir, "f.txt")) as file:
+            assert file.read() == "a\n\n"
+
+
+def test_offsets_copy_and_shuffle_nothing(spark, scratch_dir, capsys):
+    write_line_files(spark.createDataFrame([("/a.txt", 0, "x")], LINES_SCHEMA), scratch_dir)
+    before = set(os.listdir(shared_root(spark).removeprefix("file:")))
+    read_lines_with_offsets(spark, scratch_dir).explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert set(os.listdir(shared_root(spark).removeprefix("file:"))) == before
