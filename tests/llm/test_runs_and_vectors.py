@@ -85,7 +85,7 @@ def test_vector_codes(spark, n):
         for p, e in np.ndindex(entries.shape[:2] if not last else (0, 0)):
             if (nearest[:, p] == e).any():
                 entries[p, e] = whole[nearest[:, p] == e, p].sum(axis=0) // (nearest[:, p] == e).sum()
-    assert (books.entries == entries).all() or not n
+    assert not n or (books.entries == entries).all()
     expected = {i: (bytes(c.tolist()), int(a.min(axis=1).sum())) for i, (c, a) in enumerate(zip(nearest, apart))}
     assert {r.vec_id: (bytes(r.code), r.error) for r in coded.collect()} == expected
 
