@@ -3,15 +3,19 @@
 A cell table holds sparse cells ``row_key binary, family string, qualifier
 binary, ts bigint, value binary``; a cell is identified by (row_key, family,
 qualifier) and keeps only its newest version.  The table is a catalog table
-over Parquet whose declared families and bucket count are table properties.
+over Parquet whose declared families are a table property.
 
 A change appends: its puts and the keys of its deleted rows are written to
 folders of their own and then added to the table as a partition, which makes
 the change visible as a whole.  No file is ever rewritten, so a change costs
 what it holds and not what the table holds, a failed attempt leaves nothing
-that readers see, and results read earlier stay readable.  Reading keeps the
-newest version of each cell and leaves out rows deleted later.  :func:`compact`
-merges the changes so far into one sorted copy; run it after many changes.
+that readers see, and results read earlier stay readable.
+
+:func:`compact` merges all changes into a base: one copy of the table, sorted
+by cell key, with an index of the keys in each file.  Reading takes the base as
+it is and merges only the cells that later changes touch, so the base isn't
+shuffled while changes are small.  :func:`tidy` keeps the number of changes
+bounded.  One process at a time may change a table; any number may read it.
 
 The set-at-a-time transforms (:func:`upsert`, :func:`delete_rows`,
 :func:`get_rows`, :func:`scan`, ...) work on any DataFrame of cells; the
@@ -20,9 +24,12 @@ The set-at-a-time transforms (:func:`upsert`, :func:`delete_rows`,
 
 from __future__ import annotations
 
+import logging
 import re
 import uuid
+from collections.abc import Callable
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -49,7 +56,12 @@ _STORED_DDL = (
     "row_key BINARY, family STRING, qualifier BINARY, ts BIGINT, value BINARY, seq BIGINT, "
     "change STRING, removed BOOLEAN"
 )
-_MERGED = ".merged-"  # "." sorts after "-": a merged copy follows what it merges and precedes the next change
+# "." sorts after "-": merged changes follow what they merge and precede the next change.
+_JOINED, _BASE = ".joined-", ".merged-"
+_RANGES = "_key-ranges"  # readers of tables skip names with a leading underscore
+_FEED_PROPERTY = "cell.applied."
+MOST_CHANGES = 16
+MOST_INDEXED_LOOKUPS = 1_000
 _STORED_BEFORE_PUTS = -(1 << 62)
 
 
@@ -121,18 +133,22 @@ def drop_cell_table(spark: SparkSession, table: str, purge: bool = True) -> bool
     try:
         location = table_location(spark, table) if table_exists(spark, table) else None
         spark.sql(f"DROP TABLE IF EXISTS {_quote_ident(table)}")
-        if purge and location:
-            for folder in own_folders(f"cells-{table}-"):
-                if location.rstrip("/").endswith(folder.rsplit("/", 1)[-1]):
-                    remove_own_folder(folder)
-        return not table_exists(spark, table)
-    except Exception:
+    except PySparkException as failure:
+        logging.getLogger(__name__).warning("table %s was not dropped: %s", table, failure)
         return False
+    if purge and location:
+        for folder in own_folders(f"cells-{table}-"):
+            if location.rstrip("/").endswith(folder.rsplit("/", 1)[-1]):
+                remove_own_folder(folder)
+    return True
 
 
-def _partitions(spark: SparkSession, table: str) -> list[str]:
-    """``change=<id>/removed=<flag>`` of every visible change, oldest first."""
-    return sorted(r[0] for r in spark.sql(f"SHOW PARTITIONS {_quote_ident(table)}").collect())
+def _partitions(spark: SparkSession, table: str) -> tuple[str | None, list[str]]:
+    """The partition of the base, if there is one, and ``change=<id>/removed=<flag>`` of every later change, oldest first."""
+    found = sorted(r[0] for r in spark.sql(f"SHOW PARTITIONS {_quote_ident(table)}").collect())
+    bases = [i for i, p in enumerate(found) if _BASE in p]
+    # What precedes the last base is merged in it, and about to leave the table.
+    return (found[bases[-1]], found[bases[-1] + 1 :]) if bases else (None, found)
 
 
 def _change_of(partition: str) -> str:
@@ -146,22 +162,44 @@ def _stored(spark: SparkSession, location: str, partitions: list[str]) -> DataFr
     return reader.parquet(*(f"{location}/{p}" for p in partitions))
 
 
+def _changes(spark: SparkSession, location: str, partitions: list[str]) -> tuple[DataFrame, DataFrame | None]:
+    """Versions put by changes and not removed by a later one; and the row keys that changes removed, if any."""
+    removals = [p for p in partitions if p.endswith("removed=true")]
+    versions = _stored(spark, location, [p for p in partitions if p not in removals])
+    if not removals:
+        return versions, None
+    removed = _stored(spark, location, removals).groupBy("row_key").agg(F.max("change").alias("_removed_by"))
+    versions = versions.join(removed, "row_key", "left").where(
+        F.col("_removed_by").isNull() | (F.col("change") > F.col("_removed_by"))
+    )
+    return versions.drop("_removed_by"), removed.select("row_key")
+
+
+def _merged(base: DataFrame | None, versions: DataFrame, removed: DataFrame | None) -> DataFrame:
+    """``base``, one version per cell, after later changes.
+
+    Only cells with a later version are merged; the planner broadcasts their keys when they are few.
+    """
+    if base is None:
+        return newest_versions(versions, "change", "seq")
+    if removed is not None:
+        base = base.join(removed, "row_key", "left_anti")
+    touched = versions.select(*CELL_KEY).distinct()
+    rivals = base.join(touched, CELL_KEY, "left_semi").unionByName(versions)
+    untouched = base.join(touched, CELL_KEY, "left_anti").select(*CELL_COLUMNS)
+    return untouched.unionByName(newest_versions(rivals, "change", "seq"))
+
+
 def read_cells(spark: SparkSession, table: str) -> DataFrame:
     """Cells of ``table`` as of this call; later changes don't affect the result.
 
     Filters on the row key reach the stored files.
     """
-    location, partitions = table_location(spark, table), _partitions(spark, table)
-    removals = [p for p in partitions if p.endswith("removed=true")]
-    versions = _stored(spark, location, [p for p in partitions if p not in removals])
-    if len(partitions) == 1 and _MERGED in partitions[0]:
-        return versions.select(*CELL_COLUMNS)
-    if removals:
-        removed = _stored(spark, location, removals).groupBy("row_key").agg(F.max("change").alias("_removed_by"))
-        versions = versions.join(removed, "row_key", "left").where(
-            F.col("_removed_by").isNull() | (F.col("change") > F.col("_removed_by"))
-        )
-    return newest_versions(versions, "change", "seq")
+    location, (base, changes) = table_location(spark, table), _partitions(spark, table)
+    stored = _stored(spark, location, [base]) if base else None
+    if base and not changes:
+        return stored.select(*CELL_COLUMNS)
+    return _merged(stored, *_changes(spark, location, changes))
 
 
 # ---- set-at-a-time transforms ------------------------------------------------
@@ -274,68 +312,163 @@ def get_row_in_table(spark: SparkSession, table: str, key: bytes) -> DataFrame:
     return get_row(read_cells(spark, table), key)
 
 
+def _files_with(spark: SparkSession, location: str, base: str, keys: DataFrame) -> DataFrame:
+    """The base's files whose key range holds one of ``keys``."""
+    ranges = spark.read.parquet(f"{location}/{_RANGES}/{_change_of(base)}")
+    held = (F.col("row_key") >= F.col("first_key")) & (F.col("row_key") <= F.col("last_key"))
+    files = [r.file for r in ranges.join(F.broadcast(keys), held, "left_semi").select("file").collect()]
+    reader = spark.read.schema(_STORED_DDL).option("basePath", location)
+    return reader.parquet(*(f"{location}/{base}/{name}" for name in files)) if files else _stored(spark, location, [])
+
+
 def get_rows_in_table(spark: SparkSession, table: str, keys: DataFrame, key_col: str = "row_key") -> DataFrame:
-    """Cells of the requested rows of ``table``; a key requested twice is answered once."""
-    return get_rows(read_cells(spark, table), keys, key_col)
+    """Cells of the requested rows of ``table``; a key requested twice is answered once.
+
+    For up to ``MOST_INDEXED_LOOKUPS`` keys, only those files of the base are
+    opened that can hold them; more keys are joined with the whole table.
+    """
+    location, (base, changes) = table_location(spark, table), _partitions(spark, table)
+    wanted = keys.select(F.col(key_col).alias("row_key")).where(F.col("row_key").isNotNull()).distinct()
+    few = wanted.limit(MOST_INDEXED_LOOKUPS + 1).collect() if base else []
+    if not base or len(few) > MOST_INDEXED_LOOKUPS:
+        return get_rows(read_cells(spark, table), keys, key_col)
+    wanted = spark.createDataFrame(few, "row_key binary")
+    stored = get_rows(_files_with(spark, location, base, wanted), wanted)
+    versions, removed = _changes(spark, location, changes)
+    return _merged(stored, get_rows(versions, wanted), removed).select(*CELL_COLUMNS)
+
+
+def _add_partitions(spark: SparkSession, table: str, partitions: list[str]) -> None:
+    spark.sql(f"ALTER TABLE {_quote_ident(table)} ADD {' '.join(map(_spec, partitions))}")
 
 
-def _add_partitions(spark: SparkSession, table: str, change: str, removed_flags: list[str]) -> None:
-    specs = " ".join(f"PARTITION (change = '{change}', removed = {flag})" for flag in removed_flags)
-    spark.sql(f"ALTER TABLE {_quote_ident(table)} ADD {specs}")
+def _spec(partition: str) -> str:
+    return f"PARTITION (change = '{_change_of(partition)}', removed = {partition.rsplit('=', 1)[1]})"
+
+
+def _feed_of(change: str) -> tuple[str, int] | None:
+    """The feed and number in the id of a change that has them."""
+    found = re.match(r"\d+-(\w+)\.(\d+)-", change, re.ASCII)
+    return (found[1], int(found[2])) if found else None
+
+
+def _last_applied(spark: SparkSession, table: str, changes: list[str]) -> dict[str, int]:
+    """The greatest number applied of every feed, from the table's properties and its changes."""
+    rows = spark.sql(f"SHOW TBLPROPERTIES {_quote_ident(table)}").collect()
+    last = {r.key.removeprefix(_FEED_PROPERTY): int(r.value) for r in rows if r.key.startswith(_FEED_PROPERTY)}
+    for feed, number in filter(None, (_feed_of(_change_of(p)) for p in changes)):
+        last[feed] = max(number, last.get(feed, -1))
+    return last
+
+
+def add_change(spark: SparkSession, table: str, write: Callable[[str], list[str]], feed: tuple[str, int] | None = None) -> bool:
+    """Make what ``write`` puts into a new folder a change of ``table``.
+
+    ``write`` gets the folder's path and returns which of its parts count:
+    ``removed=false`` for puts, ``removed=true`` for the keys of deleted rows.
+    ``feed`` is a name (ASCII letters, digits and ``_``) and a number that grows
+    with each change of that feed.  A number that isn't above the last one
+    applied is left out and gives False, so a stream may hand over a batch
+    again after a failure.
+    """
+    base, changes = _partitions(spark, table)
+    if feed:
+        if not re.fullmatch(r"\w+", feed[0], re.ASCII):
+            raise ValueError(f"feed {feed[0]!r} has other characters than letters, digits and _")
+        if feed[1] <= _last_applied(spark, table, changes).get(feed[0], -1):
+            return False
+    newest = _change_of(changes[-1] if changes else base) if changes or base else "0" * 12
+    source = f"{feed[0]}.{feed[1]}" if feed else ""
+    change = f"change={int(newest[:12]) + 1:012d}-{source}-{uuid.uuid4().hex[:12]}"
+    parts = write(f"{table_location(spark, table)}/{change}")
+    if parts:
+        _add_partitions(spark, table, [f"{change}/{part}" for part in parts])
+    return bool(parts)
+
+
+def puts_writer(puts: DataFrame, order_col: str | None):
+    """A Parquet writer of ``puts`` whose Bloom filters let lookups skip files that lack a key."""
+    return _with_seq(puts, order_col).write.option("parquet.bloom.filter.enabled#row_key", "true")
 
 
 def apply_changes(
     spark: SparkSession, table: str, puts: DataFrame | None = None, deletes: DataFrame | None = None,
-    order_col: str | None = "batch_id", key_col: str = "row_key", label: str | None = None,
+    order_col: str | None = "batch_id", key_col: str = "row_key", feed: tuple[str, int] | None = None,
 ) -> bool:
     """Apply ``puts`` (newest wins per cell), then remove the rows listed in ``deletes``.
 
-    Only the change itself is written.  A change whose ``label`` (ASCII
-    letters, digits and ``_``) the table already holds is left out and gives
-    False, so a stream may hand over a batch again after a failure.  The
-    caller checks families first.
+    Only the change itself is written, by the tasks that compute it.  See
+    :func:`add_change` for ``feed`` and the result.  The caller checks families first.
     """
-    if label is not None and not re.fullmatch(r"\w+", label, re.ASCII):
-        raise ValueError(f"label {label!r} has other characters than letters, digits and _")
-    changes = [_change_of(p) for p in _partitions(spark, table)]
-    if label is not None and any(c.split("-")[1] == label for c in changes):
-        return False
-    number = 1 + (int(changes[-1][:12]) if changes else 0)
-    change = f"{number:012d}-{label or ''}-{uuid.uuid4().hex[:12]}"
-    folder = f"{table_location(spark, table)}/change={change}"
-    flags = []
-    if puts is not None:
-        # The tasks that compute the puts write them; Bloom filters let lookups skip files that lack a key.
-        writer = _with_seq(puts, order_col).write.option("parquet.bloom.filter.enabled#row_key", "true")
-        writer.parquet(f"{folder}/removed=false")
-        flags.append("false")
-    if deletes is not None:
-        doomed = deletes.select(F.col(key_col).alias("row_key")).where(F.col("row_key").isNotNull()).distinct()
-        doomed.write.parquet(f"{folder}/removed=true")
-        flags.append("true")
-    if flags:
-        _add_partitions(spark, table, change, flags)
-    return bool(flags)
+
+    def write(folder: str) -> list[str]:
+        if puts is not None:
+            puts_writer(puts, order_col).parquet(f"{folder}/removed=false")
+        if deletes is not None:
+            doomed = deletes.select(F.col(key_col).alias("row_key")).where(F.col("row_key").isNotNull()).distinct()
+            doomed.write.parquet(f"{folder}/removed=true")
+        return ["removed=false"] * (puts is not None) + ["removed=true"] * (deletes is not None)
+
+    return add_change(spark, table, write, feed)
+
+
+def _replace(spark: SparkSession, table: str, old: list[str], new: list[str]) -> None:
+    """Put ``new`` partitions in the place of ``old`` ones; the feeds of these are remembered."""
+    applied = ", ".join(f"'{_FEED_PROPERTY}{feed}' = '{n}'" for feed, n in _last_applied(spark, table, old).items())
+    if applied:
+        spark.sql(f"ALTER TABLE {_quote_ident(table)} SET TBLPROPERTIES ({applied})")
+    _add_partitions(spark, table, new)
+    spark.sql(f"ALTER TABLE {_quote_ident(table)} DROP IF EXISTS {', '.join(map(_spec, old))}")
 
 
 def compact(spark: SparkSession, table: str) -> bool:
-    """Merge the changes so far into one copy sorted by cell key; False if there is nothing to merge.
+    """Merge all changes so far into a new base; False if there is nothing to merge.
 
-    The copy is in range partitions, so a row that holds a third of all cells
+    The base is in range partitions, so a row that holds a third of all cells
     is spread over many files, and key lookups and key-range scans skip most
-    of them.  Changes made meanwhile stay in force.  The merged changes leave
-    the table but their files stay for readers that hold them.  Labels of
-    merged changes are forgotten, so compact a table between runs of a stream.
+    of them.  The files of what was merged stay for readers that hold them.
     """
-    merged = _partitions(spark, table)
-    if not merged or (len(merged) == 1 and _MERGED in merged[0]):
+    base, changes = _partitions(spark, table)
+    if not changes:
         return False
-    change = f"{_change_of(merged[-1])[:12]}{_MERGED}{uuid.uuid4().hex[:12]}"
+    location, change = table_location(spark, table), f"{_change_of(changes[-1])[:12]}{_BASE}{uuid.uuid4().hex[:12]}"
+    new = f"change={change}/removed=false"
     cells = read_cells(spark, table).repartitionByRange(*CELL_KEY).sortWithinPartitions(*CELL_KEY)
-    cells.write.parquet(f"{table_location(spark, table)}/change={change}/removed=false")
-    _add_partitions(spark, table, change, ["false"])
-    specs = ", ".join(
-        f"PARTITION (change = '{_change_of(p)}', removed = {p.rsplit('=', 1)[1]})" for p in merged
-    )
-    spark.sql(f"ALTER TABLE {_quote_ident(table)} DROP IF EXISTS {specs}")
+    cells.write.parquet(f"{location}/{new}")
+    ranges = _stored(spark, location, [new]).groupBy(F.col("_metadata.file_name").alias("file"))
+    ranges = ranges.agg(F.min("row_key").alias("first_key"), F.max("row_key").alias("last_key"))
+    ranges.write.parquet(f"{location}/{_RANGES}/{change}")
+    _replace(spark, table, ([base] if base else []) + changes, [new])
     return True
+
+
+def join_changes(spark: SparkSession, table: str) -> None:
+    """Merge the changes since the last compaction into one, without touching the base."""
+    _, changes = _partitions(spark, table)
+    location, id_ = table_location(spark, table), f"change={_change_of(changes[-1])[:12]}{_JOINED}"
+    versions, removed = _changes(spark, location, changes)
+    # Removals come first, as a change of their own: they concern the base, not the puts that outlived them.
+    new = [f"{id_}1-{uuid.uuid4().hex[:12]}/removed=false"]
+    puts_writer(newest_versions(versions, "change", "seq"), None).parquet(f"{location}/{new[0]}")
+    if removed is not None:
+        new.append(f"{id_}0-{uuid.uuid4().hex[:12]}/removed=true")
+        removed.write.parquet(f"{location}/{new[1]}")
+    _replace(spark, table, changes, new)
+
+
+def tidy(spark: SparkSession, table: str, most_changes: int = MOST_CHANGES) -> None:
+    """Keep the number of changes at ``most_changes`` or less.
+
+    Changes are joined with each other, and with the base once they hold half
+    as many versions.  So a version is rewritten a number of times that grows
+    with the logarithm of the table, however many changes there are.
+    """
+    base, changes = _partitions(spark, table)
+    if len(changes) <= most_changes:
+        return
+    location = table_location(spark, table)
+    recent, stored = (_stored(spark, location, p).count() for p in (changes, [base] if base else []))
+    if 2 * recent >= stored:
+        compact(spark, table)
+    else:
+        join_changes(spark, table)

@@ -12,17 +12,21 @@ The spec and the family are checked on the driver before any data is read.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.codec import obfuscate_text
 from tessera.functions.rowkeys import KeySpec
 from tessera.operators import cells as cellops
+from tessera.session import session_settings
 
 BAD_LINE = "bad import line at "  # how the failure of a strict import begins
 BAD_REASON = "missing_field"
+_REJECTS = "file_path string, line_offset long, line string"
+_PLACE = ["file_path", "line_offset", "line"]
 
 
 @dataclass(frozen=True)
@@ -77,18 +81,17 @@ def fail_on_bad_lines(annotated: DataFrame) -> DataFrame:
     return annotated.where(F.when(F.col("bad"), F.raise_error(message)).otherwise(F.lit(True)))
 
 
-def to_cells(annotated: DataFrame, opts: ImportOptions, text_col: str = "line") -> DataFrame:
-    """Cells for the good lines of ``annotated``."""
+def _cell_columns(opts: ImportOptions, text_col: str = "line") -> dict[str, Column]:
     value = F.encode(F.col(text_col), opts.charset)
     if opts.value_shift is not None:
         value = obfuscate_text(F.col(text_col), opts.value_shift, opts.charset)
-    return annotated.where(~F.col("bad")).select(
-        F.encode(F.col("row_key"), "UTF-8").alias("row_key"),
-        F.lit(opts.family).alias("family"),
-        F.lit(bytearray(b"")).alias("qualifier"),
-        F.lit(opts.ingest_ms).cast("long").alias("ts"),
-        value.alias("value"),
-    )
+    return {
+        "row_key": F.encode(F.col("row_key"), "UTF-8"),
+        "family": F.lit(opts.family),
+        "qualifier": F.lit(bytearray(b"")),
+        "ts": F.lit(opts.ingest_ms).cast("long"),
+        "value": value,
+    }
 
 
 def counters(annotated: DataFrame, name: str = "import") -> tuple[DataFrame, Observation]:
@@ -113,6 +116,46 @@ class ImportResult:
     bad_lines: int
 
 
+def import_annotated(
+    annotated: DataFrame, table: str, opts: ImportOptions, rejects_path: str, feed: tuple[str, int] | None = None
+) -> dict[str, int]:
+    """Add the good lines of ``annotated`` to ``table``, write the bad ones to ``rejects_path`` and return the counters.
+
+    One job reads the lines and writes cells and rejects to neighbouring
+    folders.  The few rejects are then written again, in their own form, where
+    the caller wants them.  In strict mode the job fails at a bad line, before
+    the table changes.  ``feed`` names a batch that may come again (see
+    :func:`tessera.operators.cells.add_change`); nothing is read if it does.
+    """
+    spark = annotated.sparkSession
+    observed, obs = counters(annotated if opts.skip_bad_lines else fail_on_bad_lines(annotated), f"import-{uuid.uuid4().hex}")
+    good = ~F.col("bad")
+    columns = _cell_columns(opts)
+    placed = observed.select(
+        *(F.when(good, value).alias(name) for name, value in columns.items()),
+        F.when(good, 0).cast("bigint").alias("seq"),
+        *(F.when(~good, F.col(name)).alias(name) for name in _PLACE),
+        F.when(good, "false").otherwise("rejected").alias("removed"),
+    )
+    found: dict[str, int] = {}
+
+    def write(folder: str) -> list[str]:
+        # Two open files for each task, so that its rows need no sorting.
+        with session_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": "2"}):
+            writer = placed.write.partitionBy("removed").option("parquet.bloom.filter.enabled#row_key", "true")
+            writer.parquet(folder)
+        found.update(obs.get)
+        rejected = spark.createDataFrame([], _REJECTS)
+        if found["bad_lines"]:
+            rejected = spark.read.schema(_REJECTS).parquet(f"{folder}/removed=rejected")
+        rejects = rejected.select(*_PLACE, F.lit(BAD_REASON).alias("reason"))
+        rejects.write.mode("overwrite" if feed else "errorifexists").parquet(rejects_path)
+        return ["removed=false"] if found["lines_read"] > found["bad_lines"] else []
+
+    cellops.add_change(spark, table, write, feed)
+    return found
+
+
 def run_import(
     spark: SparkSession, lines: DataFrame, table: str, opts: ImportOptions, families: list[str],
     rejects_path: str,
@@ -121,21 +164,11 @@ def run_import(
 
     ``families`` are the families declared for the table; the import fails
     before reading anything if ``opts.family`` is not one of them.  The table
-    is created when absent.  Bad lines go to Parquet at ``rejects_path``
-    in a first pass that also counts; a second pass appends the cells.
+    is created when absent.  Bad lines go to Parquet at ``rejects_path``.
     """
     spec = opts.key_spec()
     if opts.family not in families:
         raise ValueError(f"family {opts.family!r} is not declared for table {table}")
     cellops.create_cell_table(spark, table, families)
-    annotated = annotate(lines, spec, opts.ingest_ms)
-    observed, obs = counters(annotated)
-    if not opts.skip_bad_lines:
-        observed = fail_on_bad_lines(observed)
-    # Map-only pass: rejects are written and the counters gathered.
-    bad_lines(observed).write.mode("errorifexists").parquet(rejects_path)
-    metrics = obs.get
-    if not opts.skip_bad_lines and metrics.get("bad_lines", 0):
-        raise RuntimeError("bad import lines found in strict mode")
-    cellops.apply_changes(spark, table, puts=to_cells(annotated, opts), order_col=None)
-    return ImportResult(table, rejects_path, int(metrics.get("lines_read", 0)), int(metrics.get("bad_lines", 0)))
+    found = import_annotated(annotate(lines, spec, opts.ingest_ms), table, opts, rejects_path)
+    return ImportResult(table, rejects_path, found["lines_read"], found["bad_lines"])

@@ -106,8 +106,8 @@ def cells_create(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cells_drop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drop ``user_cells`` twice, after giving it a fresh folder; one row ``dropped``."""
-    _fresh_table(spark, data_dir, USER_CELLS)
+    """Drop ``user_cells`` and its data, twice; one row ``dropped``."""
+    cellops.create_cell_table(spark, USER_CELLS, declared_families(spark, data_dir, USER_CELLS))
     first = cellops.drop_cell_table(spark, USER_CELLS)
     second = cellops.drop_cell_table(spark, USER_CELLS)
     gone = not cellops.table_exists(spark, USER_CELLS)

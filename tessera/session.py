@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyarrow import fs
 from pyspark.sql import SparkSession
@@ -65,6 +66,25 @@ def shared_root(spark: SparkSession) -> str:
     return local
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]):
+    """Apply ``settings`` for the length of a block, and restore the session after it.
+
+    A streaming query keeps the settings under which it was started.
+    """
+    previous = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        yield
+    finally:
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
+
 # Folders handed out by new_folder in this process; only these may be removed.
 _OWN_FOLDERS: set[str] = set()
 

@@ -9,34 +9,22 @@ instead of doubling it (``foreachBatch`` is at-least-once).
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState
 
 from tessera.functions.codec import utf8_text
 from tessera.functions.tokens import tokens
 from tessera.operators.ordering import with_position
 from tessera.operators.text import batch_word_counts
+from tessera.session import session_settings
 
-
-@contextmanager
-def _session_settings(spark: SparkSession, settings: dict[str, str]):
-    """Apply ``settings`` while a query starts; a started query keeps its own
-    copy of the session settings, so the session is restored right after."""
-    previous = {k: spark.conf.get(k, None) for k in settings}
-    for k, v in settings.items():
-        spark.conf.set(k, v)
-    try:
-        yield
-    finally:
-        for k, v in previous.items():
-            if v is None:
-                spark.conf.unset(k)
-            else:
-                spark.conf.set(k, v)
+OFFSET_BLOCK, OFFSET_LANES = 1_000, 16
 
 
 def start_query(df: DataFrame, checkpoint: str, sink: Callable[[DataFrame, int], None], mode: str = "append",
@@ -48,7 +36,7 @@ def start_query(df: DataFrame, checkpoint: str, sink: Callable[[DataFrame, int],
     if name:
         writer = writer.queryName(name)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
-    with _session_settings(df.sparkSession, settings or {}):
+    with session_settings(df.sparkSession, settings or {}):
         return writer.start()
 
 
@@ -340,25 +328,56 @@ def topic_records_as_text(records: DataFrame) -> DataFrame:
     )
 
 
+def _unseen(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Rows whose ``place`` no earlier row had; the state holds the places seen as ranges."""
+    starts, ends = (np.array(x, dtype=np.int64) for x in (state.get if state.exists else ([], [])))
+    for rows in batches:
+        places, first = np.unique(rows["place"].to_numpy(), return_index=True)
+        before = np.searchsorted(starts, places, side="right") - 1
+        new = before < 0
+        new[~new] = places[~new] >= ends[before[~new]]
+        yield rows.iloc[np.sort(first[new])].drop(columns=["lane", "place"])
+        # Each new place is a range of its own; ranges that touch become one.
+        starts, ends = (np.sort(np.concatenate([x, places[new] + i])) for i, x in enumerate((starts, ends)))
+        gap = starts[1:] > ends[:-1]
+        starts, ends = starts[np.append(True, gap)[: len(starts)]], ends[np.append(gap, True)[: len(ends)]]
+    state.update((starts.tolist(), ends.tolist()))
+
+
+def each_record_once(records: DataFrame) -> DataFrame:
+    """``records`` of a stream without those whose topic, partition and offset came before, at any time.
+
+    The offsets seen are kept as ranges, so the state of a partition grows with
+    the gaps in its offsets and not with its records.  Blocks of offsets are
+    dealt to lanes, which spread a busy partition over tasks.
+    """
+    block, within = F.floor(F.col("offset") / OFFSET_BLOCK), F.pmod(F.col("offset"), F.lit(OFFSET_BLOCK))
+    laned = records.withColumn("lane", F.pmod(block, F.lit(OFFSET_LANES)).cast("int")).withColumn(
+        "place", (F.floor(block / OFFSET_LANES) * OFFSET_BLOCK + within).cast("bigint")
+    )
+    return laned.groupBy("topic", "partition", "lane").applyInPandasWithState(
+        _unseen, records.schema, "starts array<long>, ends array<long>", "append", "NoTimeout"
+    )
+
+
 def start_topic_copy(records: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
-                     state_partitions: int | None = None) -> StreamingQuery:
-    """Consume topic records as text; each record is kept once per (topic,
-    partition, offset) even when the log delivers it twice.
+                     state_partitions: int | None = None, repeats: bool = True) -> StreamingQuery:
+    """Consume topic records as text.
 
-    The positions seen are kept in state without a time limit, so a backlog of
-    any age is read whole.
+    With ``repeats`` each record is kept once per (topic, partition, offset)
+    even when the log delivers it again, however late.  A broker delivers each
+    offset once and needs no such check.
     """
-    deduped = records.dropDuplicates(["topic", "partition", "offset"])
-    return start_query(topic_records_as_text(deduped), checkpoint, batch_folder_sink(out), trigger=trigger,
+    once = each_record_once(records) if repeats else records
+    return start_query(topic_records_as_text(once), checkpoint, batch_folder_sink(out), trigger=trigger,
                        settings=state_settings(records.sparkSession, state_partitions))
 
 
 def start_topic_word_counts(records: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
-                            state_partitions: int | None = None) -> StreamingQuery:
-    """Running word counts over the values of topic records, each record
-    (topic, partition, offset) counted once."""
-    deduped = records.dropDuplicates(["topic", "partition", "offset"])
-    text = deduped.select(utf8_text(F.col("value")).alias("line")).where(F.col("line").isNotNull())
+                            state_partitions: int | None = None, repeats: bool = True) -> StreamingQuery:
+    """Running word counts over the values of topic records; see :func:`start_topic_copy` for ``repeats``."""
+    once = each_record_once(records) if repeats else records
+    text = once.select(utf8_text(F.col("value")).alias("line")).where(F.col("line").isNotNull())
     return start_running_word_counts(text, out, checkpoint, trigger=trigger, state_partitions=state_partitions)
 
 
@@ -391,7 +410,8 @@ def start_stream_import(stream: DataFrame, table: str, families: list[str], reje
     bad lines are written to ``rejects/epoch=<id>``.
 
     The ingest clock is fixed for the stream, so a resent line maps to the
-    same cell.  A batch replayed after a failure is applied once.
+    same cell.  A batch replayed after a failure is applied once.  Changes are
+    merged as the stream goes on, so their number stays bounded.
     """
     from tessera.operators import cells as cellops
     from tessera.operators import ingest
@@ -402,12 +422,11 @@ def start_stream_import(stream: DataFrame, table: str, families: list[str], reje
         raise ValueError(f"family {opts.family!r} is not declared for table {table}")
     spark = stream.sparkSession
     cellops.create_cell_table(spark, table, families)
-    run = hashlib.md5(checkpoint.encode("utf-8")).hexdigest()[:12]
+    feed = hashlib.md5(checkpoint.encode("utf-8")).hexdigest()[:12]
 
     def sink(batch: DataFrame, epoch_id: int) -> None:
         annotated = ingest.annotate(batch, spec, opts.ingest_ms)
-        ingest.bad_lines(annotated).write.mode("overwrite").parquet(f"{rejects}/epoch={epoch_id}")
-        cellops.apply_changes(spark, table, puts=ingest.to_cells(annotated, opts), order_col=None,
-                              label=f"{run}_{epoch_id}")
+        ingest.import_annotated(annotated, table, opts, f"{rejects}/epoch={epoch_id}", feed=(feed, epoch_id))
+        cellops.tidy(spark, table)
 
     return start_query(stream, checkpoint, sink, trigger=trigger)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -142,17 +144,17 @@ def test_a_change_adds_files_and_leaves_earlier_results_readable(spark):
     cellops.drop_cell_table(spark, table)
 
 
-def test_a_labelled_change_is_applied_once(spark):
+def test_a_change_of_a_feed_is_applied_once(spark):
     table = "cells_label_case"
     cellops.drop_cell_table(spark, table)
     cellops.create_cell_table(spark, table, ["cf"])
     puts = _puts(spark, [(b"k", "cf", b"q", 1, b"v", 0)])
-    assert cellops.apply_changes(spark, table, puts=puts, label="feed_0")
+    assert cellops.apply_changes(spark, table, puts=puts, feed=("feed", 0))
     cellops.apply_changes(spark, table, deletes=puts)
-    assert not cellops.apply_changes(spark, table, puts=puts, label="feed_0")
+    assert not cellops.apply_changes(spark, table, puts=puts, feed=("feed", 0))
     assert _values(cellops.read_cells(spark, table)) == {}
     with pytest.raises(ValueError):
-        cellops.apply_changes(spark, table, puts=puts, label="a-b")
+        cellops.apply_changes(spark, table, puts=puts, feed=("a-b", 0))
     cellops.drop_cell_table(spark, table)
 
 
@@ -180,3 +182,80 @@ def test_reapplying_a_change_leaves_the_table_as_it_was(spark):
             expected[(r, q)] = (ts, b, v)
     assert first == sorted((r, q, ts, v) for (r, q), (ts, _b, v) in expected.items())
     cellops.drop_cell_table(spark, table)
+
+
+def _plan(df, capsys):
+    capsys.readouterr()
+    df.explain(mode="formatted")
+    return capsys.readouterr().out
+
+
+def test_small_changes_leave_the_base_where_it_is(spark, capsys):
+    table = "cells_base_case"
+    cellops.drop_cell_table(spark, table)
+    cellops.create_cell_table(spark, table, ["cf"])
+    cellops.apply_changes(spark, table, puts=_puts(spark, [(f"r{i:02}".encode(), "cf", b"q", 5, b"v", 0) for i in range(50)]))
+    cellops.compact(spark, table)
+    rows = [(b"r07", "cf", b"q", 5, b"a", 0), (b"r08", "cf", b"q", 4, b"old", 0), (b"r99", "cf", b"q", 1, b"new", 0)]
+    cellops.apply_changes(spark, table, puts=_puts(spark, rows))
+    cells = cellops.read_cells(spark, table)
+    # The part of the plan that holds the untouched cells has a broadcast join right above the scan of the base.
+    tree = _plan(cells, capsys).split("(1)")[0]
+    untouched = tree[tree.index("Union") :].split("HashAggregate")[0]
+    assert "BroadcastHashJoin LeftAnti" in untouched and " Exchange" not in untouched
+    expected = {f"r{i:02}".encode(): b"v" for i in range(50)} | {b"r07": b"a", b"r99": b"new"}
+    assert _values(cells) == expected
+    cellops.apply_changes(spark, table, deletes=spark.createDataFrame([(bytearray(b"r08"),), (bytearray(b"r99"),)], "row_key binary"))
+    cellops.apply_changes(spark, table, puts=_puts(spark, [(b"r08", "cf", b"z", 0, b"back", 0)]))
+    expected = {k: v for k, v in expected.items() if k not in (b"r08", b"r99")} | {b"r08": b"back"}
+    assert _values(cellops.read_cells(spark, table)) == expected
+    cellops.join_changes(spark, table)
+    assert len(cellops._partitions(spark, table)[1]) == 2
+    assert _values(cellops.read_cells(spark, table)) == expected
+    cellops.compact(spark, table)
+    assert _values(cellops.read_cells(spark, table)) == expected
+    cellops.drop_cell_table(spark, table)
+
+
+def test_lookups_open_only_files_that_can_hold_their_keys(spark):
+    table = "cells_lookup_case"
+    cellops.drop_cell_table(spark, table)
+    cellops.create_cell_table(spark, table, ["cf"])
+    cellops.apply_changes(spark, table, puts=_puts(spark, [(f"r{i:04}".encode(), "cf", b"q", 5, b"v", 0) for i in range(4000)]))
+    previous = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    cellops.compact(spark, table)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", previous)
+    assert len(cellops.read_cells(spark, table).inputFiles()) > 4
+    wanted = spark.createDataFrame([(bytearray(k),) for k in (b"r0001", b"r0002", b"r0002", b"zz")], "row_key binary")
+    found = cellops.get_rows_in_table(spark, table, wanted)
+    assert len(found.inputFiles()) == 1 and sorted(_keys(found)) == [b"r0001", b"r0002"]
+    cellops.apply_changes(spark, table, puts=_puts(spark, [(b"zz", "cf", b"q", 5, b"v", 0), (b"r0002", "cf", b"q", 6, b"w", 0)]))
+    found = cellops.get_rows_in_table(spark, table, wanted)
+    assert _values(found) == {b"r0001": b"v", b"r0002": b"w", b"zz": b"v"}
+    cellops.drop_cell_table(spark, table)
+
+
+def test_changes_of_a_feed_stay_few_and_count_once(spark):
+    table = "cells_tidy_case"
+    cellops.drop_cell_table(spark, table)
+    cellops.create_cell_table(spark, table, ["cf"])
+    for number in range(9):
+        puts = _puts(spark, [(f"r{i}".encode(), "cf", b"q", number, b"%d" % number, 0) for i in range(number, 12)])
+        assert cellops.apply_changes(spark, table, puts=puts, feed=("feed", number))
+        cellops.tidy(spark, table, most_changes=3)
+        assert len(cellops._partitions(spark, table)[1]) <= 3
+        assert not cellops.apply_changes(spark, table, puts=puts, feed=("feed", number))
+        assert cellops.apply_changes(spark, table, deletes=puts.limit(0), feed=("other", number))
+    assert _values(cellops.read_cells(spark, table)) == {f"r{i}".encode(): b"%d" % min(i, 8) for i in range(12)}
+    cellops.drop_cell_table(spark, table)
+
+
+def test_dropping_removes_the_data(spark):
+    table = "cells_drop_case"
+    cellops.drop_cell_table(spark, table)
+    cellops.create_cell_table(spark, table, ["cf"])
+    _apply(spark, table, [(b"k", "cf", b"", 1, b"v", 0)])
+    folder = cellops.table_location(spark, table).removeprefix("file:")
+    assert os.path.isdir(folder)
+    assert cellops.drop_cell_table(spark, table) and not os.path.exists(folder)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+
+import pandas as pd
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -184,3 +186,33 @@ def test_records_are_processed_by_the_task_they_report(spark, scratch_dir):
     shares = spark.read.parquet(out).groupBy("task", "partition").count().collect()
     assert sorted((r.task, r.partition) for r in shares) == [(0, 0), (1, 1), (2, 2)]
     assert sum(r["count"] for r in shares) == 1200 and all(330 < r["count"] < 470 for r in shares)
+
+
+def test_seen_offsets_are_kept_as_ranges():
+    class State:
+        exists, get = False, None
+
+        def update(self, value):
+            self.exists, self.get = True, value
+
+    state, kept = State(), []
+    for places in ([0, 1, 2, 2], [5, 1, 7], [], [3, 4, 5], [6, 9, 6]):
+        rows = pd.DataFrame({"lane": 0, "place": pd.Series(places, dtype="int64"), "value": [f"{p}" for p in places]})
+        kept += [list(r["value"]) for r in jobs._unseen(("t", 0, 0), iter([rows]), state)]
+    assert kept == [["0", "1", "2"], ["5", "7"], [], ["3", "4"], ["6", "9"]]
+    assert state.get == ([0, 9], [8, 10])
+
+
+def test_a_long_topic_leaves_little_state(spark, scratch_dir):
+    log, out, ck = (os.path.join(scratch_dir, p) for p in ("log", "out", "ck"))
+    for first in (0, 30_000, 10_000):  # the last wave repeats records of the others
+        records = spark.range(first, first + 30_000).select(
+            F.lit(None).cast("binary").alias("key"), F.encode(F.col("id").cast("string"), "UTF-8").alias("value"),
+            F.lit("t").alias("topic"), F.lit(0).alias("partition"), F.col("id").alias("offset"), F.timestamp_millis(F.lit(0)).alias("timestamp"),
+        )
+        records.write.mode("append").parquet(log)
+        jobs.run_to_end(jobs.start_topic_copy(sources.topics_stream(spark, ["t"], "parquet", log), out, ck))
+    copied = spark.read.parquet(out)
+    assert copied.count() == copied.select("offset").distinct().count() == 60_000
+    state = spark.read.format("statestore").load(ck)
+    assert state.count() == jobs.OFFSET_LANES
