@@ -27,6 +27,17 @@ def pack(ids: list[int]) -> bytes:
     return array("I", ids).tobytes()
 
 
+def places_of(values: pa.Array, known: pa.Array) -> np.ndarray:
+    """Where each of the distinct ``values`` stands in ``known``, which has no repeats; -1 where it doesn't.
+
+    The values are hashed, not the known words, which are many more.
+    """
+    hits = pc.index_in(known, values)
+    places = np.full(len(values), -1, dtype=np.int64)
+    places[hits.drop_null().to_numpy()] = np.flatnonzero(hits.is_valid().to_numpy(zero_copy_only=False))
+    return places
+
+
 class WordEncoder:
     """Encodes texts by their words and remembers the words.
 
@@ -80,13 +91,12 @@ class WordEncoder:
         coded = split.flatten().dictionary_encode()
         if self.words.nbytes > MOST_KNOWN_BYTES:
             self._forget()
-        place = pc.index_in(coded.dictionary, self.words)
-        if place.null_count:
-            known = len(self.words)
-            self._learn(coded.dictionary.filter(place.is_null()).to_pylist())
-            place = pc.fill_null(place, -1).to_numpy().astype(np.int64)
-            place[place < 0] = known + np.arange(np.count_nonzero(place < 0))
-        codes = np.asarray(place, dtype=np.int64)[coded.indices.to_numpy()]
+        place = places_of(coded.dictionary, self.words)
+        new = place < 0
+        if new.any():
+            place[new] = len(self.words) + np.arange(np.count_nonzero(new))
+            self._learn(coded.dictionary.filter(pa.array(new)).to_pylist())
+        codes = place[coded.indices.to_numpy()]
 
         # A space between white space, or between white space and the end, begins no pre-token.
         unsafe = np.flatnonzero(self.closes[codes[:-1]] & self.opens[codes[1:]])
@@ -107,8 +117,8 @@ class WordEncoder:
         counts = sizes[codes]
         stops = np.cumsum(counts)
         # The place of each id: where its word's ids begin, and how far it is into them.
-        source = np.repeat((np.cumsum(sizes) - sizes)[codes] - stops + counts, counts)
-        source += np.arange(len(source))
+        source = np.repeat(((np.cumsum(sizes) - sizes)[codes] - stops + counts).astype(np.int32), counts)
+        source += np.arange(len(source), dtype=np.int32)
         total = np.concatenate([[0], stops])
         return ids[source], total[ends] - total[starts]
 

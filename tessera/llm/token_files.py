@@ -14,22 +14,22 @@ ascend by id over shards, blocks and places.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer
 
 from tessera.llm.common import text_slices
-from tessera.llm.encoding import TEXT_BYTES, WordEncoder, pack
+from tessera.llm.encoding import PUNCTUATION, TEXT_BYTES, WordEncoder, places_of
 
-# For each control byte, the lengths of its four values; for each length, the bits that count.
+# For each control byte, the lengths of its four values.
 _LENGTHS = np.array([[(c >> s & 3) + 1 for s in (0, 2, 4, 6)] for c in range(256)], dtype=np.uint8)
-_MASKS = np.array([0, 0xFF, 0xFFFF, 0xFFFFFF, 0xFFFFFFFF], dtype=np.uint32)
 
 
 def pack_ranks(values: np.ndarray) -> tuple[bytes, bytes]:
@@ -38,21 +38,27 @@ def pack_ranks(values: np.ndarray) -> tuple[bytes, bytes]:
     extra = (values > 0xFF).astype(np.uint8) + (values > 0xFFFF) + (values > 0xFFFFFF)
     quads = np.zeros(-(-len(values) // 4) * 4, dtype=np.uint8)
     quads[: len(values)] = extra
-    control = (quads.reshape(-1, 4) << np.array([0, 2, 4, 6], dtype=np.uint8)).sum(1, dtype=np.uint8)
-    data = values.view(np.uint8).reshape(-1, 4)[np.arange(4) <= extra[:, None]]
+    control = np.bitwise_or.reduce([quads[i::4] << (2 * i) for i in range(4)])
+    ends = np.cumsum(extra + 1, dtype=np.int64)
+    starts = ends - extra - 1
+    data = np.empty(ends[-1] if len(ends) else 0, dtype=np.uint8)
+    data[starts] = values.astype(np.uint8)
+    for place in (1, 2, 3):
+        longer = np.flatnonzero(extra >= place)
+        data[starts[longer] + place] = (values[longer] >> (8 * place)).astype(np.uint8)
     return control.tobytes(), data.tobytes()
 
 
 def unpack_ranks(control: bytes, data: bytes, count: int) -> np.ndarray:
     """The ``count`` values of a block."""
     lengths = _LENGTHS[np.frombuffer(control, np.uint8)].ravel()[:count]
-    ends = np.cumsum(lengths, dtype=np.int64)
-    padded = np.frombuffer(data + b"\0\0\0", np.uint8)
-    starts = ends - lengths
-    values = padded[starts].astype(np.uint32)
+    starts = np.cumsum(lengths, dtype=np.int64) - lengths
+    read = np.frombuffer(data, np.uint8)
+    values = read[starts].astype(np.uint32)
     for place in (1, 2, 3):
-        values |= padded[starts + place].astype(np.uint32) << np.uint32(8 * place)
-    return values & _MASKS[lengths]
+        longer = np.flatnonzero(lengths > place)
+        values[longer] |= read[starts[longer] + place].astype(np.uint32) << np.uint32(8 * place)
+    return values
 
 
 def rank_ids(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -64,25 +70,99 @@ def rank_ids(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return rank_of[ids], vocabulary
 
 
-@lru_cache(maxsize=2)
-def _encoder(tokenizer: str) -> WordEncoder:
-    """One encoder for each Python worker, kept between tasks with the words it has seen."""
-    whole, single = Tokenizer.from_str(tokenizer), Tokenizer.from_str(tokenizer)
-    single.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+def _gathered(ids: np.ndarray, sizes: np.ndarray, pieces: np.ndarray) -> np.ndarray:
+    """The ids of all ``pieces``, numbers of stretches of ``ids`` whose lengths are ``sizes``."""
+    counts = sizes[pieces]
+    source = np.repeat((np.cumsum(sizes) - sizes)[pieces] - np.cumsum(counts) + counts, counts)
+    return ids[source + np.arange(len(source))]
+
+
+def _endings(words: pa.Array, lengths: np.ndarray) -> pa.Array:
+    """The last ``lengths`` bytes of every word."""
+    ends = np.frombuffer(words.buffers()[1], np.int32)[words.offset + 1 : words.offset + 1 + len(words)].astype(np.int64)
+    stops = np.cumsum(lengths)
+    source = np.repeat(ends - stops, lengths) + np.arange(stops[-1] if len(stops) else 0)
+    data = np.frombuffer(words.buffers()[2], np.uint8)[source]
+    offsets = np.concatenate([[0], stops]).astype(np.int32)
+    return pa.Array.from_buffers(pa.string(), len(words), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
 
-    def encode_with(chosen: Tokenizer) -> Callable[[list[str]], list[bytes]]:
-        chosen.encode_special_tokens = True  # names of special tokens in a text are ordinary text
 
-        def encode(words: list[str]) -> list[bytes]:
-            found = []
-            for start in range(0, len(words), 10_000):
-                encoded = chosen.encode_batch_fast(words[start : start + 10_000], add_special_tokens=False)
-                found.extend(pack(e.ids) for e in encoded)
-            return found
+class LineEncoder(WordEncoder):
+    """Learns words as lines of one text, whose ids it cuts at the line feeds, so no object is made for each word.
+
+    A line feed between a word and a space is a pre-token of its own in
+    byte-level BPE, and stands in no other token of words without white space.
+    """
+
+    def __init__(self, tokenizer: str):
+        self.tokenizer = Tokenizer.from_str(tokenizer)
+        self.tokenizer.encode_special_tokens = True  # names of special tokens in a text are ordinary text
+        self.line_feed = self._encode(["\n"])[0]
+        super().__init__(self._encode_each, self._encode_each)
+
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
+        encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(e.ids, dtype="<u4") for e in encoded]
+
+    def _encode_each(self, texts: list[str]) -> list[bytes]:
+        return [ids.tobytes() for start in range(0, len(texts), 10_000) for ids in self._encode(texts[start : start + 10_000])]
+
+    def _encode_lines(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of words with a space before them, and how many each has."""
+        lines, parts, sizes = words.to_pylist(), [np.zeros(0, "<u4")], [np.zeros(0, np.int64)]
+        for start in range(0, len(lines), 10_000):
+            (ids,) = self._encode([" " + "\n ".join(lines[start : start + 10_000]) + "\n"])
+            feeds = np.flatnonzero(ids == self.line_feed[0])
+            sizes.append(np.diff(feeds, prepend=-1) - 1)
+            parts.append(np.delete(ids, feeds))
+        return np.concatenate(parts), np.concatenate(sizes)
+
+    def _learn(self, new: list[str]) -> None:
+        words = pa.array(new, pa.string())
+        opens, closes = (pc.utf8_is_space(pc.utf8_slice_codeunits(words, *x)) for x in ((0, 1), (-1, None)))
+        empty = pc.equal(words, "")
+        opens, closes = pc.or_(opens, empty), pc.or_(closes, empty)
+        # Letters and the punctuation behind them are pre-tokens of their own.
+        cores = pc.utf8_rtrim(words, characters=PUNCTUATION)
+        spelt = pc.utf8_is_alpha(cores)
+        plain = pc.invert(pc.or_(pc.or_(spelt, pc.or_(opens, closes)), pc.match_substring(words, "\n")))
+        rest = pc.invert(pc.or_(spelt, plain))
+
+        letters = cores.filter(spelt).dictionary_encode()
+        at = places_of(letters.dictionary, self.words)
+        unseen = letters.dictionary.filter(pa.array(at < 0))
+        at[at < 0] = len(self.words) + np.arange(len(unseen))
+        tail_sizes = pc.subtract(pc.binary_length(words), pc.binary_length(cores)).to_numpy()
+        tails = _endings(words, tail_sizes.astype(np.int64)).filter(spelt).dictionary_encode()
+        singles = [*tails.dictionary.to_pylist(), *(" " + w for w in words.filter(rest).to_pylist())]
+        packed = self._encode_each(singles)
+
+        # All that was encoded, one after another, and the two pieces that make up each word; the last piece is empty.
+        found = [(self.ids, self.sizes), self._encode_lines(unseen), self._encode_lines(words.filter(plain))]
+        found.append((np.frombuffer(b"".join(packed), "<u4"), np.array([len(x) // 4 for x in packed] + [0], dtype=np.int64)))
+        firsts = np.cumsum([0, *(len(sizes) for _, sizes in found)])
+        pieces = np.full((len(words), 2), firsts[-1] - 1)
+        spelt, plain, rest = (np.flatnonzero(x.to_numpy(zero_copy_only=False)) for x in (spelt, plain, rest))
+        pieces[spelt, 0], pieces[spelt, 1] = at[letters.indices.to_numpy()], firsts[3] + tails.indices.to_numpy()
+        pieces[plain, 0] = firsts[2] + np.arange(len(plain))
+        pieces[rest, 0] = firsts[3] + len(tails.dictionary) + np.arange(len(rest))
+        ids, sizes = (np.concatenate(x) for x in zip(*found))
+
+        # Bare words that have only been seen with punctuation are worth knowing too.
+        bare = pc.is_null(pc.index_in(unseen, words))
+        extra = firsts[1] + np.flatnonzero(bare.to_numpy(zero_copy_only=False))
+        self.words = pa.concat_arrays([self.words, words, unseen.filter(bare)])
+        self.ids = np.concatenate([self.ids, _gathered(ids, sizes, np.append(pieces.ravel(), extra))])
+        self.sizes = np.concatenate([self.sizes, sizes[pieces].sum(axis=1), sizes[extra]])
+        none = np.zeros(len(extra), dtype=bool)
+        self.opens = np.concatenate([self.opens, opens.to_numpy(zero_copy_only=False), none])
+        self.closes = np.concatenate([self.closes, closes.to_numpy(zero_copy_only=False), none])
 
-        return encode
 
-    return WordEncoder(encode_with(single), encode_with(whole))
+@lru_cache(maxsize=2)
+def _encoder(tokenizer: str) -> LineEncoder:
+    """One encoder for each Python worker, kept between tasks with the words it has seen."""
+    return LineEncoder(tokenizer)
 
 
 def write_token_files(
