@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions.codec import escape_binary, utf8_text
-from tessera.operators.ordering import with_position
+from tessera.operators.ordering import with_next, with_position
 from tessera.session import new_folder, own_folders, remove_own_folder
 
 CELL_KEY = ["row_key", "family", "qualifier"]
@@ -226,6 +226,22 @@ def newest_versions(cells: DataFrame, *order_cols: str) -> DataFrame:
     return newest.select(*CELL_KEY, F.col("_v.ts").alias("ts"), F.col("_v.value").alias("value"))
 
 
+def history(puts: DataFrame, order_col: str = "batch_id") -> DataFrame:
+    """Every version of each cell with ``valid_to``, the time of the next one, or null for the newest.
+
+    Of several puts of a cell at one time the latest counts, then the greatest value.
+    """
+    versions = puts.groupBy(*CELL_KEY, "ts").agg(F.max(F.struct(order_col, "value")).alias("_v"))
+    dated = with_next(versions, CELL_KEY, "ts", "valid_to")
+    return dated.select(*CELL_KEY, "ts", "valid_to", F.col("_v.value").alias("value"))
+
+
+def as_of(versions: DataFrame, ts: int) -> DataFrame:
+    """The cells that were current at ``ts``, from a :func:`history`."""
+    current = (F.col("ts") <= ts) & (F.col("valid_to").isNull() | (F.col("valid_to") > ts))
+    return versions.where(current).select(*CELL_COLUMNS)
+
+
 def _with_seq(puts: DataFrame, order_col: str | None) -> DataFrame:
     seq = F.col(order_col) if order_col else F.lit(0)
     return puts.select(*CELL_COLUMNS, seq.cast("long").alias("seq"))
@@ -412,6 +428,40 @@ def apply_changes(
     return add_change(spark, table, write, feed)
 
 
+def differences(old: DataFrame, new: DataFrame) -> DataFrame:
+    """One row per cell that differs: the cell, ``change`` and its times and values in both.
+
+    ``change`` is ``added``, ``removed`` or ``changed``.
+    """
+    sides = [
+        df.select(*CELL_KEY, F.col("ts").alias(f"{side}_ts"), F.col("value").alias(f"{side}_value"))
+        for side, df in (("old", old), ("new", new))
+    ]
+    joined = sides[0].join(sides[1], CELL_KEY, "full")
+    equal = (F.col("old_ts") == F.col("new_ts")) & (F.col("old_value") == F.col("new_value"))
+    change = F.when(F.col("old_ts").isNull(), "added").when(F.col("new_ts").isNull(), "removed").otherwise("changed")
+    return joined.where(~F.coalesce(equal, F.lit(False))).select(
+        *CELL_KEY, change.alias("change"), "old_ts", "old_value", "new_ts", "new_value"
+    )
+
+
+def sync_table(spark: SparkSession, source: str, copy: str) -> DataFrame:
+    """Make ``copy`` hold the cells of ``source`` and return the :func:`differences` there were.
+
+    Changes remove whole rows: a row that lost a cell is removed, and what is left of it put again.
+    """
+    current, folder = read_cells(spark, source), new_folder(spark, "cell-differences")
+    differences(read_cells(spark, copy), current).write.parquet(folder)
+    found = spark.read.parquet(folder)
+    # A cell that went back in time would lose against the stored one, so its row is written anew too.
+    rewritten = found.where((F.col("change") == "removed") | (F.col("new_ts") <= F.col("old_ts"))).select("row_key").distinct()
+    apply_changes(spark, copy, deletes=rewritten)
+    changed = found.where("new_ts IS NOT NULL").join(rewritten, "row_key", "left_anti")
+    changed = changed.select(*CELL_KEY, F.col("new_ts").alias("ts"), F.col("new_value").alias("value"))
+    apply_changes(spark, copy, puts=changed.unionByName(get_rows(current, rewritten)), order_col=None)
+    return found
+
+
 def _replace(spark: SparkSession, table: str, old: list[str], new: list[str]) -> None:
     """Put ``new`` partitions in the place of ``old`` ones; the feeds of these are remembered."""
     applied = ", ".join(f"'{_FEED_PROPERTY}{feed}' = '{n}'" for feed, n in _last_applied(spark, table, old).items())

@@ -43,3 +43,48 @@ def with_position(df: DataFrame, order: list[Column | str], name: str = "pos") -
         tagged.join(F.broadcast(starts), "_part")
         .select((F.col("_start") + F.col("_local") + 1).cast("bigint").alias(name), *cols)
     )
+
+
+def running_totals(df: DataFrame, group: str, order: list[str], value: str, total: str = "running_total") -> DataFrame:
+    """``df`` with ``position``, from 1 within its ``group``, and the sum of ``value`` up to and including each row.
+
+    ``group`` and ``order`` columns together give a total order and are never
+    null.  Rows are divided by range, so a group that holds a third of them
+    spreads over many tasks; each then adds what came before it.
+    """
+    shared_root(df.sparkSession)
+    ranged = df.repartitionByRange(group, *order).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
+    so_far = Window.partitionBy("_part", group).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = ranged.withColumn("_n", F.count(F.lit(1)).over(so_far)).withColumn("_sum", F.sum(value).over(so_far))
+    earlier = Window.partitionBy("_group").orderBy("_in").rowsBetween(Window.unboundedPreceding, -1)
+    pieces = ranged.groupBy(F.col("_part").alias("_in"), F.col(group).alias("_group")).agg(
+        F.count(F.lit(1)).alias("_rows"), F.sum(value).alias("_total")
+    )
+    # Only a group that began in an earlier partition has something before it: at most one in each partition.
+    before = pieces.select("_in", "_group", F.sum("_rows").over(earlier).alias("_n0"), F.sum("_total").over(earlier).alias("_sum0"))
+    joined = local.join(
+        F.broadcast(before.where("_n0 is not null")), (F.col("_part") == F.col("_in")) & (F.col(group) == F.col("_group")), "left"
+    )
+    return joined.select(
+        *df.columns,
+        (F.col("_n") + F.coalesce("_n0", F.lit(0))).alias("position"),
+        (F.col("_sum") + F.coalesce("_sum0", F.lit(0))).alias(total),
+    )
+
+
+def with_next(df: DataFrame, group: list[str], order: str, name: str) -> DataFrame:
+    """``df`` with the next greater ``order`` value of the same ``group`` as ``name``; null for the last one.
+
+    ``order`` values are distinct within a group, and no column is null.  Rows
+    are divided by range, so the rows of a large group spread over many tasks.
+    """
+    shared_root(df.sparkSession)
+    ranged = df.repartitionByRange(*group, order).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
+    local = ranged.withColumn("_next", F.lead(order).over(Window.partitionBy("_part", *group).orderBy(order)))
+    # What follows the last row of a partition is the first one of the next: one row for each partition.
+    firsts = ranged.groupBy("_part").agg(F.min(F.struct(*group, order)).alias("_first"))
+    following = firsts.select("_part", F.lead("_first").over(Window.orderBy("_part")).alias("_after"))
+    same = F.struct(*group) == F.struct(*(F.col(f"_after.{g}").alias(g) for g in group))
+    return local.join(F.broadcast(following), "_part").select(
+        *df.columns, F.coalesce("_next", F.when(same, F.col(f"_after.{order}"))).alias(name)
+    )

@@ -120,3 +120,25 @@ def approx_distinct_words(df: DataFrame, text_col: str = "line", mode: str = "wh
     """
     words = df.select(F.explode(tokens(F.col(text_col), mode)).alias("word"))
     return words.agg(F.approx_count_distinct("word", rsd).cast("double").alias("distinct_words"))
+
+
+def search_files(lines: DataFrame, requests: DataFrame, k: int, k1: float = 1.2, b: float = 0.75) -> DataFrame:
+    """``request_id, rank, file_path, score``: the ``k`` best files for the ``words`` of every request, by BM25.
+
+    Words are separated by white space and compared exactly; a word repeated
+    in a request counts once.  Scores have nine decimals; equal ones stand in
+    byte order of the path.  Only words that some request holds are shuffled.
+    """
+    found = lines.select("file_path", tokens(F.col("line"), "whitespace").alias("found"))
+    lengths = found.groupBy("file_path").agg(F.sum(F.size("found")).alias("length"))
+    files = lengths.agg(F.count(F.lit(1)).alias("n"), F.avg("length").alias("length")).first()
+    asked = requests.select("request_id", F.explode(tokens(F.col("words"), "whitespace")).alias("word")).distinct()
+    wanted = found.select("file_path", F.explode("found").alias("word")).join(asked.select("word").distinct(), "word", "left_semi")
+    counts = wanted.groupBy("file_path", "word").agg(F.count(F.lit(1)).alias("tf"))
+    holding = counts.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
+    rarity = F.log(1 + (files["n"] - F.col("df") + 0.5) / (F.col("df") + 0.5))
+    damped = F.col("tf") + k1 * (1 - b + b * F.col("length") / F.lit(files["length"]))
+    parts = counts.join(holding, "word").join(lengths, "file_path").select("file_path", "word", (rarity * (k1 + 1) * F.col("tf") / damped).alias("part"))
+    scores = asked.join(parts, "word").groupBy("request_id", "file_path").agg(F.round(F.sum("part"), 9).alias("score"))
+    order = Window.partitionBy("request_id").orderBy(F.desc("score"), "file_path")
+    return scores.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("request_id", "rank", "file_path", "score")

@@ -3,12 +3,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import codec, fields, masks, times
 from tessera.functions.rowkeys import KeySpec
 from tessera.operators import catalog, ingest
+from tessera.operators.ordering import running_totals
 from tessera.session import new_folder
 from tessera.sources.dated import day_of_path
 from tessera.sources.tables import read_table
@@ -142,15 +143,15 @@ _RECORD_COLUMNS = (
 )
 
 
-def typed_records(lines: DataFrame) -> DataFrame:
+def typed_records(lines: DataFrame, keep: tuple[str, ...] = ("file_path", "line_offset")) -> DataFrame:
     """Lines as typed records, with ``line`` and a ``reason`` where time or amount can't be read.
 
-    Lines of the same file and offset are one record.
+    Lines that agree in the ``keep`` columns are one record.
     """
     parts = F.split("line", "\t", 5)
     amount = F.get(parts, 3)
-    records = lines.dropDuplicates(["file_path", "line_offset"]).select(
-        "file_path", "line_offset",
+    records = lines.dropDuplicates(list(keep)).select(
+        *(name for name in keep if name != "line"),
         F.get(parts, 0).alias("account"),
         times.parse_instant(F.get(parts, 1), EVENT_TIME_FORMAT).alias("event_time"),
         F.get(parts, 2).alias("channel"),
@@ -234,6 +235,41 @@ def import_amounts_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def account_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every account's records in time order, each with the running total of the amounts.
+
+    A line received again counts once.  Records of one second stand in byte order of their lines.
+    """
+    records = typed_records(_lines(spark, data_dir), keep=("line",)).where("reason IS NULL")
+    totals = running_totals(records.select("account", "event_time", "line", "amount"), "account", ["event_time", "line"], "amount")
+    return totals.select("account", "position", "event_time", "amount", F.col("running_total").cast("decimal(38,2)").alias("running_total"))
+
+
+def profile_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each field of the import lines: how often it is filled, how many values it has, and the most frequent one.
+
+    Values are counted inside each task before they are shuffled, so a value
+    that most lines share costs no more than others.
+    """
+    lines = _lines(spark, data_dir).select("file_path", "line_offset", "line").dropDuplicates(["file_path", "line_offset"])
+    # A line of separators alone has no field; it gives one row without a position.
+    values = lines.select(F.posexplode_outer(fields.split_dropping_trailing(F.col("line"), "\t")).alias("field", "value"))
+    counts = values.groupBy("field", "value").agg(F.count(F.lit(1)).alias("n"))
+    filled = F.col("value") != ""
+    top = F.min(F.when(filled, F.struct((-F.col("n")).alias("less"), "value")))
+    by_field = counts.groupBy("field").agg(
+        F.coalesce(F.sum(F.when(filled, F.col("n"))), F.lit(0)).alias("filled"),
+        F.coalesce(F.sum(F.when(~filled, F.col("n"))), F.lit(0)).alias("empty"),
+        F.sum("n").alias("lines"), F.count_if(filled).alias("distinct_values"), top.alias("top"),
+    )
+    # One row for each field: every line has the first field or none.
+    every = F.sum(F.when(F.coalesce("field", F.lit(0)) == 0, F.col("lines"))).over(Window.partitionBy())
+    return by_field.withColumn("every", every).where("field IS NOT NULL").select(
+        "field", "filled", "empty", (F.col("every") - F.col("filled") - F.col("empty")).alias("missing"), "distinct_values",
+        F.col("top.value").alias("top_value"), F.coalesce(-F.col("top.less"), F.lit(0)).cast("bigint").alias("top_count"),
+    )
+
+
 # ---- DuckDB SQL stating each result (tables registered as views under their names) ----
 
 # Fields split at each TAB with trailing empty fields dropped.
@@ -375,3 +411,30 @@ IMPORT_AMOUNTS_BY_CHANNEL_SQL = (
     "SELECT lower(rtrim(f[3], ' ')) AS channel, TRY_CAST(f[4] AS DECIMAL(18,2)) AS amount FROM (" + _FIELDS_SQL + ")) "
     "WHERE channel IS NOT NULL AND amount IS NOT NULL GROUP BY channel"
 )
+
+ACCOUNT_STATEMENTS_SQL = (
+    r"""
+WITH parts AS (SELECT DISTINCT line, string_split(line, chr(9)) AS p FROM import_lines),
+typed AS (
+  SELECT *, CASE WHEN regexp_full_match(p[2], '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+                 THEN try_strptime(p[2], '%Y-%m-%d %H:%M:%S') END AS event_time
+  FROM parts)
+SELECT p[1] AS account, row_number() OVER w::BIGINT AS position, event_time, p[4]::DECIMAL(18,2) AS amount,
+       (sum(p[4]::DECIMAL(18,2)) OVER w)::DECIMAL(38,2) AS running_total
+FROM typed WHERE event_time IS NOT NULL AND regexp_full_match(p[4], '-?[0-9]{1,16}\.[0-9]{2}')
+WINDOW w AS (PARTITION BY p[1] ORDER BY event_time, encode(line) ROWS UNBOUNDED PRECEDING)
+"""
+)
+
+PROFILE_FIELDS_SQL = (
+    "WITH lines AS (SELECT DISTINCT ON (file_path, line_offset) file_path, line_offset, f FROM (" + _FIELDS_SQL + r""")),
+places AS (SELECT unnest(range((SELECT max(len(f)) FROM lines))) AS field),
+found AS (SELECT field, f[field + 1] AS value FROM lines, places),
+counts AS (SELECT field, value, count(*) AS n FROM found WHERE value <> '' GROUP BY ALL)
+SELECT field::INTEGER AS field, count(*) FILTER (value <> '')::BIGINT AS filled, count(*) FILTER (value = '')::BIGINT AS empty,
+       count(*) FILTER (value IS NULL)::BIGINT AS missing, count(DISTINCT nullif(value, ''))::BIGINT AS distinct_values,
+       any_value((SELECT arg_min(value, (-n, encode(value))) FROM counts c WHERE c.field = found.field)) AS top_value,
+       any_value((SELECT coalesce(max(n), 0) FROM counts c WHERE c.field = found.field))::BIGINT AS top_count
+FROM found GROUP BY field
+"""
+)

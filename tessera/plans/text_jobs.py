@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import text as textops
+from tessera.operators.ordering import running_totals
 from tessera.session import new_folder
 from tessera.sources.tables import read_table
 from tessera.sources.text import read_lines, read_lines_with_offsets, write_kv_lines, write_line_files
 
+BLOCK_BYTES = 134_217_728
+
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "text_lines")
@@ -118,6 +121,33 @@ def text_scan_offsets(spark: SparkSession, root: str) -> DataFrame:
     return read_lines_with_offsets(spark, f"{root.rstrip('/')}/", root=root)
 
 
+def merge_small_files(spark: SparkSession, data_dir: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """Lay all files end to end in merged files of about one storage block, and return the index that finds each again.
+
+    A file belongs to the block in which it starts, so none is cut.
+    """
+    lines = _lines(spark, data_dir)
+    sizes = lines.groupBy("file_path").agg(F.sum(F.octet_length("line") + 1).alias("bytes"))
+    ends = running_totals(sizes.withColumn("all", F.lit(0)), "all", ["file_path"], "bytes", "end")
+    starts = ends.select("file_path", "bytes", (F.col("end") - F.col("bytes")).alias("start"))
+    starts = starts.withColumn("merged_no", F.expr(f"start div {block_bytes}"))
+    first = starts.groupBy("merged_no").agg(F.min("start").alias("first"))
+    index = starts.join(first, "merged_no").select("file_path", "merged_no", (F.col("start") - F.col("first")).alias("start_offset"), "bytes")
+    folder = new_folder(spark, "merged-index")
+    index.write.parquet(folder)
+    index = spark.read.parquet(folder)
+    placed = lines.join(index, "file_path").select(
+        F.format_string("/merged-%08d", "merged_no").alias("file_path"), (F.col("start_offset") + F.col("line_offset")).alias("line_offset"), "line"
+    )
+    write_line_files(placed, new_folder(spark, "merged-files"))
+    return index
+
+
+def search_files(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` files that match the words of each search request best (BM25)."""
+    return textops.search_files(_lines(spark, data_dir), read_table(spark, data_dir, "lookup_requests"), k)
+
+
 # ---- DuckDB SQL stating each result (tables registered as views under their names) ----
 
 # Whitespace words: runs of characters other than space, TAB, LF, CR and FF.
@@ -184,3 +214,27 @@ ORDER BY count DESC, encode(word) LIMIT 20
 FILE_WRITE_READ_SQL = r"""
 SELECT file_path, line_offset, line FROM text_lines
 """
+
+MERGE_SMALL_FILES_SQL = r"""
+WITH sizes AS (SELECT file_path, sum(octet_length(encode(line)) + 1)::BIGINT AS bytes FROM text_lines GROUP BY 1),
+starts AS (SELECT *, (sum(bytes) OVER (ORDER BY encode(file_path)) - bytes)::BIGINT AS start FROM sizes)
+SELECT file_path, start // 134217728 AS merged_no, start - min(start) OVER (PARTITION BY start // 134217728) AS start_offset, bytes
+FROM starts
+"""
+
+SEARCH_FILES_SQL = r"""
+WITH files AS (
+  SELECT file_path, flatten(list(regexp_extract_all(line, '[^ \t\n\r\f]+'))) AS words FROM text_lines GROUP BY 1),
+n AS (SELECT count(*) AS n, avg(len(words)) AS avg_len FROM files),
+tf AS (SELECT file_path, len(words) AS len, unnest(words) AS word FROM files),
+tfs AS (SELECT file_path, any_value(len) AS len, word, count(*) AS tf FROM tf GROUP BY file_path, word),
+df AS (SELECT word, count(*) AS df FROM tfs GROUP BY word),
+asked AS (SELECT DISTINCT request_id, unnest(regexp_extract_all(words, '[^ \t\n\r\f]+')) AS word FROM lookup_requests),
+scored AS (
+  SELECT request_id, file_path,
+         round(sum(ln(1 + (n - df + 0.5) / (df + 0.5)) * 2.2 * tf / (tf + 1.2 * (0.25 + 0.75 * len / avg_len))), 9) AS score
+  FROM asked JOIN tfs USING (word) JOIN df USING (word), n GROUP BY 1, 2)
+SELECT * FROM (
+  SELECT request_id, row_number() OVER (PARTITION BY request_id ORDER BY score DESC, encode(file_path))::INTEGER AS rank, file_path, score
+  FROM scored) WHERE rank <= 10
+"""

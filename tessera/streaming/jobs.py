@@ -135,6 +135,22 @@ def spread_evenly(stream: DataFrame, tasks: int, id_col: str) -> DataFrame:
     return stream.withColumn("task", task).repartitionById(tasks, "task")
 
 
+def match_requests(stream: DataFrame, requests: DataFrame, text_col: str = "line", words_col: str = "words") -> DataFrame:
+    """``request_id`` and the columns of ``stream`` for each line that contains all words of a request.
+
+    Words are split at spaces and compared exactly.  Each request waits under
+    its longest word, which is seldom the most common one, and a line that has
+    it is compared with the whole request.  So no state is kept, and a line's
+    matches leave in the micro-batch in which it arrives.
+    """
+    asked = requests.select("request_id", F.array_distinct(tokens(F.col(words_col), "space_nonempty")).alias("_asked"))
+    longest = F.array_max(F.transform("_asked", lambda w: F.struct(F.length(w).alias("n"), w.alias("word"))))
+    waiting = asked.where(F.size("_asked") > 0).withColumn("_word", longest["word"])
+    found = stream.withColumn("_found", F.array_distinct(tokens(F.col(text_col), "space_nonempty")))
+    met = found.select("*", F.explode("_found").alias("_word")).join(waiting, "_word")
+    return met.where(F.size(F.array_except("_asked", "_found")) == 0).select("request_id", *stream.columns)
+
+
 def batch_counts(batch: DataFrame, batch_col: str, text_col: str = "line", mode: str = "space") -> DataFrame:
     """Word counts inside one micro-batch, grouped by the batch column."""
     return batch_word_counts(batch, batch_col, text_col, mode)

@@ -61,6 +61,13 @@ CASES = [
     (cell_jobs.cells_create, cell_jobs.CELLS_CREATE_SQL),
     (cell_jobs.cells_drop, cell_jobs.CELLS_DROP_SQL),
     (cell_jobs.cell_table_maintenance, cell_jobs.CELLS_DELETE_ROWS_SQL),
+    (import_jobs.account_statements, import_jobs.ACCOUNT_STATEMENTS_SQL),
+    (import_jobs.profile_fields, import_jobs.PROFILE_FIELDS_SQL),
+    (text_jobs.merge_small_files, text_jobs.MERGE_SMALL_FILES_SQL),
+    (text_jobs.search_files, text_jobs.SEARCH_FILES_SQL),
+    (cell_jobs.region_files, cell_jobs.REGION_FILES_SQL),
+    (cell_jobs.cells_history, cell_jobs.CELLS_HISTORY_SQL),
+    (cell_jobs.cells_sync, cell_jobs.CELLS_SYNC_SQL),
     (cell_jobs.import_restore_roundtrip, cell_jobs.IMPORT_RESTORE_SQL),
 ]
 
