@@ -72,13 +72,13 @@ def fit_cells(vectors: DataFrame, id_column: str, embedding: str, per_cell: int
 
 
 def _assign(rows: DataFrame, centers: np.ndarray, border: float) -> DataFrame:
-    """``cell``, ``home``, ``vec_id``, ``x``: each vector once at home and as a guest of near cells of lower number."""
+    """``cell``, ``home`` and the columns ``vec_id, n, x``: each vector once at home and as a guest of near cells of lower number."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, 4096):
                 part = batch.slice(start, 4096)
-                at, x = _unit_rows(part.column(1))
+                at, x = _unit_rows(part.column(2))
                 if not len(at):
                     continue
                 near = x @ centers.T
@@ -86,16 +86,13 @@ def _assign(rows: DataFrame, centers: np.ndarray, border: float) -> DataFrame:
                 inside = near >= near.max(1, keepdims=True) - border
                 inside &= np.arange(len(centers)) <= home[:, None]
                 row, cell = np.nonzero(inside)
-                ids = part.column(0).take(pa.array(at[row]))
-                flat = pa.array(x[row].ravel())
-                ends = pa.array(np.arange(len(row) + 1, dtype=np.int32) * x.shape[1])
+                known = part.take(pa.array(at[row]))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(cell), pa.array(cell == home[row]), ids, pa.ListArray.from_arrays(ends, flat)],
-                    names=["cell", "home", "vec_id", "x"],
+                    [pa.array(cell), pa.array(cell == home[row]), *known.columns], names=["cell", "home", *known.schema.names]
                 )
 
-    kind = rows.schema["vec_id"].dataType.simpleString()
-    return rows.mapInArrow(run, f"cell bigint, home boolean, vec_id {kind}, x array<double>")
+    kinds = [f"{name} {rows.schema[name].dataType.simpleString()}" for name in ("vec_id", "n", "x")]
+    return rows.select("vec_id", "n", "x").mapInArrow(run, f"cell bigint, home boolean, {', '.join(kinds)}")
 
 
 def _block_pairs(assigned: DataFrame) -> DataFrame:
@@ -116,24 +113,28 @@ def _block_pairs(assigned: DataFrame) -> DataFrame:
         .withColumn("block", block)
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), others - 1)))
         .select(
-            "cell", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"), "block", "vec_id", "x"
+            "cell", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"), "block", "vec_id", "n", "x"
         )
     )
 
 
 def _link_blocks(rows: pd.DataFrame, threshold: float) -> pd.DataFrame:
-    """For two blocks: how many links each vector has, and one link of each to the first vector it reaches."""
+    """For two blocks: how many links each vector has, and one link of each to the first vector it reaches.
+
+    A vector that ``n`` rows share counts as ``n`` links.
+    """
     first = rows["block"].to_numpy() == rows["one"].iloc[0]
     same = rows["one"].iloc[0] == rows["two"].iloc[0]
-    ids, x = rows["vec_id"].to_numpy(), np.stack(rows["x"].to_numpy())
+    ids, times = rows["vec_id"].to_numpy(), rows["n"].to_numpy()
+    _, x = _unit_rows(pa.array(rows["x"]))
     a, b = (np.arange(len(ids)),) * 2 if same else (np.flatnonzero(first), np.flatnonzero(~first))
     linked = x[a] @ x[b].T >= threshold
     if same:
         np.fill_diagonal(linked, False)
     counts = np.zeros(len(ids), dtype=np.int64)
-    counts[a] += linked.sum(1)
+    counts[a] += linked @ times[b]
     if not same:
-        counts[b] += linked.sum(0)
+        counts[b] += times[a] @ linked
     # Labels spread over the links until all that reach each other have the lowest position.
     label = np.arange(len(ids))
     while linked.any():
@@ -153,36 +154,39 @@ def find_near_vectors(
 
     Vectors link when their cosine in double precision reaches ``threshold``;
     ``component_id`` is the smallest id that links reach, and only that vector
-    is kept.  Unusable vectors link with nothing.  A pair whose homes differ is
+    is kept.  Unusable vectors, and rows with a null id, link with nothing.  A pair whose homes differ is
     found when one of the two scores its own centroid at most ``border`` higher
     than the other's; a wider border finds more and compares more.  Rows with
     one id count as different vectors when they are linked to each other.
     """
     rows = vectors.select(F.col(id_column).alias("vec_id"), F.col(embedding).alias("x"))
     usable = rows.where("vec_id is not null and x is not null")
+    # Equal vectors are compared once, under the smallest of their ids.
+    usable = saved(usable.groupBy("x").agg(F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("n")), "distinct-vectors")
     centers = fit_cells(usable, "vec_id", "x")
-    found = rows.select("vec_id").distinct().select("vec_id", F.lit(0).cast("bigint").alias("links"), F.col("vec_id").alias("first"))
+    kind = rows.schema["vec_id"].dataType.simpleString()
     if centers.shape[1]:
-        kind = rows.schema["vec_id"].dataType.simpleString()
-        pairs = _block_pairs(saved(_assign(usable, centers, border), "vector-cells"))
+        assigned = saved(_assign(usable, centers, border), "vector-cells")
+        pairs = _block_pairs(assigned).groupBy("cell", "one", "two")
         links = saved(
-            pairs.groupBy("cell", "one", "two").applyInPandas(
-                lambda rows: _link_blocks(rows, threshold), f"vec_id {kind}, links bigint, first {kind}"
-            ),
-            "vector-links",
+            pairs.applyInPandas(lambda rows: _link_blocks(rows, threshold), f"vec_id {kind}, links bigint, first {kind}"), "vector-links"
         )
+        copies = assigned.where("home and n > 1").select("vec_id", (F.col("n") - 1).alias("links"), F.col("vec_id").alias("first"))
     else:
-        links = found.limit(0)
-    counts = links.groupBy(F.col("vec_id").alias("_of_")).agg(F.sum("links").alias("links"))
+        links = copies = rows.sparkSession.createDataFrame([], f"vec_id {kind}, links bigint, first {kind}")
+    counts = links.unionByName(copies).groupBy(F.col("vec_id").alias("_of_")).agg(F.sum("links").alias("links"))
     groups = connected_components(links.select(F.col("vec_id").alias("a"), F.col("first").alias("b")))
-    return (
-        rows.select("vec_id")
-        .join(counts, F.col("vec_id") == F.col("_of_"), "left")
+    found = (
+        usable.join(counts, F.col("vec_id") == F.col("_of_"))
         .join(groups, F.col("vec_id") == F.col("node"), "left")
+        .select(F.col("x").alias("_x_"), "links", F.coalesce("component", "vec_id").alias("component"))
+    )
+    return (
+        rows.join(found, F.col("x") == F.col("_x_"), "left")
         .select(
             F.col("vec_id").alias(id_column),
-            F.coalesce("links", F.lit(0)).cast("bigint").alias("n_links"),
-            F.coalesce("component", "vec_id").alias("component_id"),
+            F.coalesce(F.when(F.col("vec_id").isNotNull(), F.col("links")), F.lit(0)).cast("bigint").alias("n_links"),
+            F.when(F.col("vec_id").isNotNull(), F.coalesce("component", "vec_id")).alias("component_id"),
         )
         .withColumn("kept", F.coalesce(F.col(id_column) == F.col("component_id"), F.lit(True)))
     )
