@@ -94,6 +94,11 @@ def _cell_columns(opts: ImportOptions, text_col: str = "line") -> dict[str, Colu
     }
 
 
+def to_cells(annotated: DataFrame, opts: ImportOptions, text_col: str = "line") -> DataFrame:
+    """Cells for the good lines of ``annotated``."""
+    return annotated.where(~F.col("bad")).select(*(c.alias(name) for name, c in _cell_columns(opts, text_col).items()))
+
+
 def counters(annotated: DataFrame, name: str = "import") -> tuple[DataFrame, Observation]:
     """Attach job counters ``lines_read`` and ``bad_lines`` to ``annotated``.
 
