@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 import os
-
-import pandas as pd
 from collections import Counter
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from tessera.streaming import jobs, sources
