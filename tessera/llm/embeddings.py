@@ -154,10 +154,12 @@ def find_near_vectors(
 
     Vectors link when their cosine in double precision reaches ``threshold``;
     ``component_id`` is the smallest id that links reach, and only that vector
-    is kept.  Unusable vectors, and rows with a null id, link with nothing.  A pair whose homes differ is
-    found when one of the two scores its own centroid at most ``border`` higher
-    than the other's; a wider border finds more and compares more.  Rows with
-    one id count as different vectors when they are linked to each other.
+    is kept.  Unusable vectors, and rows with a null id, link with nothing.
+    All vectors need the same number of components; others fail the job.  A
+    pair whose homes differ is found when the vector in the cell of higher
+    number scores its own centroid at most ``border`` higher than the other's;
+    a wider border finds more and compares more.  Rows with one id count as
+    different vectors when they are linked to each other.
     """
     rows = vectors.select(F.col(id_column).alias("vec_id"), F.col(embedding).alias("x"))
     usable = rows.where("vec_id is not null and x is not null")
