@@ -8,7 +8,7 @@ from collections import Counter
 import pandas as pd
 from pyspark.sql import functions as F
 
-from tessera.streaming import jobs, sources
+from tessera.streaming import jobs, sessions, sources
 
 SENTENCES = [
     "the cow jumped over the moon",
@@ -215,3 +215,24 @@ def test_a_long_topic_leaves_little_state(spark, scratch_dir):
     assert copied.count() == copied.select("offset").distinct().count() == 60_000
     state = spark.read.format("statestore").load(ck)
     assert state.count() == jobs.OFFSET_LANES
+
+
+def test_a_late_record_joins_two_sessions(spark, scratch_dir):
+    """Made-up account lines, read in two runs of one stream."""
+    day = "2016-12-10"
+    waves = [
+        [f"a\t{day} 10:00:00\tx", f"a\t{day} 10:50:00\tx", f"a\t{day} 10:00:00\tx", f"b\t{day} 10:29:59", f"b\t{day} 10:59:59"],
+        [f"a\t{day} 10:25:00\tlate", f"a\t{day} 10:50:00\tx", f"b\t{day} 11:30:00", f"\t{day} 23:59:59\t", "a\t2016-02-30 10:00:00", "a", ""],
+    ]
+    folder, out, ck = (os.path.join(scratch_dir, p) for p in ("in", "out", "ck"))
+    seen = []
+    for wave in waves:
+        spark.createDataFrame([(x,) for x in wave] + [(None,)], "line string").write.mode("append").parquet(folder)
+        stream = sources.table_files_stream(spark, folder, "line string", max_files_per_trigger=1)
+        jobs.run_to_end(sessions.start_account_activity(stream, out, ck))
+        found = sessions.account_sessions(spark, ck).collect()
+        seen.append(sorted((r.account, f"{r.session_start:%H:%M:%S}", f"{r.session_end:%H:%M:%S}", r.records) for r in found))
+    assert seen[0] == [("a", "10:00:00", "10:00:00", 1), ("a", "10:50:00", "10:50:00", 1), ("b", "10:29:59", "10:59:59", 2)]
+    assert seen[1] == [
+        ("", "23:59:59", "23:59:59", 1), ("a", "10:00:00", "10:50:00", 3), ("b", "10:29:59", "10:59:59", 2), ("b", "11:30:00", "11:30:00", 1)
+    ]
