@@ -20,8 +20,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.common import text_slices
+
 OPEN, BREAK, CLOSE = b"<|im_start|>", b"\n", b"<|im_end|>\n"
 TRAINED_ROLE = "assistant"
+SCATTER_BYTES = 1 << 20
+MOST_BYTES = (1 << 31) - 1  # of an Arrow string column
 _TURN = re.compile(r"<\|im_start\|>(.*?)\n(.*?)<\|im_end\|>\n", re.DOTALL)
 
 
@@ -50,6 +54,20 @@ def _bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, np.diff(offsets).astype(np.int64)
 
 
+def _scatter(out: np.ndarray, places: np.ndarray, data: np.ndarray, size: np.ndarray) -> None:
+    """Copy segments of ``size`` bytes, which follow each other in ``data``, to their ``places`` in ``out``.
+
+    Every byte has an index of eight bytes, so those of a mebibyte are made at a time.
+    """
+    ends = np.cumsum(size)
+    starts = ends - size
+    for begin in range(0, len(data), SCATTER_BYTES):
+        end = min(begin + SCATTER_BYTES, len(data))
+        some = slice(np.searchsorted(ends, begin, side="right"), np.searchsorted(starts, end, side="left"))
+        here = np.minimum(ends[some], end) - np.maximum(starts[some], begin)
+        out[np.repeat(places[some] - starts[some], here) + np.arange(begin, end)] = data[begin:end]
+
+
 def assemble(roles: pa.Array, texts: pa.Array, sizes: np.ndarray) -> tuple[pa.Array, pa.Array]:
     """One string for each conversation and its loss spans, from all turns in order and the turns of each conversation."""
     trained = pc.equal(roles, TRAINED_ROLE).to_numpy(zero_copy_only=False)
@@ -59,13 +77,14 @@ def assemble(roles: pa.Array, texts: pa.Array, sizes: np.ndarray) -> tuple[pa.Ar
     lengths = np.stack([np.full(n, len(p)) if isinstance(p, bytes) else p[1] for p in parts], axis=1)
     ends = np.cumsum(lengths.ravel()).reshape(n, len(parts))
     places = ends - lengths
+    if ends[-1, -1] > MOST_BYTES:
+        raise ValueError("a formatted conversation takes over 2 GiB")
     out = np.empty(int(ends[-1, -1]), dtype=np.uint8)
     for k, part in enumerate(parts):
         if isinstance(part, bytes):
             out[places[:, k, None] + np.arange(len(part))] = np.frombuffer(part, np.uint8)
         else:
-            data, size = part
-            out[np.repeat(places[:, k] - (np.cumsum(size) - size), size) + np.arange(len(data))] = data
+            _scatter(out, places[:, k], *part)
 
     last = np.cumsum(sizes)
     offsets = np.concatenate([[0], ends[last - 1, -1]]).astype(np.int32)
@@ -90,7 +109,8 @@ def format_conversations(
 
     Turns come in order of ``turn``, null first; turns with one number by role,
     then text, repeated rows included.  Null roles and texts are empty.  Turns without
-    a conversation id form one conversation.
+    a conversation id form one conversation.  A conversation of over 2 GiB
+    fails the job.
     """
     rows = turns.select(
         F.col(conversation).alias("_conversation_"), F.col(turn).alias("_turn_"),
@@ -101,7 +121,10 @@ def format_conversations(
     names = [conversation, "n_turns", "formatted", "loss_spans"]
 
     def made(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
-        table = pa.Table.from_batches(batches).combine_chunks()
+        table = pa.Table.from_batches(batches)
+        if pc.sum(pc.binary_length(table.column(3)).cast(pa.int64())).as_py() > MOST_BYTES:
+            raise ValueError("a conversation takes over 2 GiB")
+        table = table.combine_chunks()
         ids, roles, texts = (table.column(i).chunk(0) for i in (0, 2, 3))
         listed = ids.to_pylist()
         first = np.array([i for i in range(len(listed)) if not i or listed[i] != listed[i - 1]])
@@ -111,9 +134,7 @@ def format_conversations(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[pa.RecordBatch] = []  # turns up to the last conversation, which the next batch may continue
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in (part for whole in batches for part in text_slices(whole, 3)):
             ids = batch.column(0).to_pylist()
             cut = len(ids)
             while cut and ids[cut - 1] == ids[-1]:

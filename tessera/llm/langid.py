@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,21 +14,27 @@ from pyspark.sql import functions as F
 from tessera.llm.common import held_out, map_texts
 
 BUCKETS = 1 << 16
+BATCH_BYTES = 1 << 20  # of text scored together
 UNKNOWN = "und"
 _MIXERS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], dtype=np.uint32)
 _WORD_CHAR = re.compile(r"\w")
 
 
+def _codes(text: str) -> np.ndarray:
+    return np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
+
+
+def _gram_rounds(codes: np.ndarray) -> Iterator[np.ndarray]:
+    """The buckets of all runs of one character, then of two, then of three, by first character."""
+    mixed = np.zeros(len(codes), dtype=np.uint32)
+    for n, mixer in enumerate(_MIXERS[: len(codes)]):
+        mixed = (mixed[: len(codes) - n] ^ codes[n:]) * mixer
+        yield (mixed ^ (mixed >> np.uint32(15))) >> np.uint32(16 - n) & np.uint32(BUCKETS - 1)
+
+
 def gram_buckets(text: str) -> np.ndarray:
     """The bucket of every run of one, two and three characters of the lower-cased text."""
-    codes = np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
-    found, mixed = [], np.zeros(len(codes), dtype=np.uint32)
-    for n, mixer in enumerate(_MIXERS):
-        if len(codes) <= n:
-            break
-        mixed = (mixed[: len(codes) - n] ^ codes[n:]) * mixer
-        found.append((mixed ^ (mixed >> np.uint32(15))) >> np.uint32(16 - n) & np.uint32(BUCKETS - 1))
-    return np.concatenate(found) if found else np.zeros(0, dtype=np.uint32)
+    return np.concatenate([np.zeros(0, dtype=np.uint32), *_gram_rounds(_codes(text))])
 
 
 def has_letter(text: str | None) -> bool:
@@ -44,21 +51,32 @@ class LanguageModel:
     prior: np.ndarray
 
     def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
-        """The likeliest language of each text and its probability."""
-        names, scores = [], np.zeros(len(texts))
-        for i, text in enumerate(texts.to_pylist()):
-            if not self.languages or not has_letter(text):
-                names.append(UNKNOWN)
-                continue
-            counts = np.bincount(gram_buckets(text), minlength=BUCKETS) if len(text) > BUCKETS else None
-            if counts is None:
-                total = self.grams[gram_buckets(text)].sum(0, dtype=np.float64)
-            else:
-                total = counts @ self.grams.astype(np.float64)
-            total += self.prior
-            best = int(total.argmax())
-            names.append(self.languages[best])
-            scores[i] = 1.0 / np.exp(total - total[best]).sum()
+        """The likeliest language of each text and its probability.
+
+        The n-grams of all texts are looked up together, as the rows of one sparse matrix.
+        """
+        listed = texts.to_pylist()
+        names, scores = [UNKNOWN] * len(listed), np.zeros(len(listed))
+        known = [i for i, text in enumerate(listed) if self.languages and has_letter(text)]
+        if not known:
+            return names, scores
+        parts = [_codes(listed[i]) for i in known]
+        ends = np.cumsum([len(p) for p in parts])
+        starts = np.concatenate([[0], ends[:-1]])
+        total = np.tile(self.prior, (len(known), 1))
+        for n, buckets in enumerate(_gram_rounds(np.concatenate(parts))):
+            inside = np.ones(ends[-1], dtype=bool)  # a run that reaches into the next text counts for neither
+            for back in range(1, n + 1):
+                inside[np.maximum(ends - back, 0)] = False
+            inside = inside[: len(buckets)]
+            for place in range(len(self.languages)):
+                found = np.zeros(ends[-1])
+                found[: len(buckets)] = self.grams[buckets, place] * inside
+                total[:, place] += np.add.reduceat(found, starts)
+        best = total.argmax(1)
+        scores[known] = 1.0 / np.exp(total - total.max(1, keepdims=True)).sum(1)
+        for i, place in zip(known, best.tolist()):
+            names[i] = self.languages[place]
         return names, scores
 
 
@@ -102,4 +120,4 @@ def train(
 
 def identify(docs: DataFrame, model: LanguageModel, keep: list, text: str = "text") -> DataFrame:
     """``keep`` columns, ``lang_pred`` and ``score``; ``und`` and 0 for null texts and texts without a letter."""
-    return map_texts(docs, text, keep, lambda t: list(model.predict(t)), "lang_pred string, score double")
+    return map_texts(docs, text, keep, lambda t: list(model.predict(t)), "lang_pred string, score double", BATCH_BYTES)

@@ -1,13 +1,15 @@
 """Near-duplicate documents by SimHash fingerprints and multi-index hashing.
 
-A fingerprint has 64 bits in four segments.  Two fingerprints that differ in at
-most two bits share a neighbour that differs from each of them in at most one
-bit.  So every fingerprint is entered into the table under itself and under
-each member of the one-bit Hamming ball of each of its segments, the other
-segments unchanged.  Fingerprints that meet under a key are matches, and their
-complete distance is verified.  Because a key is a whole fingerprint, at most 65
-distinct fingerprints can meet under it, however many near copies there are, so
-no group needs all of its pairs.
+A fingerprint has 64 bits in two segments.  Where two fingerprints differ in at
+most two bits, their low segments differ in one bit at most, or their high
+segments are equal.  So a table holds every fingerprint under the value of each
+segment, and each fingerprint looks up the one-bit Hamming ball of its low
+segment and its own high segment.  The complete distance of every match is verified.
+
+Many different near copies can share a segment and crowd a bucket.  Those who
+look there meet under whole fingerprints instead: two that differ in at most two
+bits have a common neighbour, one bit from each at most.  Only 65 fingerprints
+are that near to one value, so no group needs all of its pairs.
 """
 
 from __future__ import annotations
@@ -22,7 +24,8 @@ from tessera.llm.common import map_texts, saved
 from tessera.llm.components import connected_components
 
 SEED = 42
-SEGMENT_BITS = 16
+SEGMENT_BITS = 32
+CROWD = 8  # fingerprints in a bucket, above which whole fingerprints are keys
 MAX_DISTANCE = 2
 _OFFSETS = (np.arange(8) * 256).astype(np.int64)
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.int64)
@@ -54,30 +57,36 @@ def add_fingerprints(docs: DataFrame, keep: list[str], text: str = "text", shing
     return map_texts(docs, text, keep, compute, "fingerprint bigint")
 
 
-def _with_segment_balls(value: Column) -> Column:
-    """A fingerprint and the one-bit neighbours within each of its segments."""
-    keys = [value]
-    for segment in range(0, 64, SEGMENT_BITS):
-        for bit in range(segment, segment + SEGMENT_BITS):
-            keys.append(value.bitwiseXOR(F.lit(1 << bit if bit < 63 else -(1 << 63))))
-    return F.array(*keys)
+def _ball(value: Column, bits: int) -> list[Column]:
+    """``value`` and its neighbours that differ in one of its low ``bits``."""
+    return [value, *(value.bitwiseXOR(F.lit(1 << bit if bit < 63 else -(1 << 63))) for bit in range(bits))]
 
 
-def near_fingerprints(fingerprints: DataFrame) -> DataFrame:
-    """Links ``a``, ``b`` that connect all distinct values of column ``fingerprint`` within two bits.
+def _meet_at_neighbours(fingerprints: DataFrame) -> DataFrame:
+    """Links of ``high`` to ``low``, the first of those that are at most one bit from the same value."""
+    keyed = fingerprints.select("fingerprint", F.explode(F.array(*_ball(F.col("fingerprint"), 64))).alias("key"))
+    met = keyed.groupBy("key").agg(F.sort_array(F.collect_list("fingerprint")).alias("met")).where(F.size("met") > 1)
+    return met.select(F.explode("met").alias("high"), F.col("met")[0].alias("low"))
 
-    Those that meet under a key are linked to the first of them.
-    """
-    # Each fingerprint becomes 65 rows, so the few bytes there are now must not be gathered in one task.
+
+def near_fingerprints(fingerprints: DataFrame) -> DataFrame:
+    """Links ``a``, ``b`` that connect all distinct values of column ``fingerprint`` within two bits."""
+    low = F.col("fingerprint").bitwiseAND(F.lit((1 << SEGMENT_BITS) - 1))
+    high = F.shiftrightunsigned("fingerprint", SEGMENT_BITS).bitwiseOR(F.lit(1 << SEGMENT_BITS))  # apart from low segments
+    # Each fingerprint becomes many rows, so the few bytes there are now must not be gathered in one task.
     tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     spread = fingerprints.select("fingerprint").repartition(tasks)
-    entries = spread.select("fingerprint", F.explode(_with_segment_balls(F.col("fingerprint"))).alias("key"))
-    met = entries.groupBy("key").agg(F.sort_array(F.collect_list("fingerprint")).alias("met")).where(F.size("met") > 1)
+    table = spread.select(F.col("fingerprint").alias("low"), F.explode(F.array(low, high)).alias("key"))
+    lookups = spread.select(F.col("fingerprint").alias("high"), F.explode(F.array(*_ball(low, SEGMENT_BITS), high)).alias("key"))
+    crowded = table.groupBy("key").count().where(F.col("count") > CROWD).select("key")
+    matches = lookups.join(table.join(crowded, "key", "left_anti"), "key").select("high", "low")
+    crowd = lookups.join(crowded, "key", "left_semi").select(F.col("high").alias("fingerprint")).distinct()
     return (
-        met.select(F.explode("met").alias("a"), F.col("met")[0].alias("b"))
-        .where("a <> b")
+        matches.unionByName(_meet_at_neighbours(crowd))
+        .where(F.col("high") > F.col("low"))
+        .where(F.bit_count(F.col("high").bitwiseXOR(F.col("low"))) <= MAX_DISTANCE)
+        .select(F.col("high").alias("a"), F.col("low").alias("b"))
         .distinct()
-        .where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= MAX_DISTANCE)
     )
 
 

@@ -152,6 +152,20 @@ def test_languages_on_held_out_documents(spark):
     assert np.mean([r.lang == r.lang_pred for r in got]) > 0.97
 
 
+def test_texts_scored_together_score_as_they_do_alone():
+    rng = np.random.default_rng(29)
+    model = langid.LanguageModel(["xa", "xb", "xc"], np.log(rng.uniform(0.1, 1, (langid.BUCKETS, 3))).astype(np.float32), np.log([0.5, 0.3, 0.2]))
+    texts = ["a", "été", None, "", "b", "12", "c d", "x", "漢字 😀 z" * 50]
+    names, scores = model.predict(pa.array(texts))
+    for text, name, score in zip(texts, names, scores):
+        if text and any(c.isalpha() for c in text):
+            total = model.prior + model.grams[langid.gram_buckets(text)].sum(0, dtype=float)
+            chances = np.exp(total - total.max()) / np.exp(total - total.max()).sum()
+            assert (name, score) == (model.languages[chances.argmax()], pytest.approx(chances.max()))
+        else:
+            assert (name, score) == ("und", 0)
+
+
 def test_url_patterns_equal_running_them_all(spark):
     parts = ["casino", "cheap-pills", "news", "free-bets", "adult-x", "spam-farm", "buy-pills", "online-poker", "shop", "ads-track"]
     urls = [f"http://{a}.{b}.example.net/{c}" for a in parts for b in parts for c in ("", "x", "Free-Spins")]
