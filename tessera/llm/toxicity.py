@@ -1,11 +1,11 @@
 """Toxicity scores learned by weak supervision.
 
 Many voters look at a document: words of an insult lexicon, patterns of
-insults, and word stems that labelled documents suggest.  A generative label model estimates how often each voter fires on
-toxic and on clean documents and how far voters repeat each other, and turns
-the votes of a document into the probability that it is toxic.  A linear
-classifier over word stems is then trained on these probabilities and scores
-every text, labelled or not.
+insults, and word stems that labelled documents suggest.  A generative label
+model estimates how often each voter fires on toxic and on clean documents and
+how far voters repeat each other, and turns the votes of a document, without its
+label, into the probability that it is toxic.  A linear classifier over word
+stems is then trained on these probabilities and scores every text.
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ PATTERNS = {
     "hate": r"\bi hate (?:you|them|all)\b|\bgo to hell\b|\bshut up\b",
 }
 STEMS = (4, 5, 6, 7)
-LABEL_DOUBT = 0.01  # how often a given label is taken to be wrong
+CLEAR_VOTE = 5.0  # standard errors by which a stem must favour toxic documents to vote
 _WORD = re.compile(r"\w+")
 
 
@@ -59,37 +59,32 @@ _HARM = {"kill", "hurt", "hang", "burn"}
 
 @dataclass
 class LabelModel:
-    """How often each voter fires on toxic and clean documents, and how much of its vote is its own."""
+    """How often each voter fires on toxic and clean documents, how much of its vote is its own, and the share of toxic ones."""
 
     on_toxic: np.ndarray
     on_clean: np.ndarray
     share: np.ndarray
+    toxic: float
 
-    def posterior(self, votes: np.ndarray, prior: np.ndarray) -> np.ndarray:
+    def posterior(self, votes: np.ndarray) -> np.ndarray:
         """Probability of toxic for each row of a 0/1 vote matrix; a silent voter abstains."""
-        return sigmoid(np.log(prior / (1 - prior)) + votes @ (np.log(self.on_toxic / self.on_clean) * self.share))
+        return sigmoid(np.log(self.toxic / (1 - self.toxic)) + votes @ (np.log(self.on_toxic / self.on_clean) * self.share))
 
 
-def fit_label_model(votes: np.ndarray, prior: np.ndarray, rounds: int = 25) -> LabelModel:
-    """Expectation maximisation over a 0/1 vote matrix; ``prior`` is the belief in each row before any vote.
+def fit_label_model(votes: np.ndarray, toxic: np.ndarray) -> LabelModel:
+    """Estimate the voters from a 0/1 vote matrix and 0/1 labels, both of which must occur.
 
     Voters that fire together more than their class explains are correlated;
     each then counts only for its share of what the correlated group says.
     """
-    belief, votes = prior, votes.astype(np.float64)
-    for _ in range(rounds):
-        n1, n0 = belief.sum(), (1 - belief).sum()
-        on_toxic = (belief @ votes + 0.5) / (n1 + 1)
-        on_clean = ((1 - belief) @ votes + 0.5) / (n0 + 1)
-        rest = votes - np.outer(belief, on_toxic) - np.outer(1 - belief, on_clean)
-        spread = np.sqrt((rest**2).mean(0)) + 1e-9
-        correlation = (rest.T @ rest) / len(votes) / np.outer(spread, spread)
-        share = 1.0 / np.clip(np.where(correlation > 0.1, correlation, 0.0).sum(0), 1.0, None)
-        model = LabelModel(on_toxic, on_clean, share)
-        before, belief = belief, model.posterior(votes, prior)
-        if np.abs(belief - before).max() < 1e-4:
-            break
-    return model
+    clean, votes = 1 - toxic, votes.astype(np.float64)
+    on_toxic = (toxic @ votes + 0.5) / (toxic.sum() + 1)
+    on_clean = (clean @ votes + 0.5) / (clean.sum() + 1)
+    rest = votes - np.outer(toxic, on_toxic) - np.outer(clean, on_clean)
+    spread = np.sqrt((rest**2).mean(0)) + 1e-9
+    correlation = (rest.T @ rest) / len(votes) / np.outer(spread, spread)
+    share = 1.0 / np.clip(np.where(correlation > 0.1, correlation, 0.0).sum(0), 1.0, None)
+    return LabelModel(on_toxic, on_clean, share, float(toxic.mean()))
 
 
 @dataclass
@@ -161,16 +156,13 @@ def train(
     rank = np.where(k1 + k0 >= 3, stands_out, -np.inf)
     by_rank = np.argsort(-rank, kind="stable")
     voters = by_rank[: max(0, most_voters - fixed.sum())]
-    voters = np.union1d(voters[rank[voters] > 3], np.flatnonzero(fixed))
-
-    # A label is strong evidence, which enough votes can still overrule.
+    voters = np.union1d(voters[rank[voters] > CLEAR_VOTE], np.flatnonzero(fixed))
     place = np.full(m, -1)
     place[voters] = np.arange(len(voters))
     votes = np.zeros((len(target), len(voters)), dtype=np.float32)
     seen = place[cols] >= 0
     votes[rows[seen], place[cols[seen]]] = 1
-    prior = np.where(target > 0, 1 - LABEL_DOUBT, LABEL_DOUBT)
-    belief = fit_label_model(votes, prior).posterior(votes, prior)
+    belief = fit_label_model(votes, target).posterior(votes)
 
     strong = by_rank[:most_features]
     strong = np.union1d(strong[rank[strong] > 3], np.flatnonzero(fixed))

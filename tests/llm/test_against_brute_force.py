@@ -143,6 +143,19 @@ def test_toxicity_on_held_out_documents(spark):
     assert np.mean([(r.score >= 0.3) == toxic[r.doc_id] for r in got]) > 0.98
 
 
+def test_votes_and_not_the_label_decide_the_probability():
+    rng = np.random.default_rng(31)
+    toxic = (rng.uniform(size=5000) < 0.3).astype(float)
+    right = [rng.uniform(size=5000) < np.where(toxic > 0, 0.6, 0.05) for _ in range(4)]
+    votes = np.stack([*right, right[0], rng.uniform(size=5000) < 0.3], axis=1).astype(float)  # one voter twice, one guessing
+    model = toxicity.fit_label_model(votes, toxic)
+    assert model.on_toxic == pytest.approx([0.6] * 5 + [0.3], abs=0.04) and model.on_clean == pytest.approx([0.05] * 5 + [0.3], abs=0.04)
+    assert model.share == pytest.approx([0.5, 1, 1, 1, 0.5, 1], abs=0.02)
+    rows = np.array([[0, 0, 0, 0, 0, 0], [1, 0, 0, 0, 1, 0], [0, 1, 0, 0, 0, 0], [1, 1, 0, 0, 1, 0]])
+    none, copied, single, two = model.posterior(rows)
+    assert none == pytest.approx(toxic.mean()) and copied == pytest.approx(single, abs=0.05) and two > single > none
+
+
 def test_languages_on_held_out_documents(spark):
     rng = random.Random(17)
     letters = {"xa": "aeioulmnr", "xb": "kztpgdbuo", "xc": "éèàçlmsti"}
