@@ -36,6 +36,7 @@ PATTERNS = {
 }
 STEMS = (4, 5, 6, 7)
 CLEAR_VOTE = 5.0  # standard errors by which a stem must favour toxic documents to vote
+PRIOR = 0.1  # belief that a document is toxic before any vote; the training sample's own share depends on its size
 _WORD = re.compile(r"\w+")
 
 
@@ -59,16 +60,15 @@ _HARM = {"kill", "hurt", "hang", "burn"}
 
 @dataclass
 class LabelModel:
-    """How often each voter fires on toxic and clean documents, how much of its vote is its own, and the share of toxic ones."""
+    """How often each voter fires on toxic and clean documents, and how much of its vote is its own."""
 
     on_toxic: np.ndarray
     on_clean: np.ndarray
     share: np.ndarray
-    toxic: float
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """Probability of toxic for each row of a 0/1 vote matrix; a silent voter abstains."""
-        return sigmoid(np.log(self.toxic / (1 - self.toxic)) + votes @ (np.log(self.on_toxic / self.on_clean) * self.share))
+        return sigmoid(np.log(PRIOR / (1 - PRIOR)) + votes @ (np.log(self.on_toxic / self.on_clean) * self.share))
 
 
 def fit_label_model(votes: np.ndarray, toxic: np.ndarray) -> LabelModel:
@@ -84,7 +84,7 @@ def fit_label_model(votes: np.ndarray, toxic: np.ndarray) -> LabelModel:
     spread = np.sqrt((rest**2).mean(0)) + 1e-9
     correlation = (rest.T @ rest) / len(votes) / np.outer(spread, spread)
     share = 1.0 / np.clip(np.where(correlation > 0.1, correlation, 0.0).sum(0), 1.0, None)
-    return LabelModel(on_toxic, on_clean, share, float(toxic.mean()))
+    return LabelModel(on_toxic, on_clean, share)
 
 
 @dataclass

@@ -143,6 +143,14 @@ def test_toxicity_on_held_out_documents(spark):
     assert np.mean([(r.score >= 0.3) == toxic[r.doc_id] for r in got]) > 0.98
 
 
+def test_many_toxic_labels_leave_clean_documents_alone(spark):
+    rng = random.Random(37)
+    toxic = [i % 2 == 0 for i in range(1200)]  # half of the labels, far more than of all documents
+    docs = spark.createDataFrame([(i, sentence(rng, 40) + (" idiot" if t else "")) for i, t in enumerate(toxic)], "doc_id long, text string")
+    model = toxicity.train(docs, spark.createDataFrame([(i, int(t)) for i, t in enumerate(toxic)], "doc_id long, toxic int"))
+    assert {r.doc_id for r in toxicity.drop_toxic(docs, model).collect()} == {i for i, t in enumerate(toxic) if not t}
+
+
 def test_votes_and_not_the_label_decide_the_probability():
     rng = np.random.default_rng(31)
     toxic = (rng.uniform(size=5000) < 0.3).astype(float)
@@ -153,7 +161,7 @@ def test_votes_and_not_the_label_decide_the_probability():
     assert model.share == pytest.approx([0.5, 1, 1, 1, 0.5, 1], abs=0.02)
     rows = np.array([[0, 0, 0, 0, 0, 0], [1, 0, 0, 0, 1, 0], [0, 1, 0, 0, 0, 0], [1, 1, 0, 0, 1, 0]])
     none, copied, single, two = model.posterior(rows)
-    assert none == pytest.approx(toxic.mean()) and copied == pytest.approx(single, abs=0.05) and two > single > none
+    assert none == pytest.approx(toxicity.PRIOR) and copied == pytest.approx(single, abs=0.05) and two > single > none
 
 
 def test_languages_on_held_out_documents(spark):
