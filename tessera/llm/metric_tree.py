Exact vector search compares many queries with a page at once

Symptom: op11_exact_top_k took 1510 CPU seconds a GB for 51,282 vectors, 1220 of its task seconds a GB in Python.
Evidence: two stages, which search the trees, took 25 s of task time; every query visited every page on its own, with small vector products and a heap.
Fix: Tree.search takes all queries of a block. Each still visits its nearest pages first, then twice as many each turn, and queries that visit a page in the same turn share one matrix product. Results are the same, ties and repeated ids included.
Effect: at 0.6 GB of input CPU 321 -> 252 s, shuffle 0.15 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 6057 -> 1100 s, shuffle 7.20 -> 7.20 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 1.11 GB, longest task 51 -> 7 s, peak JVM execution memory of a task 149 -> 149 MB; with hot keys, at 0.6 GB of input CPU 276 -> 270 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -14,7 +14,6 @@ Within a tree, stored distances rule out entries before their own is computed.
 
 from __future__ import annotations
 
-import heapq
 from collections.abc import Iterator
 
 import numpy as np
@@ -87,35 +86,64 @@ class Tree:
             x = np.frombuffer(p.x, dtype="<i4").reshape(len(p.to_parent), -1).astype(np.float64)
             self.pages[p.page] = (x, p.to_parent, p.radius, p.child, p.ids)
 
-    def search(self, q: np.ndarray, k: int, least: float) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the ``k`` best entries that score ``least`` or more, ties to the smaller id."""
-        squares = q @ q + self.squared_length
-
-        def reach(score: float) -> float:
-            return float(np.sqrt(max(squares - 2.0 * score, 0.0))) + SLACK if np.isfinite(score) else np.inf
-
-        ids, scores, limit = np.zeros(0, dtype=np.int64), np.zeros(0), reach(least)
-        heap = [(0.0, 0, reach(self.top @ q))]
-        while heap and heap[0][0] <= limit:
-            _, page, to_parent = heapq.heappop(heap)
-            x, stored, radius, child, page_ids = self.pages[page]
-            least_distance = np.abs(to_parent - stored) - (0.0 if radius is None else radius)
-            some = np.flatnonzero(least_distance <= limit + SLACK)
-            found = (x if len(some) == len(x) else x[some]) @ q
-            if radius is not None:
-                distance = np.sqrt(np.maximum(squares - 2.0 * found, 0.0))
-                lower = distance - radius[some] - SLACK
-                for i in np.flatnonzero(lower <= limit):
-                    heapq.heappush(heap, (lower[i], child[some[i]], distance[i]))
-                continue
-            good = np.flatnonzero(found >= least)
-            if len(good):
-                ids, scores = np.concatenate([ids, page_ids[some[good]]]), np.concatenate([scores, found[good]])
-                if len(ids) >= k:
-                    best = np.lexsort((ids, -scores))[:k]
-                    ids, scores = ids[best], scores[best]
-                    least, limit = scores[-1], reach(scores[-1])
-        return ids, scores
+    def search(self, q: np.ndarray, k: int, least: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Row of ``q``, id and score of each query's ``k`` best entries that score its ``least`` or more, ties to the smaller id.
+
+        Each query visits the nearest page it knows of, then the next two, four
+        and so on, until no page can hold a better entry.  All queries that
+        visit a page in the same turn are compared with it at once.
+        """
+        squares, least = np.square(q).sum(axis=1) + self.squared_length, least.copy()
+        limit = np.sqrt(np.maximum(squares - 2.0 * least, 0.0)) + SLACK
+        ids, scores = np.zeros((len(q), k), dtype=np.int64), np.full((len(q), k), -np.inf)
+        # For each query and page: the least distance of what the page leads to, infinite unless
+        # a visit is due, and the distance of the vector that leads to the page.
+        nearest, to_parent = np.full((len(q), len(self.pages)), np.inf), np.zeros((len(q), len(self.pages)))
+        nearest[:, 0], to_parent[:, 0] = 0.0, np.sqrt(np.maximum(squares - 2.0 * (q @ self.top), 0.0))
+        asking, visits = np.arange(len(q)), 1
+        while len(asking):
+            lower = nearest[asking]
+            furthest = np.partition(lower, visits - 1, axis=1)[:, visits - 1]
+            due = np.isfinite(lower) & (lower <= furthest[:, None])
+            first = np.where(due, lower, np.inf).min(axis=0)
+            for p in first.argsort()[: np.isfinite(first).sum()]:
+                rows = asking[due[:, p]]
+                rows = rows[nearest[rows, p] <= limit[rows]]
+                if not len(rows):
+                    continue
+                nearest[rows, p] = np.inf
+                x, stored, radius, child, page_ids = self.pages[p]
+                cover = 2 * SLACK + (0.0 if radius is None else radius)
+                low, high = (to_parent[rows, p] - limit[rows]).min(), (to_parent[rows, p] + limit[rows]).max()
+                some = np.flatnonzero((stored + cover >= low) & (stored - cover <= high))
+                score = q[rows] @ (x if len(some) == len(x) else x[some]).T
+                if radius is not None:
+                    distance = np.sqrt(np.maximum(squares[rows][:, None] - 2.0 * score, 0.0))
+                    below = np.ix_(rows, child[some])
+                    nearest[below], to_parent[below] = distance - radius[some] - SLACK, distance
+                    continue
+                row, entry = np.nonzero(score >= least[rows][:, None])
+                if len(row):
+                    better = _keep_best(ids, scores, rows[row], page_ids[some[entry]], score[row, entry])
+                    least[better] = np.maximum(least[better], scores[better, -1])
+                    limit[better] = np.sqrt(np.maximum(squares[better] - 2.0 * least[better], 0.0)) + SLACK
+            lower = nearest[asking].min(axis=1)
+            asking = asking[np.isfinite(lower) & (lower <= limit[asking])]
+            visits = min(2 * visits, len(self.pages))
+        row, place = np.nonzero(np.isfinite(scores))
+        return row, ids[row, place], scores[row, place]
+
+
+def _keep_best(ids: np.ndarray, scores: np.ndarray, row: np.ndarray, new_ids: np.ndarray, new_scores: np.ndarray) -> np.ndarray:
+    """Merge new entries into the best ``ids`` and ``scores`` of each row, highest score first; returns the rows concerned."""
+    k, rows = ids.shape[1], np.unique(row)
+    row = np.concatenate([np.repeat(rows, k), row])
+    all_ids, all_scores = np.concatenate([ids[rows].ravel(), new_ids]), np.concatenate([scores[rows].ravel(), new_scores])
+    order = np.lexsort((all_ids, -all_scores, row))
+    place = np.arange(len(row)) - np.searchsorted(row[order], row[order])
+    order = order[place < k].reshape(-1, k)
+    ids[rows], scores[rows] = all_ids[order], all_scores[order]
+    return rows
 
 
 def _longest(rows: DataFrame) -> tuple[int, float]:
@@ -181,13 +209,11 @@ def _search_trees(visits: DataFrame, pages: DataFrame, centers: np.ndarray, squa
     copies = pages.join(blocks, keys[:2]).withColumn("block", every_block).drop("blocks")
 
     def search(key: tuple, queries: pd.DataFrame, pages: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        if len(pages) and len(queries):
-            tree = Tree(pages, centers[key[0]], squared_length)
-            found = [tree.search(np.frombuffer(q.x, dtype="<i4").astype(np.float64), k, q.least) for q in queries.itertuples()]
-        times = [len(ids) for ids, _ in found]
-        ids, scores = (np.concatenate([np.zeros(0), *(f[i] for f in found)]).astype(np.int64) for i in (0, 1))
-        return pd.DataFrame({"query": np.repeat(queries["query"].to_numpy()[: len(times)], times), "id": ids, "score": scores})
+        if not len(pages) or not len(queries):
+            return pd.DataFrame({"query": [], "id": [], "score": []}, dtype=np.int64)
+        q = np.frombuffer(b"".join(queries["x"]), dtype="<i4").reshape(len(queries), -1).astype(np.float64)
+        row, ids, scores = Tree(pages, centers[key[0]], squared_length).search(q, k, queries["least"].to_numpy())
+        return pd.DataFrame({"query": queries["query"].to_numpy()[row], "id": ids, "score": scores.astype(np.int64)})
 
     left, right = (df.repartition(tasks, *keys).groupBy(*keys) for df in (dealt, copies))
     return left.cogroup(right).applyInPandas(search, "query long, id long, score long")

@@ -6,6 +6,7 @@ import hashlib
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -110,6 +111,40 @@ def test_best_matches(spark, monkeypatch, n):
     assert got == expected
 
 
+def test_queries_are_compared_with_a_page_together(monkeypatch):
+    monkeypatch.setattr(metric_tree, "PAGE_ENTRIES", 64)
+    rng, k = np.random.default_rng(5), 7
+    x, q = rng.integers(-9, 9, size=(900, 6)), rng.integers(-9, 9, size=(200, 6)).astype(float)
+    x[:40] = x[0]
+    q[0] = 0.0  # all entries tie
+    ids, length = rng.integers(0, 500, size=900), 6 * 81.0  # ids repeat
+    top = x[0].astype(float)
+    built = metric_tree.build_pages(metric_tree._raised(x, length), metric_tree._raised(top[None], length)[0])
+    table = [(n, ids[p["rows"]], x[p["rows"]].astype("<i4").tobytes(), p["to_parent"], p["radius"], p["child"]) for n, p in enumerate(built)]
+    tree = metric_tree.Tree(pd.DataFrame(table, columns=["page", "ids", "x", "to_parent", "radius", "child"]), top, length)
+
+    class Counted(dict):
+        reads = 0
+
+        def __getitem__(self, page):
+            self.reads += 1
+            return super().__getitem__(page)
+
+    tree.pages = Counted(tree.pages)
+    least = np.where(np.arange(200) % 3 == 0, 150.0, -np.inf)
+    least[1] = 1e9  # nothing scores as much
+    got = [[] for _ in q]
+    for row, id_, score in zip(*tree.search(q, k, least)):
+        got[row].append((id_, score))
+    for i, scores in enumerate(q @ x.T):
+        order = [j for j in np.lexsort((ids, -scores)) if scores[j] >= least[i]][:k]
+        assert got[i] == [(ids[j], scores[j]) for j in order]
+    together, tree.pages.reads = tree.pages.reads, 0
+    for i in range(200):
+        tree.search(q[i : i + 1], k, least[i : i + 1])
+    assert together < tree.pages.reads / 3
+
+
 def test_vectors_of_two_lengths_fail_with_a_reason(spark):
     frame = spark.createDataFrame([(1, [1.0] * 16), (2, [1.0] * 8)], "vec_id long, embedding array<float>").coalesce(1)
     with pytest.raises(Exception, match="vectors differ in their number of components"):
