@@ -20,6 +20,18 @@ EVENT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 GAP = "30 minutes"
 
 
+def timed_records(lines: DataFrame) -> DataFrame:
+    """``account, event_time, digest`` of the ``line`` rows that have a readable event time."""
+    parts = F.split("line", "\t", 3)
+    time = F.get(parts, 1)
+    return lines.where(parse_instant(time, EVENT_TIME_FORMAT).isNotNull()).select(
+        F.get(parts, 0).alias("account"),
+        # The filter leaves only times that a cast reads as well, which costs much less than parsing them again.
+        F.concat(time, F.lit("Z")).try_cast("timestamp").alias("event_time"),
+        F.unhex(F.md5(F.encode("line", "UTF-8"))).alias("digest"),
+    )
+
+
 def start_account_activity(lines: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
                            state_partitions: int | None = None) -> StreamingQuery:
     """Keep what :func:`account_sessions` needs of delimited ``line`` rows with an account and an event time.
@@ -28,14 +40,8 @@ def start_account_activity(lines: DataFrame, out: str, checkpoint: str, trigger:
     however far apart they arrive: 16 bytes of each line stay in the state.
     Counting starts inside each task, so a busy account is no bottleneck.
     """
-    parts = F.split("line", "\t")
-    records = lines.select(
-        F.get(parts, 0).alias("account"),
-        parse_instant(F.get(parts, 1), EVENT_TIME_FORMAT).alias("event_time"),
-        F.unhex(F.md5(F.encode("line", "UTF-8"))).alias("digest"),
-    ).where(F.col("event_time").isNotNull())
     activity = (
-        records.dropDuplicates(["digest"])
+        timed_records(lines).dropDuplicates(["digest"])
         .groupBy("account", F.window("event_time", GAP).alias("slot"))
         .agg(F.min("event_time").alias("first"), F.max("event_time").alias("last"), F.count(F.lit(1)).alias("records"))
     )

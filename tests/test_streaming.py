@@ -8,6 +8,7 @@ from collections import Counter
 import pandas as pd
 from pyspark.sql import functions as F
 
+from tessera.functions.times import parse_instant
 from tessera.streaming import jobs, sessions, sources
 
 SENTENCES = [
@@ -217,6 +218,25 @@ def test_a_long_topic_leaves_little_state(spark, scratch_dir):
     assert state.count() == jobs.OFFSET_LANES
 
 
+def test_event_times_are_parsed_once_and_strictly(spark):
+    read = ["2024-02-29 23:59:59", "0000-01-01 00:00:00", "0001-01-01 00:00:00", "1582-10-10 12:00:00", "1969-12-31 23:59:59", "9999-12-31 23:59:59"]
+    unread = [
+        "2023-02-29 00:00:00", "2024-01-01 24:00:00", "2024-01-01 00:00:60", "2024-1-1 00:00:00", "2024-01-01", "2024-01-01T00:00:00",
+        " 2024-01-01 00:00:00", "2024-01-01 00:00:00 ", "2024-01-01 00:00:00.5", "2024-01-01 00:00:00Z", "+2024-01-01 00:00:00", "12024-01-01 00:00:00",
+        "2024-01-\u0660\u0661 00:00:00", "", "x",
+    ]
+    # Made-up import lines: with and without fields after the time, an empty account, and lines that lack the time.
+    texts = [f"a\t{t}" for t in read + unread] + [f"\t{read[0]}\t\tx\ty", f"a\t{read[0]}\t", "a", "", None]
+    lines = spark.createDataFrame([(t,) for t in texts], "line string")
+    found = sessions.timed_records(lines)
+    same_time = F.col("event_time") == parse_instant(F.get(F.split("line", "\t"), 1), sessions.EVENT_TIME_FORMAT)
+    digests = lines.withColumn("digest", F.unhex(F.md5(F.encode("line", "UTF-8"))))
+    rows = found.join(digests, "digest").select("account", "line", same_time.alias("same")).collect()
+    assert sorted((r.account, r.line) for r in rows) == sorted([("a", f"a\t{t}") for t in read] + [("", texts[-5]), ("a", texts[-4])])
+    assert all(r.same for r in rows)
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("gettimestamp") == 1
+
+
 def test_a_late_record_joins_two_sessions(spark, scratch_dir):
     """Made-up account lines, read in two runs of one stream."""
     day = "2016-12-10"
