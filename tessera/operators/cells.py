@@ -113,8 +113,9 @@ def table_families(spark: SparkSession, table: str) -> list[str]:
 
 
 def table_location(spark: SparkSession, table: str) -> str:
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {_quote_ident(table)}").where("col_name = 'Location'").collect()
-    return rows[0]["data_type"]
+    # A filter in Spark would start a job for these few rows, and every change of a table asks for them.
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {_quote_ident(table)}").collect()
+    return next(r.data_type for r in rows if r.col_name == "Location")
 
 
 def families_frame(spark: SparkSession, table: str) -> DataFrame:

@@ -28,6 +28,21 @@ def _keys(df):
     return [bytes(r.row_key) for r in df.collect()]
 
 
+def test_the_location_of_a_table_is_found_without_a_job(spark):
+    table = "cells_located"
+    cellops.drop_cell_table(spark, table)
+    cellops.create_cell_table(spark, table, ["cf"])
+    spark.sparkContext.setJobGroup("location", "look up a table's folder")
+    try:
+        assert "/cells-cells_located-" in cellops.table_location(spark, table)
+        assert not spark.sparkContext.statusTracker().getJobIdsForGroup("location")
+        spark.range(3).where("id > 1").collect()
+        assert spark.sparkContext.statusTracker().getJobIdsForGroup("location")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        spark.sparkContext.setLocalProperty("spark.job.description", None)
+
+
 def test_cell_table_sequence(spark):
     table = "cells_case"
     cellops.drop_cell_table(spark, table)
